@@ -175,7 +175,7 @@ def publish_postcode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.register_external_table(
         spark, PUBLISHED_LOOKUP_TABLE, path, schemas.POSTCODE_LOOKUP_SCHEMA, "csv",
         {"header": "true", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
-         "ignoreTrailingWhiteSpace": "false"},
+         "ignoreTrailingWhiteSpace": "false", "nullValue": sinks.CSV_NULL},
     )
     spark.catalog.refreshTable(PUBLISHED_LOOKUP_TABLE)
     return spark.table(PUBLISHED_LOOKUP_TABLE).select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())

@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 from estatelens import schemas
 
+# How the published lookup copy writes a null, so that null and the empty
+# string stay distinct in delimited text.
+CSV_NULL = "\\N"
+
 # Upper bound on rows per written file, so a hot partition value still
 # produces files of bounded size.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -51,6 +55,8 @@ def quarantine_batch(rows: DataFrame, path: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+        .option("nullValue", CSV_NULL)
         .partitionBy("ingest_date")
         .csv(path)
     )
@@ -63,6 +69,7 @@ def read_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
@@ -86,8 +93,8 @@ def read_partitioned_mart(spark: SparkSession, path: str, schema: T.StructType)
 
 def publish_lookup(lookup: DataFrame, path: str) -> None:
     """Replace the published copy of the lookup: comma-delimited text with
-    one header row. White space is kept; empty strings are written quoted so
-    they read back as empty, not null."""
+    one header row. White space is kept; empty strings are written quoted
+    and nulls as ``CSV_NULL``, so both read back as they were."""
     (
         lookup.select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())
         .write.mode("overwrite")
@@ -95,6 +102,7 @@ def publish_lookup(lookup: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
@@ -115,7 +123,10 @@ def register_external_table(
     """Expose a stored folder as a named table with a declared schema; does
     nothing when the name already exists. Partitioned tables are repaired so
     that partitions already on disk are visible."""
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+    def literal(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    opts = ", ".join(f"{literal(k)} {literal(v)}" for k, v in (options or {}).items())
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING {fmt} "

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from estatelens import schemas
+from estatelens.sources import sinks
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -43,6 +44,7 @@ def read_postcode_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -
             .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", sinks.CSV_NULL)
             .csv(path)
         )
     return read_parquet(spark, path, schemas.POSTCODE_LOOKUP_SCHEMA)
