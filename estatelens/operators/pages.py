@@ -35,6 +35,20 @@ def drop_not_found_pages(pages: DataFrame) -> DataFrame:
     return pages.where(~is_not_found())
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the HTML pass at least one task per core.
+
+    A page table stored as a few large files may scan as fewer partitions
+    than the cluster has cores, which would parse all pages in a handful of
+    Python workers. Only then are pages redistributed round-robin; a large
+    table already scans as many splits and is parsed where it is read.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct ``fetch_id``: ``fetch_id, url, fetch_date,
     not_found, Description, v`` where ``v`` is the page's ``propertyData``
@@ -43,7 +57,7 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     Copies stored under one ``fetch_id`` are equal, so they are collapsed
     after parsing: the shuffle carries extracted fields, not pages, and the
     de-duplication is combined map-side."""
-    parsed = pages.select(
+    parsed = spread_for_parsing(pages).select(
         "fetch_id", "url", "fetch_date", is_not_found().alias("not_found"),
         H.listing_page_parts("html").alias("__parts"),
     )
@@ -102,7 +116,7 @@ def result_count(count_text: Column) -> Column:
 def parse_result_pages(result_pages: DataFrame) -> DataFrame:
     """``search_id, page_no, fetched_at, result_count, links`` per stored
     page; ``links`` has one slot per result card (null when it has no link)."""
-    parsed = result_pages.select(
+    parsed = spread_for_parsing(result_pages).select(
         "search_id", "page_no", "fetched_at", H.result_page_parts("html").alias("__p")
     )
     return parsed.select(

@@ -97,11 +97,11 @@ def ingest_pages(rows_with_errors: DataFrame, snapshot_path: str, quarantine_pat
     Accepted days are written as Parquet snapshots partitioned by
     ``ingest_date`` (replacing only those days); each rejected day's whole
     batch goes to the quarantine area as CSV. Returns every row with its
-    ``errors`` and ``batch_accepted``, materialised once, so storing and
-    reporting share one parse of the pages.
+    ``errors`` and ``batch_accepted``. The typed rows are materialised once,
+    so the verdicts, both writes and the report share one parse of the pages.
     """
-    rows = rows_with_errors.withColumnRenamed("fetch_date", "ingest_date")
-    judged = cut_lineage(P.with_batch_acceptance(rows, "ingest_date"))
+    rows = cut_lineage(rows_with_errors.withColumnRenamed("fetch_date", "ingest_date"))
+    judged = P.with_batch_acceptance(rows, "ingest_date")
     accepted = judged.where(F.col("batch_accepted"))
     sinks.write_daily_snapshot(accepted.select(*schemas.RAW_SNAPSHOT_SCHEMA.fieldNames()), snapshot_path)
     rejected = judged.where(~F.col("batch_accepted")).select(

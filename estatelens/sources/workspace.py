@@ -33,11 +33,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/estatelens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (in the checkpoint folder) and return it.
-
-    Used where a result is read more than once, so the work upstream runs
-    once and a lost executor is recovered from the checkpoint, not recomputed.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as a Parquet table in the shared checkpoint
+    folder and return it read back.
+
+    Used where a result is read more than once: the work upstream runs once
+    (an RDD checkpoint would compute it a second time to write it), a lost
+    executor is recovered from the stored files rather than recomputed, and
+    later readers get column pruning and filter pushdown on the stored copy.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
