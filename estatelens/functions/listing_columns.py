@@ -28,9 +28,10 @@ def full_postcode(outcode: str | Column = "Outcode", incode: str | Column = "Inc
 
 def price_per_bedroom(price: str = "Price", bedrooms: str = "Bedrooms") -> Column:
     """Price over bedrooms rounded half away from zero; the price itself when
-    bedrooms is zero, negative or null."""
+    bedrooms is zero, negative or null (null if the ratio is not a number
+    that fits a long, rather than failing the whole job)."""
     p, b = F.col(price), F.col(bedrooms)
-    return F.when(b > 0, F.round(p / b, 0)).otherwise(p).cast("bigint")
+    return F.when(b > 0, F.round(p / b, 0)).otherwise(p).try_cast("bigint")
 
 
 def date_listed(date_text: str = "Date") -> Column:
@@ -97,8 +98,3 @@ def total_station_distance() -> Column:
     """Sum of the three station distances rounded half away from zero to 2 places."""
     return F.round(F.col(D1) + F.col(D2) + F.col(D3), 2)
 
-
-def nulls_last_key(c: Column, descending: bool = False) -> list[Column]:
-    """Sort key pieces that order ``c`` ascending (or descending) with nulls last,
-    for use inside a struct compared by ``min``."""
-    return [c.isNull(), -c if descending else c]

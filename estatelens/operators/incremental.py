@@ -31,6 +31,7 @@ from estatelens import schemas
 from estatelens.functions import listing_columns as lc
 from estatelens.operators import marts
 from estatelens.operators.joins import broadcast_if_small, null_safe_anti_join
+from estatelens.sources.workspace import cut_lineage
 
 KEYS = list(schemas.MART_LOAD_KEYS)
 FAR_FUTURE = dt.date(9999, 12, 31)
@@ -159,9 +160,10 @@ def stations_catch_up(
         F.min("__b").over(by_id.rowsBetween(Window.unboundedPreceding, 0)).alias("__b"),
         F.lead("ingest_date").over(by_id).alias("__next_day"),
     )
-    latest = marts.with_nearest_station(
+    # Read twice below (support steps and intervals): materialise it once.
+    latest = cut_lineage(marts.with_nearest_station(
         running.select("id", "ingest_date", "__next_day", *_unpack("__b"))
-    )
+    ))
     prev_station = F.lag("Nearest_station").over(by_id)
     events = latest.select(
         F.col("ingest_date").alias("day"),

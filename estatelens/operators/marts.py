@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from estatelens import schemas
 from estatelens.functions import listing_columns as lc
 from estatelens.operators.joins import broadcast_if_small
+from estatelens.sources.workspace import cut_lineage
 
 # Properties a station needs among latest listings to appear in the station mart.
 MIN_STATION_SUPPORT = 5
@@ -148,5 +149,7 @@ def stations_from_latest(latest: DataFrame, min_count: int = MIN_STATION_SUPPORT
 
 
 def price_to_stations(stg: DataFrame, min_count: int = MIN_STATION_SUPPORT) -> DataFrame:
-    """The price-to-stations mart (9 columns), one row per supported id."""
-    return stations_from_latest(latest_listing(stg), min_count)
+    """The price-to-stations mart (9 columns), one row per supported id.
+    Latest listings are materialised once, since both the support count and
+    the semi-join read them."""
+    return stations_from_latest(cut_lineage(latest_listing(stg)), min_count)

@@ -66,5 +66,5 @@ def keyword_listing_search(searches: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("__term")
         .agg(F.count(F.lit(1)).alias("n_listings"))
     )
-    out = kw.join(broadcast_if_small(hits), F.lower(kw["keyword"]) == hits["__term"], "left")
+    out = kw.join(hits, F.lower(kw["keyword"]) == hits["__term"], "left")
     return out.select("search_id", "keyword", F.coalesce("n_listings", F.lit(0)).cast("bigint").alias("n_listings"))

@@ -66,7 +66,10 @@ def stage_listings(
 ) -> DataFrame:
     """Staged listings: the 26 staged columns (plus ``keep`` and any extra
     lookup columns after ``Borough``). Repeated raw rows stay repeated."""
-    staged = project_staged_listing(raw, keep)
+    # A null half gives a null postcode, which never matches; saying so lets
+    # the scan skip those rows.
+    matchable = raw.where(F.col("Outcode").isNotNull() & F.col("Incode").isNotNull())
+    staged = project_staged_listing(matchable, keep)
     out = enrich_with_borough(staged, stage_postcode_lookup(lookup), lookup_columns)
     ordered = schemas.STAGED_LISTING_COLUMNS + [c for c in lookup_columns if c != "Borough"] + list(keep)
     return out.select(*ordered)

@@ -15,7 +15,7 @@ from estatelens import schemas
 from estatelens.operators import marts, staging
 from estatelens.sources import sinks
 from estatelens.sources.tables import Tables
-from estatelens.sources.workspace import cut_lineage, new_work_dir
+from estatelens.sources.workspace import new_work_dir
 
 STAGED_LISTINGS_SQL = """
 SELECT r.id, r.Property_Link, r.Address, r.Outcode,
@@ -149,10 +149,8 @@ def station_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_to_stations_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station mart rows. Latest listings are materialised once because both
-    the support count and the semi-join read them."""
-    latest = cut_lineage(marts.latest_listing(staged(spark, tables_dir)))
-    return marts.stations_from_latest(latest)
+    """Station mart rows over all stored snapshots."""
+    return marts.price_to_stations(staged(spark, tables_dir))
 
 
 def build_price_to_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
