@@ -24,7 +24,7 @@ from estatelens.operators import marts, staging
 from estatelens.plans.warehouse import STAGED_LISTINGS_SQL
 from estatelens.sources import sinks
 from estatelens.sources.tables import Tables
-from estatelens.sources.workspace import checkpoint_root, cut_lineage, new_work_dir
+from estatelens.sources.workspace import cut_lineage, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -168,14 +168,19 @@ PUBLISHED_LOOKUP_TABLE = "postcode_lookup_published"
 
 
 def publish_postcode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the lookup as CSV with a header (replacing the previous copy)
-    and read it back through a named table with a declared schema."""
-    path = f"{checkpoint_root(spark)}/estatelens/published/postcode_lookup"
+    """Publish the lookup as CSV with a header and expose it as the named
+    table ``postcode_lookup_published`` with a declared schema.
+
+    Each publication is a new folder; the table is then pointed at it, so
+    readers switch from the previous copy to the new one in one step and no
+    earlier copy is deleted. Returns the rows read back through the table.
+    """
+    path = new_work_dir(spark, "published_postcode_lookup")
     sinks.publish_lookup(Tables(spark, tables_dir).postcode_lookup(), path)
     sinks.register_external_table(
         spark, PUBLISHED_LOOKUP_TABLE, path, schemas.POSTCODE_LOOKUP_SCHEMA, "csv",
         {"header": "true", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
          "ignoreTrailingWhiteSpace": "false", "nullValue": sinks.CSV_NULL},
     )
-    spark.catalog.refreshTable(PUBLISHED_LOOKUP_TABLE)
+    sinks.point_table_at(spark, PUBLISHED_LOOKUP_TABLE, path)
     return spark.table(PUBLISHED_LOOKUP_TABLE).select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())

@@ -74,7 +74,7 @@ def read_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     )
 
 
-def write_partitioned_mart(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_partitioned_mart(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a mart partitioned by the day of ``Date_Listed`` (null dates go
     to Spark's default partition and read back as null)."""
     (
@@ -92,12 +92,12 @@ def read_partitioned_mart(spark: SparkSession, path: str, schema: T.StructType)
 
 
 def publish_lookup(lookup: DataFrame, path: str) -> None:
-    """Replace the published copy of the lookup: comma-delimited text with
-    one header row. White space is kept; empty strings are written quoted
-    and nulls as ``CSV_NULL``, so both read back as they were."""
+    """Write a copy of the lookup to the new folder ``path``: comma-delimited
+    text with one header row. White space is kept; empty strings are written
+    quoted and nulls as ``CSV_NULL``, so both read back as they were."""
     (
         lookup.select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -136,6 +136,13 @@ def register_external_table(
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def point_table_at(spark: SparkSession, name: str, path: str) -> None:
+    """Make the named table read the folder ``path`` from now on (the
+    previous folder is left as it is)."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def register_staging_views(staged_lookup: DataFrame, staged: DataFrame,
                            lookup_name: str = "stg_postcode_lookup",
                            listings_name: str = "stg_listings") -> None:

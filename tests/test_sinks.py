@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from estatelens import schemas
 from estatelens.plans import extraction as X
+from estatelens.plans import incremental as I
 from estatelens.sources import sinks
 from estatelens.sources.tables import read_postcode_lookup, read_raw_listings
 
@@ -43,11 +44,18 @@ def test_published_lookup_round_trips_exactly(spark):
     df = spark.createDataFrame(rows, schemas.POSTCODE_LOOKUP_SCHEMA)
     path = scratch("lookup")
     sinks.publish_lookup(df, path)
-    sinks.publish_lookup(df, path)
     back = read_postcode_lookup(spark, path, fmt="csv")
     assert normalize(back.collect()) == normalize(rows)
 
 
+def test_publishing_twice_equals_once(spark):
+    d = sf_dir("odd")
+    first = normalize(I.publish_postcode_lookup(spark, d).collect())
+    second = normalize(I.publish_postcode_lookup(spark, d).collect())
+    assert first == second
+    assert len(second) == spark.read.parquet(f"{d}/postcode_lookup.parquet").count()
+
+
 def test_named_table_over_partitioned_folder(spark):
     raw = read_raw_listings(spark, f"{sf_dir('odd')}/raw_listings.parquet").limit(50)
     path = scratch("named")
