@@ -84,3 +84,18 @@ def snapshot_row_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_listings")
     )
+
+
+def listing_versions(raw: DataFrame) -> DataFrame:
+    """Every version of a property, a version being a distinct (listing
+    date, price) pair: the first and last ingest day it was seen and in how
+    many snapshot rows. The change log behind price reductions."""
+    return (
+        raw.select("id", F.col("Date").try_cast("date").alias("Date_Listed"), "Price", "ingest_date")
+        .groupBy("id", "Date_Listed", "Price")
+        .agg(
+            F.min("ingest_date").alias("first_seen"),
+            F.max("ingest_date").alias("last_seen"),
+            F.count(F.lit(1)).alias("n_snapshots"),
+        )
+    )

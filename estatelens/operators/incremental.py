@@ -129,30 +129,17 @@ def _unpack(best: str) -> list[Column]:
     return [F.col(f"{best}.{n}").alias(n) for n in names]
 
 
-def stations_catch_up(
-    staged_with_day: DataFrame,
-    target_keys: DataFrame | None = None,
-    first_day: dt.date | None = None,
-    last_day: dt.date | None = None,
-    min_count: int = marts.MIN_STATION_SUPPORT,
-) -> DataFrame:
-    """Rows that loading days ``first_day`` .. ``last_day`` one at a time would
-    append to the price-to-stations mart, from staged rows carrying their
-    ``ingest_date``.
-
-    1. Best listing per (id, ingest day), then a running best per id over its
-       days: the property's latest listing as of each day it changed.
-    2. Station support as of each day: +1/-1 events when a property's chosen
-       station changes, summed per (station, day) and accumulated per station
-       (one row per station and event day, so a busy station is no hot key).
-    3. Each (id, latest listing, days valid) interval meets the support steps
-       of its station (broadcast after a size check); its first supported day
-       is when that listing would be appended. Per key the earliest wins.
+def latest_by_day(staged_with_day: DataFrame) -> DataFrame:
+    """Each property's latest listing as of every ingest day on which it
+    changed: ``id, ingest_date, __next_day`` (the next such day, null when
+    none) and the latest row with its chosen nearest station.
+
+    The best row per (id, day) is a map-side-combined ``min`` over an order
+    struct; a running ``min`` per id then carries it forward. Only one row
+    per (id, day) reaches the window, so a property seen on many days is
+    never a large partition.
     """
-    rows = staged_with_day
-    if last_day is not None:
-        rows = rows.where(F.col("ingest_date") <= F.lit(last_day))
-    day_best = rows.groupBy("id", "ingest_date").agg(F.min(_order_struct()).alias("__b"))
+    day_best = staged_with_day.groupBy("id", "ingest_date").agg(F.min(_order_struct()).alias("__b"))
     by_id = Window.partitionBy("id").orderBy("ingest_date")
     running = day_best.select(
         "id",
@@ -160,27 +147,62 @@ def stations_catch_up(
         F.min("__b").over(by_id.rowsBetween(Window.unboundedPreceding, 0)).alias("__b"),
         F.lead("ingest_date").over(by_id).alias("__next_day"),
     )
-    # Read twice below (support steps and intervals): materialise it once.
-    latest = cut_lineage(marts.with_nearest_station(
-        running.select("id", "ingest_date", "__next_day", *_unpack("__b"))
-    ))
+    return marts.with_nearest_station(running.select("id", "ingest_date", "__next_day", *_unpack("__b")))
+
+
+def support_steps(latest: DataFrame) -> DataFrame:
+    """Station support as a step series: ``station, from_day, to_day,
+    support`` where ``support`` latest listings choose the station from
+    ``from_day`` until ``to_day`` (exclusive; null while current).
+
+    Each change of a property's chosen station is a +1/-1 event; events are
+    summed per (station, day) and accumulated per station, so the window
+    sees one row per station and event day however busy the station is.
+    """
+    by_id = Window.partitionBy("id").orderBy("ingest_date")
     prev_station = F.lag("Nearest_station").over(by_id)
+    had_prev = F.lag("id").over(by_id).isNotNull()
     events = latest.select(
         F.col("ingest_date").alias("day"),
         F.array(
             F.struct(F.col("Nearest_station").alias("station"), F.lit(1).alias("delta")),
-            F.struct(prev_station.alias("station"), F.when(F.lag("id").over(by_id).isNotNull(), F.lit(-1))
-                     .otherwise(F.lit(0)).alias("delta")),
+            F.struct(prev_station.alias("station"), F.when(had_prev, F.lit(-1)).otherwise(F.lit(0)).alias("delta")),
         ).alias("__e"),
     ).select("day", F.inline("__e")).where(F.col("station").isNotNull())
     per_day = events.groupBy("station", "day").agg(F.sum("delta").alias("delta"))
     by_station = Window.partitionBy("station").orderBy("day")
-    steps = per_day.select(
+    return per_day.select(
         "station",
         F.col("day").alias("from_day"),
         F.lead("day").over(by_station).alias("to_day"),
         F.sum("delta").over(by_station.rowsBetween(Window.unboundedPreceding, 0)).alias("support"),
-    ).where(F.col("support") >= min_count)
+    )
+
+
+def stations_catch_up(
+    staged_with_day: DataFrame,
+    target_keys: DataFrame | None = None,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+    min_count: int = marts.MIN_STATION_SUPPORT,
+) -> DataFrame:
+    """Rows that loading days ``first_day`` .. ``last_day`` one at a time would
+    append to the price-to-stations mart, from staged rows carrying their
+    ``ingest_date``.
+
+    1. ``latest_by_day``: each property's latest listing as of each day.
+    2. ``support_steps``: each station's support as of each day.
+    3. Each (id, latest listing, days valid) interval meets the supported
+       steps of its station (broadcast after a size check); its first
+       supported day is when that listing would be appended. Per key the
+       earliest wins.
+    """
+    rows = staged_with_day
+    if last_day is not None:
+        rows = rows.where(F.col("ingest_date") <= F.lit(last_day))
+    # Read twice below (support steps and intervals): materialise it once.
+    latest = cut_lineage(latest_by_day(rows))
+    steps = support_steps(latest).where(F.col("support") >= min_count)
 
     intervals = marts.filter_complete_distances(latest).where(F.col("Nearest_station").isNotNull())
     side = broadcast_if_small(steps)

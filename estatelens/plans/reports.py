@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.operators import history, marts, quality, reports
+from estatelens.operators import incremental as incremental_ops
 from estatelens.plans.warehouse import (
     LATEST_LISTING_SQL,
     PRICE_TO_FEATURES_SQL,
@@ -363,3 +365,29 @@ def keyword_listing_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return quality.keyword_listing_search(t.searches(), t.raw_listings())
 
+
+
+LISTING_VERSIONS_SQL = """
+SELECT id, TRY_CAST(Date AS DATE) AS Date_Listed, Price, min(ingest_date) AS first_seen,
+       max(ingest_date) AS last_seen, count(*) AS n_snapshots
+FROM raw_listings GROUP BY 1, 2, 3
+"""
+
+
+def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (listing date, price) version of each property with the first
+    and last snapshot day it appeared on."""
+    return history.listing_versions(Tables(spark, tables_dir).raw_listings())
+
+
+def station_support_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many latest listings choose each station, as a step series over
+    ingest days: ``n_listings`` holds from ``from_day`` until ``to_day``
+    (exclusive; null while current). Shows when stations cross the
+    five-listing threshold of the station mart."""
+    latest = incremental_ops.latest_by_day(staged(spark, tables_dir, keep=("ingest_date",)))
+    steps = incremental_ops.support_steps(latest)
+    return steps.select(
+        F.col("station").alias("Nearest_station"), "from_day", "to_day",
+        F.col("support").cast("bigint").alias("n_listings"),
+    )
