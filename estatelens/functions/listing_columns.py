@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-D1 = "Distance_From_Nearest_Station_Miles"
-D2 = "Distance_From_Second_Nearest_Station_Miles"
-D3 = "Distance_From_Third_Nearest_Station_Miles"
-S1, S2, S3 = "Nearest_Station", "Second_Nearest_Station", "Third_Nearest_Station"
+# The three listed stations of a listing, in page order: distance and name columns.
+DIST_1 = "Distance_From_Nearest_Station_Miles"
+DIST_2 = "Distance_From_Second_Nearest_Station_Miles"
+DIST_3 = "Distance_From_Third_Nearest_Station_Miles"
+NAME_1, NAME_2, NAME_3 = "Nearest_Station", "Second_Nearest_Station", "Third_Nearest_Station"
 
 
 def full_postcode(outcode: str | Column = "Outcode", incode: str | Column = "Incode") -> Column:
@@ -75,7 +76,7 @@ def service_charge_band(charge: str = "Service_Charge") -> Column:
     )
 
 
-def nearest_slot(d1: str = D1, d2: str = D2, d3: str = D3) -> Column:
+def nearest_slot(d1: str = DIST_1, d2: str = DIST_2, d3: str = DIST_3) -> Column:
     """Which of the three listed stations counts as nearest: 1, 2 or 3.
 
     Slot 1 when d1 <= d2 and d1 < d3, slot 2 when d2 < d1 and d2 < d3, else 3.
@@ -87,14 +88,14 @@ def nearest_slot(d1: str = D1, d2: str = D2, d3: str = D3) -> Column:
 
 
 def nearest_station_name(slot: Column) -> Column:
-    return F.when(slot == 1, F.col(S1)).when(slot == 2, F.col(S2)).otherwise(F.col(S3))
+    return F.when(slot == 1, F.col(NAME_1)).when(slot == 2, F.col(NAME_2)).otherwise(F.col(NAME_3))
 
 
 def nearest_station_distance(slot: Column) -> Column:
-    return F.when(slot == 1, F.col(D1)).when(slot == 2, F.col(D2)).otherwise(F.col(D3))
+    return F.when(slot == 1, F.col(DIST_1)).when(slot == 2, F.col(DIST_2)).otherwise(F.col(DIST_3))
 
 
 def total_station_distance() -> Column:
     """Sum of the three station distances rounded half away from zero to 2 places."""
-    return F.round(F.col(D1) + F.col(D2) + F.col(D3), 2)
+    return F.round(F.col(DIST_1) + F.col(DIST_2) + F.col(DIST_3), 2)
 

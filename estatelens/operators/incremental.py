@@ -101,12 +101,12 @@ _ORDER_FIELDS = [
     ("Price_per_Bedroom", False),
     ("Postcode", False),
     ("Borough", False),
-    (lc.D1, False),
-    (lc.D2, False),
-    (lc.D3, False),
-    (lc.S1, False),
-    (lc.S2, False),
-    (lc.S3, False),
+    (lc.DIST_1, False),
+    (lc.DIST_2, False),
+    (lc.DIST_3, False),
+    (lc.NAME_1, False),
+    (lc.NAME_2, False),
+    (lc.NAME_3, False),
 ]
 
 

@@ -55,7 +55,7 @@ def with_nearest_station(stg: DataFrame) -> DataFrame:
         "*",
         lc.nearest_station_name(slot).alias("__nearest_name"),
         lc.nearest_station_distance(slot).alias("__nearest_distance"),
-    ).drop(lc.S1, lc.S2, lc.S3)
+    ).drop(lc.NAME_1, lc.NAME_2, lc.NAME_3)
     return chosen.withColumnsRenamed(
         {"__nearest_name": "Nearest_station", "__nearest_distance": "Distance_From_Nearest_Station"}
     )
@@ -70,12 +70,12 @@ def latest_order() -> list[Column]:
         "Price_per_Bedroom",
         "Postcode",
         "Borough",
-        lc.D1,
-        lc.D2,
-        lc.D3,
-        lc.S1,
-        lc.S2,
-        lc.S3,
+        lc.DIST_1,
+        lc.DIST_2,
+        lc.DIST_3,
+        lc.NAME_1,
+        lc.NAME_2,
+        lc.NAME_3,
     ]
     return [F.col("Date_Listed").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in asc]
 
@@ -87,9 +87,9 @@ LATEST_LISTING_COLUMNS = [
     "Price_per_Bedroom",
     "Postcode",
     "Borough",
-    lc.D1,
-    lc.D2,
-    lc.D3,
+    lc.DIST_1,
+    lc.DIST_2,
+    lc.DIST_3,
     "Nearest_station",
     "Distance_From_Nearest_Station",
 ]
@@ -105,7 +105,7 @@ def latest_listing(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     w = Window.partitionBy("id").orderBy(*latest_order())
     ranked = stg.select(
         "id", "Date_Listed", "Price", "Price_per_Bedroom", "Postcode", "Borough",
-        lc.D1, lc.D2, lc.D3, lc.S1, lc.S2, lc.S3, *keep,
+        lc.DIST_1, lc.DIST_2, lc.DIST_3, lc.NAME_1, lc.NAME_2, lc.NAME_3, *keep,
     ).withColumn("__rank", F.row_number().over(w))
     latest = ranked.where(F.col("__rank") == 1)
     return with_nearest_station(latest).select(*LATEST_LISTING_COLUMNS, *keep)
@@ -132,7 +132,7 @@ def keep_supported_stations(latest: DataFrame, support: DataFrame) -> DataFrame:
 
 
 def filter_complete_distances(df: DataFrame) -> DataFrame:
-    return df.where(F.col(lc.D1).isNotNull() & F.col(lc.D2).isNotNull() & F.col(lc.D3).isNotNull())
+    return df.where(F.col(lc.DIST_1).isNotNull() & F.col(lc.DIST_2).isNotNull() & F.col(lc.DIST_3).isNotNull())
 
 
 def stations_from_latest(latest: DataFrame, min_count: int = MIN_STATION_SUPPORT) -> DataFrame:

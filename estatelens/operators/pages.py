@@ -102,9 +102,9 @@ def day_acceptance(rows: DataFrame, day: str = "fetch_date") -> DataFrame:
 
 def with_batch_acceptance(rows: DataFrame, day: str = "fetch_date") -> DataFrame:
     """Adds ``batch_accepted`` to every row: all-or-nothing per day. The per-day
-    verdicts (one row per day) are broadcast back after a size check."""
-    verdicts = broadcast_if_small(day_acceptance(rows, day).select(day, F.col("accepted").alias("batch_accepted")))
-    return rows.join(verdicts, day, "inner")
+    decisions (one row per day) are broadcast back after a size check."""
+    decisions = broadcast_if_small(day_acceptance(rows, day).select(day, F.col("accepted").alias("batch_accepted")))
+    return rows.join(decisions, day, "inner")
 
 
 def result_count(count_text: Column) -> Column:

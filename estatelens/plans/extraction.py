@@ -98,20 +98,20 @@ def ingest_pages(rows_with_errors: DataFrame, snapshot_path: str, quarantine_pat
     ``ingest_date`` (replacing only those days); each rejected day's whole
     batch goes to the quarantine area as CSV. Returns every row with its
     ``errors`` and ``batch_accepted``. The typed rows are materialised once,
-    so the verdicts, both writes and the report share one parse of the pages.
+    so the decisions, both writes and the report share one parse of the pages.
     """
     rows = cut_lineage(rows_with_errors.withColumnRenamed("fetch_date", "ingest_date"))
-    judged = P.with_batch_acceptance(rows, "ingest_date")
-    accepted = judged.where(F.col("batch_accepted"))
+    checked = P.with_batch_acceptance(rows, "ingest_date")
+    accepted = checked.where(F.col("batch_accepted"))
     sinks.write_daily_snapshot(accepted.select(*schemas.RAW_SNAPSHOT_SCHEMA.fieldNames()), snapshot_path)
-    rejected = judged.where(~F.col("batch_accepted")).select(
+    rejected = checked.where(~F.col("batch_accepted")).select(
         "fetch_id", *schemas.RAW_LISTING_COLUMNS, F.array_join("errors", ";").alias("errors"), "ingest_date"
     )
     sinks.quarantine_batch(rejected, quarantine_path)
     written = accepted.groupBy("ingest_date").count().orderBy("ingest_date")
     for r in written.collect():
         log.info("stored %d listing rows for %s", r["count"], r["ingest_date"])
-    return judged
+    return checked
 
 
 def run_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +122,12 @@ def run_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored listing pages to validated daily snapshots: accepted days are
     stored, rejected days quarantined; returns every typed row with its
-    day's verdict."""
+    day's decision."""
     return run_ingestion(spark, tables_dir).select(*INGESTED_COLUMNS)
 
 
 def batch_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per fetch day: pages, not-found pages, invalid pages and the verdict.
+    """Per fetch day: pages, not-found pages, invalid pages and the decision.
     Runs the ingestion, so rejected days are quarantined as a side effect."""
     pages = Tables(spark, tables_dir).listing_pages()
     per_page = pages.select("fetch_id", "fetch_date", P.is_not_found().alias("nf")).dropDuplicates(["fetch_id"])

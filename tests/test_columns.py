@@ -46,7 +46,7 @@ def test_full_postcode_keeps_null(spark):
 
 
 def _stations(spark, rows):
-    schema = f"{lc.D1} double, {lc.D2} double, {lc.D3} double"
+    schema = f"{lc.DIST_1} double, {lc.DIST_2} double, {lc.DIST_3} double"
     return spark.createDataFrame(rows, schema).select(lc.nearest_slot().alias("slot"))
 
 
@@ -68,7 +68,7 @@ def staged_rows(spark, rows):
         r.update(id=i, Date_Listed=date, Price=price, Price_per_Bedroom=price, Postcode="N1 1AA",
                  Borough="Camden", Nearest_Station=station, Second_Nearest_Station="Far",
                  Third_Nearest_Station=station, Bedrooms=1.0, Property_Type="Flat")
-        r[lc.D1], r[lc.D2], r[lc.D3] = d1, d2, d3
+        r[lc.DIST_1], r[lc.DIST_2], r[lc.DIST_3] = d1, d2, d3
         out.append(tuple(r[c] for c in schemas.STAGED_LISTING_COLUMNS))
     schema = T.StructType([T.StructField(n, t) for n, t in schemas.STAGED_LISTING_FIELDS])
     return spark.createDataFrame(out, schema)
@@ -164,6 +164,6 @@ def test_floor_bucket_is_whole_number(spark):
 
 
 def test_total_distance_rounds_to_two_places(spark):
-    df = spark.createDataFrame([(0.111, 0.222, 0.333)], f"{lc.D1} double, {lc.D2} double, {lc.D3} double")
+    df = spark.createDataFrame([(0.111, 0.222, 0.333)], f"{lc.DIST_1} double, {lc.DIST_2} double, {lc.DIST_3} double")
     assert df.select(lc.total_station_distance()).first()[0] == 0.67
     assert df.select(F.lit(1)).count() == 1

@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, sql):
+def test_matches_duckdb_sql(spark, tables, name, job, sql):
     d = sf_dir(tables)
     assert_same_rows(job(spark, d), sql, d, rel=1e-6)

@@ -157,13 +157,13 @@ def test_listing_id_from_url(spark):
     assert [x["id"] for x in r] == [1234567, 123456789012345, None, 1234567]
 
 
-def test_validation_and_day_verdicts(spark):
+def test_validation_and_day_decisions(spark):
     df = listing_pages_df(spark, [json.dumps({"propertyData": {"prices": {"primaryPrice": "£1"}}}), None])
     rows = P.validation_errors(P.listing_rows(P.parse_listing_pages(df)))
     got = sorted((r["fetch_id"], r["errors"]) for r in rows.collect())
     assert got == [(0, []), (1, ["model", "Price"])]
-    verdict = P.with_batch_acceptance(rows).select("batch_accepted").distinct().collect()
-    assert [r[0] for r in verdict] == [False]
+    decision = P.with_batch_acceptance(rows).select("batch_accepted").distinct().collect()
+    assert [r[0] for r in decision] == [False]
 
 
 def test_search_urls_are_form_encoded(spark):

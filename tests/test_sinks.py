@@ -70,13 +70,13 @@ def test_named_table_over_partitioned_folder(spark):
 def test_ingestion_stores_accepted_days_and_quarantines_the_rest(spark):
     d = sf_dir("odd")
     root = scratch("ingest")
-    judged = X.ingest_pages(X.validated_rows(spark, d), f"{root}/snapshots", f"{root}/quarantine")
-    accepted_days = {r[0] for r in judged.where("batch_accepted").select("ingest_date").distinct().collect()}
-    rejected_days = {r[0] for r in judged.where("NOT batch_accepted").select("ingest_date").distinct().collect()}
+    checked = X.ingest_pages(X.validated_rows(spark, d), f"{root}/snapshots", f"{root}/quarantine")
+    accepted_days = {r[0] for r in checked.where("batch_accepted").select("ingest_date").distinct().collect()}
+    rejected_days = {r[0] for r in checked.where("NOT batch_accepted").select("ingest_date").distinct().collect()}
     assert rejected_days, "the odd tables hold invalid pages"
     stored = read_raw_listings(spark, f"{root}/snapshots")
     assert {r[0] for r in stored.select("ingest_date").distinct().collect()} == accepted_days
-    assert stored.count() == judged.where("batch_accepted").count()
+    assert stored.count() == checked.where("batch_accepted").count()
     q_schema = T.StructType(
         [T.StructField("fetch_id", T.LongType())]
         + list(schemas.RAW_LISTING_SCHEMA.fields)
@@ -84,8 +84,8 @@ def test_ingestion_stores_accepted_days_and_quarantines_the_rest(spark):
     )
     quarantined = sinks.read_quarantine(spark, f"{root}/quarantine", q_schema)
     assert {r[0] for r in quarantined.select("ingest_date").distinct().collect()} == rejected_days
-    assert quarantined.count() == judged.where("NOT batch_accepted").count()
-    want = judged.where("NOT batch_accepted").select("fetch_id", "Address", "Description")
+    assert quarantined.count() == checked.where("NOT batch_accepted").count()
+    want = checked.where("NOT batch_accepted").select("fetch_id", "Address", "Description")
     got = quarantined.select("fetch_id", "Address", "Description")
     g, w = normalize(got.collect()), normalize(want.collect())
     assert g == w, [(a, b) for a, b in zip(g, w) if a != b][:3]
