@@ -102,8 +102,11 @@ class MartTarget:
         ).parquet(self.log_path)
 
 
-def _pending_days(staged_with_day: DataFrame, after: dt.date | None) -> list[dt.date]:
-    days = staged_with_day.select("ingest_date").distinct()
+def _pending_days(days_source: DataFrame, after: dt.date | None) -> list[dt.date]:
+    """Ingest days present in ``days_source`` after ``after``, ascending. Only
+    the ``ingest_date`` column is read (a partition column of stored
+    snapshots), and only one row per day reaches the driver."""
+    days = days_source.select("ingest_date").distinct()
     if after is not None:
         days = days.where(F.col("ingest_date") > F.lit(after))
     return sorted(r[0] for r in days.collect())
@@ -114,14 +117,16 @@ def staged_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage_listings(t.raw_listings(), t.postcode_lookup(), keep=("ingest_date",))
 
 
-def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = False) -> None:
+def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = False,
+                  days_source: DataFrame | None = None) -> None:
     """Load every ingest day not yet in the target's log, in ascending order.
 
     ``day_by_day`` runs one append per day (the daily schedule); otherwise
-    the pending days are caught up in one job with the same result."""
+    the pending days are caught up in one job with the same result. The
+    days are listed from ``days_source`` (the raw snapshots) when given."""
     features = marts.price_to_features(staged, keep=("ingest_date",))
     last = target.last_loaded_day()
-    days = _pending_days(staged, last)
+    days = _pending_days(staged if days_source is None else days_source, last)
     if not days:
         return
     keys = target.keys() if last is not None else None
@@ -133,10 +138,11 @@ def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
         target.append(inc.features_catch_up(features, keys, days[0], days[-1]), days)
 
 
-def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = False) -> None:
+def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = False,
+                  days_source: DataFrame | None = None) -> None:
     """Load every pending ingest day into the station mart (see ``load_features``)."""
     last = target.last_loaded_day()
-    days = _pending_days(staged, last)
+    days = _pending_days(staged if days_source is None else days_source, last)
     if not days:
         return
     keys = target.keys() if last is not None else None
@@ -152,7 +158,8 @@ def load_price_to_features_daily(spark: SparkSession, tables_dir: str) -> DataFr
     """Replay every ingest day of the snapshots, in order, into a new
     price-to-features target; returns the target after the last day."""
     target = MartTarget(spark, new_work_dir(spark, "price_to_features_daily"), schemas.PRICE_TO_FEATURES_SCHEMA)
-    load_features(target, cut_lineage(staged_with_day(spark, tables_dir)))
+    raw = Tables(spark, tables_dir).raw_listings()
+    load_features(target, cut_lineage(staged_with_day(spark, tables_dir)), days_source=raw)
     return target.rows()
 
 
@@ -160,7 +167,8 @@ def load_price_to_stations_daily(spark: SparkSession, tables_dir: str) -> DataFr
     """Replay every ingest day of the snapshots, in order, into a new
     price-to-stations target; returns the target after the last day."""
     target = MartTarget(spark, new_work_dir(spark, "price_to_stations_daily"), schemas.PRICE_TO_STATIONS_SCHEMA)
-    load_stations(target, cut_lineage(staged_with_day(spark, tables_dir)))
+    raw = Tables(spark, tables_dir).raw_listings()
+    load_stations(target, staged_with_day(spark, tables_dir), days_source=raw)
     return target.rows()
 
 
