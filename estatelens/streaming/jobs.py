@@ -50,13 +50,21 @@ DAY_COUNTS_SCHEMA = T.StructType(
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int = 64) -> DataFrame:
-    """A table's Parquet files in ``tables_dir`` read as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    """A table's Parquet files in ``tables_dir`` read as a stream: the file
+    ``<name>.parquet`` or the files of a folder ``<name>.parquet/``, oldest
+    first, at most ``max_files_per_trigger`` per micro-batch."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -97,14 +105,14 @@ def ingest_batch_writer(spark: SparkSession, sink: str) -> Callable[[DataFrame,
     return handle
 
 
-def stream_ingest_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_listing_pages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Listing pages arriving as a stream become typed listing rows stored
     by ingest day, one row per fetch, with its validity. Returns the stored
     rows once everything available has been processed."""
     root = new_work_dir(spark, "stream_ingest")
     sink = f"{root}/snapshots"
     spark.createDataFrame([], INGESTED_STREAM_SCHEMA).write.partitionBy("ingest_date").parquet(sink)
-    stream = table_stream(spark, tables_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA)
+    stream = table_stream(spark, tables_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA, max_files_per_trigger)
     run_to_end(stream, ingest_batch_writer(spark, sink), f"{root}/checkpoint")
     return spark.read.schema(INGESTED_STREAM_SCHEMA).parquet(sink).select(*INGESTED_STREAM_SCHEMA.fieldNames())
 
@@ -136,14 +144,14 @@ def seen_per_day_writer(spark: SparkSession, seen_path: str, counts_path: str) -
     return handle
 
 
-def stream_listings_seen_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_listings_seen_per_day(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Running per-day counts of fetches and distinct listings in the page
     stream; a late page updates its own day's counts."""
     root = new_work_dir(spark, "stream_seen")
     seen, counts = f"{root}/seen", f"{root}/counts"
     spark.createDataFrame([], SEEN_SCHEMA).write.partitionBy("fetch_date").parquet(seen)
     spark.createDataFrame([], DAY_COUNTS_SCHEMA).write.partitionBy("fetch_date").parquet(counts)
-    stream = table_stream(spark, tables_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA)
+    stream = table_stream(spark, tables_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA, max_files_per_trigger)
     run_to_end(stream, seen_per_day_writer(spark, seen, counts), f"{root}/checkpoint")
     return spark.read.schema(DAY_COUNTS_SCHEMA).parquet(counts).select("fetch_date", "n_fetches", "n_listings")
 
@@ -167,7 +175,7 @@ def features_batch_writer(spark: SparkSession, lookup: DataFrame, mart: str) ->
     return handle
 
 
-def stream_load_price_to_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_load_price_to_features(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Feed the price-to-features mart from the snapshot table read as a
     stream: each batch appends the rows of (id, Date_Listed) keys not yet in
     the mart, from the earliest ingest day of the key in the batch."""
@@ -175,6 +183,6 @@ def stream_load_price_to_features(spark: SparkSession, tables_dir: str) -> DataF
     mart = f"{root}/price_to_features"
     spark.createDataFrame([], schemas.PRICE_TO_FEATURES_SCHEMA).write.partitionBy("Date_Listed").parquet(mart)
     lookup = read_postcode_lookup(spark, table_path(tables_dir, "postcode_lookup"))
-    stream = table_stream(spark, tables_dir, "raw_listings", schemas.RAW_SNAPSHOT_SCHEMA)
+    stream = table_stream(spark, tables_dir, "raw_listings", schemas.RAW_SNAPSHOT_SCHEMA, max_files_per_trigger)
     run_to_end(stream, features_batch_writer(spark, lookup, mart), f"{root}/checkpoint")
     return sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA)

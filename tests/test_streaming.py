@@ -46,3 +46,39 @@ def test_rerunning_a_batch_adds_nothing(spark):
     handle(pages, 0)
     handle(pages.limit(40), 1)
     assert spark.read.schema(S.INGESTED_STREAM_SCHEMA).parquet(sink).count() == first
+
+
+def _split_tables(spark, src: str, parts: int) -> str:
+    """A tables folder whose raw_listings and listing_pages are folders of
+    several files, written oldest ingest days first so that the stream
+    meets them in that order, one file per micro-batch."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{src}/postcode_lookup.parquet").write.parquet(f"{out}/postcode_lookup.parquet")
+    for name, day in (("raw_listings", "ingest_date"), ("listing_pages", "fetch_date")):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        days = sorted(r[0] for r in df.select(day).distinct().collect())
+        step = max(1, len(days) // parts)
+        for i in range(0, len(days), step):
+            chunk = df.where(F.col(day).isin(days[i:i + step]))
+            chunk.coalesce(1).write.mode("append").parquet(f"{out}/{name}.parquet")
+            time.sleep(1.1)
+    return out
+
+
+def test_streams_over_many_batches_match_batch_results(spark):
+    from conftest import assert_same_rows
+
+    from estatelens.plans import incremental
+
+    d = sf_dir("odd")
+    split = _split_tables(spark, d, 5)
+    assert_same_rows(S.stream_load_price_to_features(spark, split, max_files_per_trigger=1),
+                     incremental.LOADED_PRICE_TO_FEATURES_SQL, d)
+    got = normalize(S.stream_listings_seen_per_day(spark, split, max_files_per_trigger=1).collect())
+    assert got == normalize(S.stream_listings_seen_per_day(spark, d).collect())
+    got = normalize(S.stream_ingest_listing_pages(spark, split, max_files_per_trigger=1).collect())
+    assert got == normalize(S.stream_ingest_listing_pages(spark, d).collect())
