@@ -77,6 +77,17 @@ class MartTarget:
         """Only the load keys: ``id`` and the ``Date_Listed`` partition value."""
         return self.rows().select(*inc.KEYS)
 
+    def keys_for(self, candidates: DataFrame) -> DataFrame:
+        """Load keys of only the ``Date_Listed`` partitions the candidates
+        touch, so a daily load reads a few partitions of the target, not all
+        of them. Only the distinct listing dates reach the driver."""
+        dates = [r[0] for r in candidates.select("Date_Listed").distinct().collect()]
+        known = [d for d in dates if d is not None]
+        cond = F.col("Date_Listed").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            cond = cond | F.col("Date_Listed").isNull()
+        return self.keys().where(cond)
+
     def loaded_days(self) -> DataFrame:
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path)
 
@@ -131,9 +142,11 @@ def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
         return
     keys = target.keys() if last is not None else None
     if day_by_day:
+        stored = last is not None
         for d in days:
-            target.append(inc.features_day(features, keys, d), [d])
-            keys = target.keys()
+            candidates = inc.features_day(features, None, d)
+            target.append(inc.new_rows(candidates, target.keys_for(candidates) if stored else None), [d])
+            stored = True
     else:
         target.append(inc.features_catch_up(features, keys, days[0], days[-1]), days)
 
@@ -147,9 +160,11 @@ def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
         return
     keys = target.keys() if last is not None else None
     if day_by_day:
+        stored = last is not None
         for d in days:
-            target.append(inc.stations_day(staged, keys, d), [d])
-            keys = target.keys()
+            candidates = cut_lineage(inc.stations_day(staged, None, d))
+            target.append(inc.new_rows(candidates, target.keys_for(candidates) if stored else None), [d])
+            stored = True
     else:
         target.append(inc.stations_catch_up(staged, keys, days[0], days[-1]), days)
 
