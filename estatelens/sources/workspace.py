@@ -2,29 +2,40 @@
 
 Jobs write only below the folder the cluster names in ``spark.checkpoint.dir``
 (a shared file system, so data survives the loss of any executor). The
-setting is read from the session; a job never picks a machine-local folder.
+setting is read from the session; on a cluster a job never picks a
+machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    Read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint directory). A session in local mode that names none gets a
+    fresh temporary folder, since all its executors share this machine; on
+    a cluster a missing setting is an error rather than a guess.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "estatelens needs shared working storage: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="estatelens-"))
+        else:
+            raise RuntimeError(
+                "estatelens needs shared working storage: set spark.checkpoint.dir "
+                "(or SparkContext.setCheckpointDir) to a folder every executor can reach"
+            )
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
