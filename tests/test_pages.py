@@ -359,3 +359,107 @@ def test_links_and_coverage(spark, tables):
     for sid, r in cov.items():
         assert r["n_links"] == sum(1 for w in want if w[0] == sid)
         assert r["stored_pages"] == len({k[1] for k in latest if k[0] == sid})
+
+
+# ------------------------------------------- search pages, brute force
+
+def _latest_pages(d):
+    latest = {}
+    for p in pq.read_table(f"{d}/result_pages.parquet").to_pylist():
+        k = (p["search_id"], p["page_no"])
+        if k not in latest or p["fetched_at"] > latest[k]["fetched_at"]:
+            latest[k] = p
+    return latest
+
+
+def _count(page_html):
+    m = re.search(r'<span class="results-header-count">([^<]*)</span>', page_html)
+    if m is None:
+        return None
+    text = m.group(1).replace(",", "").strip()
+    return int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else None
+
+
+def _form(v: str) -> str:
+    from urllib.parse import quote_plus
+    return quote_plus(v, safe="~")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_plan_search_pages_brute_force(spark, tables):
+    d = sf_dir(tables)
+    latest = _latest_pages(d)
+    want = []
+    for s in pq.read_table(f"{d}/searches.parquet").to_pylist():
+        age = s["max_days_since_added"]
+        if age not in (None, "", "1", "3", "7", "14"):
+            continue
+        page0 = latest.get((s["search_id"], 0))
+        n = _count(page0["html"]) if page0 else None
+        if not n or n <= 0:
+            continue
+        pages = 1 if s["max_pages"] == 1 else math.ceil(n / 48)
+        for page_no in range(pages):
+            url = ("https://homes.example/property-for-sale/find.html?"
+                   f"locationIdentifier={_form(s['location'])}&index={48 * page_no}"
+                   f"&propertyTypes={_form(s['property_types'])}&maxDaysSinceAdded={_form(age if age is not None else '1')}"
+                   f"&numberOfPropertiesPerPage=48&keywords={_form(s['keywords'] or '')}")
+            want.append((s["search_id"], page_no, 48 * page_no, url))
+    got = [tuple(r) for r in X.plan_search_pages(spark, d).collect()]
+    assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_search_page_coverage_brute_force(spark, tables):
+    d = sf_dir(tables)
+    latest = _latest_pages(d)
+    got = {r["search_id"]: tuple(r) for r in X.search_page_coverage(spark, d).collect()}
+    for s in pq.read_table(f"{d}/searches.parquet").to_pylist():
+        sid = s["search_id"]
+        page0 = latest.get((sid, 0))
+        n = _count(page0["html"]) if page0 else None
+        expected = 0 if not n or n <= 0 else math.ceil(n / 48)
+        if s["max_pages"] == 1:
+            expected = min(expected, 1)
+        stored = {k[1] for k in latest if k[0] == sid}
+        missing = sum(1 for p in range(expected) if p not in stored)
+        assert got[sid][:5] == (sid, n, expected, len(stored), missing)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_links_to_fetch_brute_force(spark, tables):
+    d = sf_dir(tables)
+    links = [tuple(r) for r in X.discover_listing_links(spark, d).collect()]
+    known = {r["id"] for r in pq.read_table(f"{d}/raw_listings.parquet", columns=["id"]).to_pylist()}
+    for p in pq.read_table(f"{d}/listing_pages.parquet", columns=["url"]).to_pylist():
+        m = re.search(r"[0-9]{7,15}", p["url"])
+        if m:
+            known.add(int(m.group(0)))
+    want = {}
+    for _, _, _, url, lid in links:
+        if lid is None or lid in known:
+            continue
+        u, n = want.get(lid, (url, 0))
+        want[lid] = (min(u, url), n + 1)
+    got = {r["listing_id"]: (r["url"], r["n_links"]) for r in X.links_to_fetch(spark, d).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_batch_summary_brute_force(spark, tables):
+    d = sf_dir(tables)
+    seen, want = set(), {}
+    for p in pq.read_table(f"{d}/listing_pages.parquet").to_pylist():
+        if p["fetch_id"] in seen:
+            continue
+        seen.add(p["fetch_id"])
+        row = want.setdefault(p["fetch_date"], [0, 0, 0])
+        row[0] += 1
+        if '"status":404' in p["html"]:
+            row[1] += 1
+            continue
+        f = ref_fields(p["url"], p["fetch_date"], p["html"])
+        if ref_model(p["html"]) is None or f["id"] is None or f["Price"] is None:
+            row[2] += 1
+    got = {r["fetch_date"]: tuple(r)[1:] for r in X.batch_quarantine_summary(spark, d).collect()}
+    assert got == {k: (a, b, c, c == 0) for k, (a, b, c) in want.items()}
