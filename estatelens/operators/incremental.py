@@ -45,7 +45,7 @@ def _eq_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def new_rows(candidates: DataFrame, target_keys: DataFrame | None) -> DataFrame:
+def exclude_loaded_rows(candidates: DataFrame, target_keys: DataFrame | None) -> DataFrame:
     """Candidates whose load key is not in the target (reads only its keys)."""
     if target_keys is None:
         return candidates
@@ -74,7 +74,7 @@ def features_catch_up(
         first = first.where(F.col("__first_day") >= F.lit(first_day))
     cond = _eq_null_safe(rows, first, KEYS) & (rows["ingest_date"] == first["__first_day"])
     kept = rows.join(first, cond, "left_semi")
-    return new_rows(kept.select(*schemas.PRICE_TO_FEATURES_COLUMNS), target_keys)
+    return exclude_loaded_rows(kept.select(*schemas.PRICE_TO_FEATURES_COLUMNS), target_keys)
 
 
 def features_day(
@@ -85,14 +85,14 @@ def features_day(
     Only the day's own raw rows can carry a new key when the target holds
     every earlier day, so this reads one ``ingest_date`` partition."""
     day_rows = features_with_day.where(F.col("ingest_date") == F.lit(day))
-    return new_rows(day_rows.select(*schemas.PRICE_TO_FEATURES_COLUMNS), target_keys)
+    return exclude_loaded_rows(day_rows.select(*schemas.PRICE_TO_FEATURES_COLUMNS), target_keys)
 
 
 def stations_day(staged_with_day: DataFrame, target_keys: DataFrame | None, day: dt.date) -> DataFrame:
     """The rows one daily load appends to the station mart: the mart as of
     ``day`` (all history up to it), minus keys already loaded."""
     history = staged_with_day.where(F.col("ingest_date") <= F.lit(day))
-    return new_rows(marts.price_to_stations(history), target_keys)
+    return exclude_loaded_rows(marts.price_to_stations(history), target_keys)
 
 
 # Fields that order listings in ``marts.latest_order`` and make up the row.
@@ -227,4 +227,4 @@ def stations_catch_up(
         *[c for c in schemas.PRICE_TO_STATIONS_COLUMNS[:-1]],
         lc.total_station_distance().alias("Total_Distance_From_Three_Nearest_Stations"),
     )
-    return new_rows(out, target_keys)
+    return exclude_loaded_rows(out, target_keys)

@@ -184,6 +184,20 @@ def search_url(searches_cols: dict[str, Column], index: Column,
     return F.concat(*parts)
 
 
+def build_search_urls(searches: DataFrame, page_size: int = RESULTS_PER_PAGE) -> DataFrame:
+    """Searches with a valid age filter, each with ``url``: the URL of its
+    first result page. Searches with another age are left out (see
+    ``invalid_age_searches``)."""
+    valid = searches.where(valid_age(F.col("max_days_since_added")))
+    cols = {
+        "location": F.col("location"),
+        "property_types": F.col("property_types"),
+        "age": F.coalesce(F.col("max_days_since_added"), F.lit(DEFAULT_AGE)),
+        "keywords": F.coalesce(F.col("keywords"), F.lit("")),
+    }
+    return valid.withColumn("url", search_url(cols, F.lit(0), page_size=page_size))
+
+
 def plan_result_pages(searches: DataFrame, counts: DataFrame, page_size: int = RESULTS_PER_PAGE) -> DataFrame:
     """``search_id, page_no, index, url`` for every page of every valid search:
     pages 0 .. ceil(count / page size) - 1, only page 0 for a sample run

@@ -113,6 +113,15 @@ class MartTarget:
         ).parquet(self.log_path)
 
 
+def append_incremental(target: MartTarget, candidates: DataFrame, days: list[dt.date]) -> None:
+    """Append the candidates whose ``(id, Date_Listed)`` key the target does
+    not hold yet (a null date matching a null), then log ``days`` as loaded.
+    Reads only the key columns of the partitions the candidates touch;
+    repeated candidates of one new key are all appended."""
+    keys = target.keys_for(candidates) if target.exists() else None
+    target.append(inc.exclude_loaded_rows(candidates, keys), days)
+
+
 def _pending_days(days_source: DataFrame, after: dt.date | None) -> list[dt.date]:
     """Ingest days present in ``days_source`` after ``after``, ascending. Only
     the ``ingest_date`` column is read (a partition column of stored
@@ -142,11 +151,8 @@ def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
         return
     keys = target.keys() if last is not None else None
     if day_by_day:
-        stored = last is not None
         for d in days:
-            candidates = inc.features_day(features, None, d)
-            target.append(inc.new_rows(candidates, target.keys_for(candidates) if stored else None), [d])
-            stored = True
+            append_incremental(target, inc.features_day(features, None, d), [d])
     else:
         target.append(inc.features_catch_up(features, keys, days[0], days[-1]), days)
 
@@ -160,11 +166,8 @@ def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
         return
     keys = target.keys() if last is not None else None
     if day_by_day:
-        stored = last is not None
         for d in days:
-            candidates = cut_lineage(inc.stations_day(staged, None, d))
-            target.append(inc.new_rows(candidates, target.keys_for(candidates) if stored else None), [d])
-            stored = True
+            append_incremental(target, cut_lineage(inc.stations_day(staged, None, d)), [d])
     else:
         target.append(inc.stations_catch_up(staged, keys, days[0], days[-1]), days)
 

@@ -179,6 +179,9 @@ def test_search_urls_are_form_encoded(spark):
         "https://homes.example/property-for-sale/find.html?locationIdentifier=A%5E1%2Cb+c&index=48"
         "&propertyTypes=&maxDaysSinceAdded=1&numberOfPropertiesPerPage=48&keywords=x%2Ay~z+%C3%A9"
     )
+    first = sorted((r["search_id"], r["url"]) for r in P.build_search_urls(searches).collect())
+    assert [f[0] for f in first] == [1, 3] and "&index=0&" in first[0][1]
+    assert [r["search_id"] for r in P.invalid_age_searches(searches).collect()] == [2]
 
 
 # ------------------------------------------- brute force over stored pages
