@@ -55,18 +55,24 @@ def listing_station_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_rooms_and_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bedrooms, bathrooms, floor area in square metres and property type of
+    each found listing page."""
     return found_listing_rows(spark, tables_dir).select(
         "fetch_id", "Bedrooms", "Bathrooms", "Size_Sqm", "Property_Type"
     )
 
 
 def listing_costs_and_lease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual ground rent, annual service charge and remaining lease years of
+    each found listing page."""
     return found_listing_rows(spark, tables_dir).select(
         "fetch_id", "Ground_Rent", "Service_Charge", "Lease_Length_Years"
     )
 
 
 def listing_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The description text of each found listing page, markup removed and
+    entities decoded."""
     return found_listing_rows(spark, tables_dir).select("fetch_id", "Description")
 
 

@@ -63,6 +63,8 @@ PRICE_BY_FEATURE_SQL = f"""
 
 
 def price_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and price per bedroom for every value of each banded or
+    categorical feature (lease, size and service-charge bands, tenure, type)."""
     return reports.price_by_feature(price_to_features_rows(spark, tables_dir))
 
 
@@ -77,6 +79,8 @@ FROM m GROUP BY Nearest_station
 
 
 def price_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price, price per bedroom and distances for each supported nearest
+    station of the price-to-stations mart."""
     return reports.price_by_station(price_to_stations_rows(spark, tables_dir))
 
 
@@ -90,6 +94,8 @@ FROM mart
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of headline figures for the price-to-features mart: rows,
+    properties, mean, lowest and highest price, mean price per bedroom."""
     return reports.market_summary(price_to_features_rows(spark, tables_dir))
 
 
@@ -103,6 +109,8 @@ GROUP BY Lease_Length_Bands, Service_Charge_Bands
 
 
 def leasehold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leasehold homes: mean price and mean service charge for every pair of
+    lease-length band and service-charge band."""
     return reports.leasehold_report(price_to_features_rows(spark, tables_dir))
 
 
@@ -115,6 +123,8 @@ FROM mart GROUP BY Borough
 
 
 def price_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct properties, mean price and mean price per bedroom in
+    each borough of the price-to-features mart."""
     return reports.price_by_borough(price_to_features_rows(spark, tables_dir))
 
 
@@ -126,6 +136,8 @@ FROM mart WHERE Date_Listed IS NOT NULL GROUP BY Date_Listed
 
 
 def daily_listing_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and mean asking price per listing date of the price-to-features
+    mart: the time series behind the dashboard's date filter."""
     return reports.daily_listing_trend(price_to_features_rows(spark, tables_dir))
 
 
@@ -137,6 +149,8 @@ FROM mart WHERE Size_Sqm > 0 GROUP BY Borough
 
 
 def price_per_sqm_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean asking price per square metre in each borough, over mart rows
+    that state a floor area."""
     return reports.price_per_sqm_by_borough(price_to_features_rows(spark, tables_dir))
 
 
@@ -149,6 +163,8 @@ FROM m GROUP BY 1
 
 
 def price_by_distance_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and price per bedroom by distance to the nearest station in
+    quarter-mile bands, over the price-to-stations mart."""
     return reports.price_by_distance_band(price_to_stations_rows(spark, tables_dir))
 
 
@@ -163,6 +179,7 @@ SELECT Borough, rank, Estate_Agent, n_listings FROM r WHERE rank <= 3
 
 
 def top_agents_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three estate agents with the most distinct properties in each borough."""
     return reports.top_agents_by_borough(price_to_features_rows(spark, tables_dir))
 
 
@@ -193,6 +210,7 @@ FROM mart GROUP BY Borough, Property_Type
 
 
 def price_by_borough_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price and price per bedroom for each borough and property type."""
     return reports.price_by_borough_and_type(price_to_features_rows(spark, tables_dir))
 
 
@@ -204,6 +222,8 @@ FROM mart WHERE Date_Listed IS NOT NULL AND Borough IS NOT NULL GROUP BY Date_Li
 
 
 def listings_by_day_and_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct properties and mean price per listing date and borough: the
+    supply series behind the dashboard's date and borough filters."""
     return reports.listings_by_day_and_borough(price_to_features_rows(spark, tables_dir))
 
 
@@ -217,6 +237,8 @@ FROM m GROUP BY Nearest_station HAVING count(DISTINCT Distance_From_Nearest_Stat
 
 
 def station_distance_price_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of asking price against distance for each supported
+    station with at least two distinct distances."""
     return reports.station_distance_price_slope(price_to_stations_rows(spark, tables_dir))
 
 
@@ -265,6 +287,8 @@ FROM e JOIN f USING (id) JOIN l USING (id) WHERE e.n >= 2
 
 
 def price_reduction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties listed in two or more (date, price) versions: first and
+    latest price and date, and the percentage change."""
     return history.price_reduction_history(Tables(spark, tables_dir).raw_listings())
 
 
@@ -292,6 +316,8 @@ FROM raw_listings GROUP BY id
 
 
 def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property: first listing date, last snapshot day, days between them and
+    the number of days it was seen."""
     return history.days_on_market(Tables(spark, tables_dir).raw_listings())
 
 
@@ -304,6 +330,8 @@ FROM raw_listings GROUP BY ingest_date
 
 
 def late_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest day: rows, undated rows and rows listed more than 14 days
+    before the day they were captured, with the largest lag; watches late data."""
     return history.late_observations(Tables(spark, tables_dir).raw_listings())
 
 
@@ -313,6 +341,8 @@ SELECT *, count(*) AS copies FROM raw_listings GROUP BY ALL
 
 
 def distinct_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot rows stored more than once collapsed to one, with the number of
+    copies (the copies sum to the stored row count)."""
     return history.distinct_snapshot_rows(Tables(spark, tables_dir).raw_listings())
 
 
@@ -323,6 +353,7 @@ FROM raw_listings GROUP BY ingest_date
 
 
 def snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows written and distinct properties of each stored daily snapshot."""
     return history.snapshot_row_counts(Tables(spark, tables_dir).raw_listings())
 
 
@@ -335,6 +366,8 @@ FROM raw_listings r GROUP BY Outcode
 
 
 def unmatched_postcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outcode: snapshot rows, and rows whose postcode is missing from the
+    lookup and so drop out of staging."""
     t = Tables(spark, tables_dir)
     return quality.unmatched_postcodes(t.raw_listings(), t.postcode_lookup())
 
@@ -347,6 +380,8 @@ FROM postcode_lookup GROUP BY 1 HAVING count(*) >= 2
 
 
 def lookup_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postcodes held by several lookup rows once case and surrounding spaces
+    are ignored, with their spellings and disagreeing boroughs."""
     return quality.lookup_key_conflicts(Tables(spark, tables_dir).postcode_lookup())
 
 

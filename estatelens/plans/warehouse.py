@@ -145,6 +145,7 @@ def latest_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest listings per chosen nearest station, for stations with at least five."""
     return marts.station_support(marts.latest_listing(staged(spark, tables_dir)))
 
 
