@@ -1,0 +1,45 @@
+"""Many-keyword substring matching in one pass per text.
+
+With a handful of keywords, a JVM ``instr`` per (text, keyword) pair is
+cheapest. With many, each text is scanned once by an Aho-Corasick automaton
+built from all keywords, so the cost no longer grows with their number.
+The automaton is built once per task from the keyword list shipped with
+the function (bounded by the caller).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Ship this module's matcher to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def contained_terms(docs: DataFrame, terms: list[str], text_col: str = "__text", id_col: str = "id") -> DataFrame:
+    """``(__term, id)`` for every term that occurs in a document's text
+    (repeated hits of one term in one text give one row)."""
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, term in enumerate(terms):
+            automaton.add_word(term, i)
+        automaton.make_automaton()
+        for pdf in batches:
+            hit_terms, hit_ids = [], []
+            for doc_id, text in zip(pdf[id_col], pdf[text_col]):
+                if text is None:
+                    continue
+                for i in {i for _, i in automaton.iter(text)}:
+                    hit_terms.append(terms[i])
+                    hit_ids.append(doc_id)
+            yield pd.DataFrame({"__term": pd.Series(hit_terms, dtype=object),
+                                "id": pd.Series(hit_ids, dtype="int64")})
+
+    return docs.select(id_col, text_col).mapInPandas(match, "__term string, id long")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions import listing_columns as lc
+from estatelens.functions.text_match import contained_terms
 from estatelens.operators.joins import broadcast_if_small
 
 
@@ -42,26 +43,43 @@ def lookup_key_conflicts(lookup: DataFrame) -> DataFrame:
     )
 
 
-def keyword_listing_search(searches: DataFrame, raw: DataFrame) -> DataFrame:
+# Keyword count from which descriptions are matched with one automaton pass
+# instead of one substring test per keyword.
+AUTOMATON_MIN_KEYWORDS = 32
+# Keywords beyond this many are not shipped to tasks; the search is refused.
+MAX_KEYWORDS = 1_000_000
+
+
+def keyword_listing_search(
+    searches: DataFrame, raw: DataFrame, automaton_min_keywords: int = AUTOMATON_MIN_KEYWORDS
+) -> DataFrame:
     """For each search with a non-blank keyword: how many distinct properties
     have a stored description containing it, ignoring case.
 
-    The distinct keywords of the searches form a small table that is
-    broadcast after a size check and matched with ``instr`` where the
-    descriptions are read, so description text is never shuffled; only
-    (keyword, id) hits are, de-duplicated map-side. Each keyword is counted
-    once however many searches use it.
+    Descriptions are lower-cased in the JVM where they are read and are
+    never shuffled; only (keyword, id) hits are, de-duplicated map-side.
+    Few distinct keywords are broadcast (after a size check) and tested with
+    ``instr``; many are matched with one Aho-Corasick pass per description,
+    so the cost does not grow with the number of keywords. Each keyword is
+    counted once however many searches use it.
     """
     kw = searches.select(
         "search_id", F.regexp_replace(F.col("keywords"), r"^\s+|\s+$", "").alias("keyword")
     ).where(F.col("keyword").isNotNull() & (F.length("keyword") > 0))
-    terms = broadcast_if_small(kw.select(F.lower("keyword").alias("__term")).distinct())
+    distinct_terms = kw.select(F.lower("keyword").alias("__term")).distinct()
     docs = raw.where(F.col("Description").isNotNull()).select(
         "id", F.lower("Description").alias("__text")
     )
+    n_terms = distinct_terms.limit(MAX_KEYWORDS + 1).count()
+    if n_terms > MAX_KEYWORDS:
+        raise ValueError(f"more than {MAX_KEYWORDS} distinct keywords")
+    if n_terms >= automaton_min_keywords:
+        terms = [r[0] for r in distinct_terms.collect()]
+        pairs = contained_terms(docs, terms)
+    else:
+        pairs = docs.join(F.broadcast(distinct_terms), F.instr(F.col("__text"), F.col("__term")) > 0, "inner")
     hits = (
-        docs.join(terms, F.instr(F.col("__text"), F.col("__term")) > 0, "inner")
-        .select("__term", "id")
+        pairs.select("__term", "id")
         .distinct()
         .groupBy("__term")
         .agg(F.count(F.lit(1)).alias("n_listings"))
