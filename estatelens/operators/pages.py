@@ -49,25 +49,46 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def parse_listing_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct ``fetch_id``: ``fetch_id, url, fetch_date,
-    not_found, Description, v`` where ``v`` is the page's ``propertyData``
-    as a VARIANT (null without a model).
+# Repeated fetch ids above which copies are collapsed by a full shuffle
+# instead of a broadcast split.
+MAX_REPEATED_FETCHES = 2_000_000
 
-    Copies stored under one ``fetch_id`` are equal, so they are collapsed
-    after parsing: the shuffle carries extracted fields, not pages, and the
-    de-duplication is combined map-side."""
+
+def _parse_pages(pages: DataFrame) -> DataFrame:
     parsed = spread_for_parsing(pages).select(
         "fetch_id", "url", "fetch_date", is_not_found().alias("not_found"),
         H.listing_page_parts("html").alias("__parts"),
     )
-    return parsed.dropDuplicates(["fetch_id"]).select(
+    return parsed.select(
         "fetch_id", "url", "fetch_date", "not_found",
         F.col("__parts.description").alias("Description"),
         PF.parse_model(F.col("__parts.model")).alias("v"),
     )
 
 
+def parse_listing_pages(pages: DataFrame, max_repeated: int = MAX_REPEATED_FETCHES) -> DataFrame:
+    """One row per distinct ``fetch_id``: ``fetch_id, url, fetch_date,
+    not_found, Description, v`` where ``v`` is the page's ``propertyData``
+    as a VARIANT (null without a model).
+
+    Copies stored under one ``fetch_id`` are equal. The repeated ids are
+    found first from the id column alone; pages with a unique id are parsed
+    where they are read, with no shuffle, and only the repeated ones are
+    collapsed (map-side first) before parsing. When the repeated ids are too
+    many to broadcast, all parsed pages are de-duplicated by one shuffle.
+    """
+    repeated = pages.groupBy("fetch_id").count().where(F.col("count") > 1).select("fetch_id")
+    n = repeated.limit(max_repeated + 1).count()
+    if n == 0:
+        return _parse_pages(pages)
+    if n > max_repeated:
+        return _parse_pages(pages).dropDuplicates(["fetch_id"])
+    side = F.broadcast(repeated)
+    unique = _parse_pages(pages.join(side, "fetch_id", "left_anti"))
+    copies = _parse_pages(pages.join(side, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
+    return unique.unionByName(copies)
+
+
 def listing_rows(parsed: DataFrame) -> DataFrame:
     """``fetch_id``, the 24 raw columns, ``fetch_date`` and ``has_model``."""
     return parsed.select(

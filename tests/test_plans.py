@@ -45,10 +45,25 @@ def test_no_python_and_no_nested_loops(spark, job):
         assert op not in text, op
 
 
-def test_page_jobs_have_one_python_stage(spark):
+def test_pages_are_parsed_once_and_only_copies_are_shuffled(spark):
     text = plan(extraction.listing_identity_fields(spark, sf_dir("sf0.01")))
-    assert text.count("ArrowEvalPython (") == 1
+    # One Python stage for pages with a unique fetch id, one for the few
+    # repeated ones; the unique pages reach it without a hash shuffle.
+    assert text.count("ArrowEvalPython (") == 2
     assert "BatchEvalPython" not in text
+    assert "SortMergeJoin" not in text
+
+
+def test_page_copies_collapse_the_same_either_way(spark):
+    from conftest import normalize
+
+    from estatelens.operators import pages
+    from estatelens.sources.tables import Tables
+
+    raw = Tables(spark, sf_dir("odd")).listing_pages()
+    split = pages.listing_rows(pages.parse_listing_pages(raw))
+    shuffled = pages.listing_rows(pages.parse_listing_pages(raw, max_repeated=0))
+    assert normalize(split.collect()) == normalize(shuffled.collect())
 
 
 def test_mart_filters_reach_the_scan(spark):
