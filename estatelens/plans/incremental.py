@@ -154,7 +154,9 @@ def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
         for d in days:
             append_incremental(target, inc.features_day(features, None, d), [d])
     else:
-        target.append(inc.features_catch_up(features, keys, days[0], days[-1]), days)
+        # The catch-up reads the mart rows twice (first day per key, then the
+        # rows of that day): materialise them once, narrow (no description).
+        target.append(inc.features_catch_up(cut_lineage(features), keys, days[0], days[-1]), days)
 
 
 def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = False,
@@ -177,7 +179,7 @@ def load_price_to_features_daily(spark: SparkSession, tables_dir: str) -> DataFr
     price-to-features target; returns the target after the last day."""
     target = MartTarget(spark, new_work_dir(spark, "price_to_features_daily"), schemas.PRICE_TO_FEATURES_SCHEMA)
     raw = Tables(spark, tables_dir).raw_listings()
-    load_features(target, cut_lineage(staged_with_day(spark, tables_dir)), days_source=raw)
+    load_features(target, staged_with_day(spark, tables_dir), days_source=raw)
     return target.rows()
 
 
