@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint ``small`` for broadcast only after counting it.
 
     The count runs over ``small`` as projected by the caller (a small job for
@@ -21,6 +21,8 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     returned unhinted and Spark shuffles both sides; adaptive execution then
     still splits skewed keys.
     """
+    if max_rows is None:
+        max_rows = DEFAULT_BROADCAST_ROWS
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
