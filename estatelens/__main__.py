@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit --py-files estatelens.zip -m estatelens JOB TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files estatelens.zip estatelens/__main__.py JOB TABLES_DIR OUTPUT_DIR
     python -m estatelens JOB TABLES_DIR OUTPUT_DIR      (local session)
 
 ``JOB`` is a job name from ``python -m estatelens --list``; ``TABLES_DIR``
