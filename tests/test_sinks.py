@@ -99,3 +99,11 @@ def test_batch_summary_counts(spark):
         assert out[r["fetch_date"]]["n_pages"] == r["count"]
     assert all(row["accepted"] == (row["n_invalid"] == 0) for row in out.values())
     assert any(not row["accepted"] for row in out.values())
+
+
+def test_staging_publishes_named_views(spark):
+    from estatelens.plans import warehouse
+
+    staged = warehouse.stage_listings(spark, sf_dir("odd"))
+    assert spark.table("stg_listings").count() == staged.count()
+    assert spark.table("stg_postcode_lookup").columns == ["Postcode", "Borough", "Zone", "Outcode"]
