@@ -110,6 +110,17 @@ WHERE Nearest_station IN (SELECT Nearest_station FROM support)
 """
 
 
+def register_input_tables(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
+    """Expose the stored snapshots and the postcode lookup to SQL as named
+    tables with declared schemas (``raw_listings`` and ``postcode_lookup``,
+    after ``prefix``); an existing name is left as it is. Returns the names."""
+    t = Tables(spark, tables_dir)
+    raw_name, lookup_name = f"{prefix}raw_listings", f"{prefix}postcode_lookup"
+    sinks.register_external_table(spark, raw_name, t.path("raw_listings"), schemas.RAW_SNAPSHOT_SCHEMA)
+    sinks.register_external_table(spark, lookup_name, t.path("postcode_lookup"), schemas.POSTCODE_LOOKUP_SCHEMA)
+    return [raw_name, lookup_name]
+
+
 def staged(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (),
            lookup_columns: tuple[str, ...] = ("Borough",)) -> DataFrame:
     t = Tables(spark, tables_dir)

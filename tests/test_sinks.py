@@ -107,3 +107,15 @@ def test_staging_publishes_named_views(spark):
     staged = warehouse.stage_listings(spark, sf_dir("odd"))
     assert spark.table("stg_listings").count() == staged.count()
     assert spark.table("stg_postcode_lookup").columns == ["Postcode", "Borough", "Zone", "Outcode"]
+
+
+def test_input_tables_are_exposed_by_name(spark):
+    from estatelens.plans import warehouse
+
+    d = sf_dir("odd")
+    names = warehouse.register_input_tables(spark, d, prefix="odd_")
+    assert names == ["odd_raw_listings", "odd_postcode_lookup"]
+    warehouse.register_input_tables(spark, d, prefix="odd_")
+    n_raw = spark.sql("SELECT count(*) FROM odd_raw_listings").first()[0]
+    assert n_raw == spark.read.parquet(f"{d}/raw_listings.parquet").count()
+    assert spark.table("odd_postcode_lookup").columns == schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames()
