@@ -180,11 +180,11 @@ def valid_age(age: Column) -> Column:
 
 
 def expected_pages(result_count: Column, max_pages: Column, page_size: int = RESULTS_PER_PAGE) -> Column:
-    """Pages a search should have: ceil(count / page size), capped by
-    ``max_pages`` when given; 0 without a positive count."""
+    """Pages a search should have: ceil(count / page size), only the first
+    for a sample run (``max_pages`` 1); 0 without a positive count."""
     pages = F.when(result_count > 0, F.ceil(result_count / F.lit(page_size))).otherwise(F.lit(0))
-    capped = F.when(max_pages.isNotNull(), F.least(pages, max_pages.cast("bigint"))).otherwise(pages)
-    return capped.cast("int")
+    sample = F.coalesce(max_pages == 1, F.lit(False))
+    return F.when(sample, F.least(pages, F.lit(1))).otherwise(pages).cast("int")
 
 
 def search_url(searches_cols: dict[str, Column], index: Column,
