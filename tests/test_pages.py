@@ -25,6 +25,7 @@ FETCH = dt.date(2024, 3, 1)
 # ---------------------------------------------------------------- HTML pass
 
 def test_description_text_is_decoded_and_untrimmed():
+    # Page snippets below are made up for the tests.
     page = '<html><div class="dsc-body x7Qm">a<b>b</b>&amp;<br>c </div></html>'
     assert parse_listing_page(page)[0] == "ab&c "
 
@@ -41,6 +42,7 @@ def test_description_keeps_nested_divs_and_stops_at_its_end():
 
 
 def model_page(model_text: str, desc: str = "d") -> str:
+    # A made-up listing page in the site's markup, for the test.
     return (
         f'<html><script>var x = 1;</script><div class="dsc-body x7Qm">{desc}</div>'
         f"<script>\n  window.PAGE_MODEL = {model_text}\n</script></html>"
@@ -58,6 +60,7 @@ def test_model_requires_exactly_one_object():
 
 
 def test_result_page_cards_and_count():
+    # A made-up search-result page: three linked cards and one without a link.
     card = '<div class="result-card is-list"><a class="card-price-link card-sale-price" href="/properties/{}">x</a></div>'
     page = (
         '<span class="results-header-count">1,024</span>'
