@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from estatelens import schemas
 from estatelens.functions import page_fields as PF
@@ -67,15 +68,57 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Start ``handler`` on every micro-batch of ``stream``: every
+    ``processing_time`` (such as ``"1 minute"``), or once over everything
+    available now when it is None."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, batch by batch, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start(stream, handler, checkpoint).awaitTermination()
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
+    """Create an empty partitioned Parquet table at ``path`` unless one is there."""
+    if not _is_dir(spark, path):
+        spark.createDataFrame([], schema).write.partitionBy(partition).parquet(path)
+
+
+def start_listing_ingestion(spark: SparkSession, pages_dir: str, snapshots: str, checkpoint: str,
+                            processing_time: str = "1 minute", max_files_per_trigger: int = 64) -> StreamingQuery:
+    """Long-running ingestion: listing-page files arriving in ``pages_dir``
+    (a folder holding ``listing_pages.parquet``) become typed rows in
+    ``snapshots``, partitioned by ingest day; resumes from ``checkpoint``."""
+    ensure_table(spark, snapshots, INGESTED_STREAM_SCHEMA, "ingest_date")
+    stream = table_stream(spark, pages_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA, max_files_per_trigger)
+    return start(stream, ingest_batch_writer(spark, snapshots), checkpoint, processing_time)
+
+
+def start_fetch_counts(spark: SparkSession, pages_dir: str, seen: str, counts: str, checkpoint: str,
+                       processing_time: str = "1 minute", max_files_per_trigger: int = 64) -> StreamingQuery:
+    """Long-running per-day fetch and listing counts kept in ``counts``."""
+    ensure_table(spark, seen, SEEN_SCHEMA, "fetch_date")
+    ensure_table(spark, counts, DAY_COUNTS_SCHEMA, "fetch_date")
+    stream = table_stream(spark, pages_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA, max_files_per_trigger)
+    return start(stream, seen_per_day_writer(spark, seen, counts), checkpoint, processing_time)
+
+
+def start_features_feed(spark: SparkSession, tables_dir: str, mart: str, checkpoint: str,
+                        processing_time: str = "1 minute", max_files_per_trigger: int = 64) -> StreamingQuery:
+    """Long-running feed of the price-to-features mart at ``mart`` from
+    snapshot files arriving in ``tables_dir`` (with its postcode lookup)."""
+    ensure_table(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA, "Date_Listed")
+    lookup = read_postcode_lookup(spark, table_path(tables_dir, "postcode_lookup"))
+    stream = table_stream(spark, tables_dir, "raw_listings", schemas.RAW_SNAPSHOT_SCHEMA, max_files_per_trigger)
+    return start(stream, features_batch_writer(spark, lookup, mart), checkpoint, processing_time)
 
 
 def _days_in(batch: DataFrame, day: str) -> list:

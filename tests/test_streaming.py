@@ -82,3 +82,24 @@ def test_streams_over_many_batches_match_batch_results(spark):
     assert got == normalize(S.stream_listings_seen_per_day(spark, d).collect())
     got = normalize(S.stream_ingest_listing_pages(spark, split, max_files_per_trigger=1).collect())
     assert got == normalize(S.stream_ingest_listing_pages(spark, d).collect())
+
+
+def test_long_running_feed_resumes_from_its_checkpoint(spark):
+    from conftest import assert_same_rows
+
+    from estatelens.plans import incremental
+    from estatelens.sources import sinks
+
+    d = sf_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    mart, checkpoint = f"{root}/mart", f"{root}/checkpoint"
+    query = S.start_features_feed(spark, d, mart, checkpoint, processing_time="1 second")
+    query.processAllAvailable()
+    query.stop()
+    first = sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA).count()
+    query = S.start_features_feed(spark, d, mart, checkpoint, processing_time="1 second")
+    query.processAllAvailable()
+    query.stop()
+    stored = sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA)
+    assert stored.count() == first
+    assert_same_rows(stored, incremental.LOADED_PRICE_TO_FEATURES_SQL, d)
