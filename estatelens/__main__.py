@@ -35,7 +35,8 @@ JOB_MODULES = {
               "approx_distinct_listings_by_borough", "approx_price_quantiles_by_borough",
               "price_reduction_history", "reductions_by_borough", "days_on_market", "late_observations",
               "distinct_snapshot_rows", "snapshot_row_counts", "unmatched_postcodes", "lookup_key_conflicts",
-              "keyword_listing_search", "listing_versions", "station_support_history"),
+              "keyword_listing_search", "listing_versions", "station_support_history", "stale_listings",
+              "agent_reduction_rates"),
     identity: ("property_identity_groups",),
     modeling: ("price_estimate_model",),
     streaming: ("stream_ingest_listing_pages", "stream_listings_seen_per_day", "stream_load_price_to_features"),

@@ -99,3 +99,17 @@ def listing_versions(raw: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_snapshots"),
         )
     )
+
+
+def stale_listings(raw: DataFrame, newest_day, min_days_unseen: int = 14) -> DataFrame:
+    """Properties whose last snapshot lies more than ``min_days_unseen`` days
+    before ``newest_day`` (likely sold or withdrawn): the last day seen, the
+    days since, and the lowest price stored on that last day."""
+    last = raw.groupBy("id").agg(F.max(F.struct("ingest_date", (-F.col("Price")).alias("np"))).alias("__l"))
+    unseen = F.datediff(F.lit(newest_day), F.col("__l.ingest_date"))
+    return last.select(
+        "id",
+        F.col("__l.ingest_date").alias("last_seen"),
+        unseen.alias("days_unseen"),
+        (-F.col("__l.np")).alias("last_price"),
+    ).where(F.col("days_unseen") > min_days_unseen)

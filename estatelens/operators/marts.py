@@ -95,14 +95,15 @@ LATEST_LISTING_COLUMNS = [
 ]
 
 
-def latest_listing(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def latest_listing(stg: DataFrame, keep: tuple[str, ...] = (), tie_break: tuple[str, ...] = ()) -> DataFrame:
     """One row per id: its newest staged listing with the nearest station.
 
     A rank-1 filter over a window partitioned by id. Spark plans it with a
     partial top-1 (``WindowGroupLimit``) before the shuffle, so an id seen on
-    many days sends one row per map task, not all its versions.
+    many days sends one row per map task, not all its versions. ``tie_break``
+    names kept columns that order rows still tied (ascending, nulls last).
     """
-    w = Window.partitionBy("id").orderBy(*latest_order())
+    w = Window.partitionBy("id").orderBy(*latest_order(), *[F.col(c).asc_nulls_last() for c in tie_break])
     ranked = stg.select(
         "id", "Date_Listed", "Price", "Price_per_Bedroom", "Postcode", "Borough",
         lc.DIST_1, lc.DIST_2, lc.DIST_3, lc.NAME_1, lc.NAME_2, lc.NAME_3, *keep,

@@ -278,3 +278,16 @@ def reductions_by_borough(history: DataFrame, latest: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change_pct") < 0, F.lit(1))).alias("n_reduced"),
         F.avg("change_pct").alias("mean_change_pct"),
     )
+
+
+def reductions_by_agent(history: DataFrame, latest_with_agent: DataFrame) -> DataFrame:
+    """Re-listed properties per estate agent (agent of the latest listing),
+    how many ended lower, and the mean change from first to latest price."""
+    joined = history.select("id", "change_pct").join(
+        latest_with_agent.select("id", "Estate_Agent").where(F.col("Estate_Agent").isNotNull()), "id"
+    )
+    return joined.groupBy("Estate_Agent").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count(F.when(F.col("change_pct") < 0, F.lit(1))).alias("n_reduced"),
+        F.avg("change_pct").alias("mean_change_pct"),
+    )

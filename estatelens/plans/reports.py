@@ -16,6 +16,7 @@ from estatelens.operators import history, marts, quality, reports
 from estatelens.operators import incremental as incremental_ops
 from estatelens.plans.warehouse import (
     LATEST_LISTING_SQL,
+    STAGED_LISTINGS_SQL,
     PRICE_TO_FEATURES_SQL,
     PRICE_TO_STATIONS_SQL,
     price_to_features_rows,
@@ -426,3 +427,58 @@ def station_support_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("station").alias("Nearest_station"), "from_day", "to_day",
         F.col("support").cast("bigint").alias("n_listings"),
     )
+
+
+# Days without a snapshot after which a property counts as stale.
+STALE_AFTER_DAYS = 14
+
+STALE_LISTINGS_SQL = """
+WITH newest AS (SELECT max(ingest_date) AS d FROM raw_listings),
+last AS (SELECT id, max(ingest_date) AS last_seen FROM raw_listings GROUP BY id)
+SELECT l.id, l.last_seen, CAST(datediff('day', l.last_seen, n.d) AS INTEGER) AS days_unseen,
+       (SELECT min(r.Price) FROM raw_listings r WHERE r.id = l.id AND r.ingest_date = l.last_seen) AS last_price
+FROM last l, newest n
+WHERE datediff('day', l.last_seen, n.d) > 14
+"""
+
+
+def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties not seen in any snapshot for more than 14 days before the
+    newest snapshot day (likely sold or withdrawn), with the last day seen
+    and the price stored then. Only the newest day reaches the driver."""
+    raw = Tables(spark, tables_dir).raw_listings()
+    newest = raw.agg(F.max("ingest_date")).first()[0]
+    return history.stale_listings(raw, newest, STALE_AFTER_DAYS)
+
+
+AGENT_REDUCTION_RATES_SQL = f"""
+WITH h AS ({PRICE_REDUCTION_HISTORY_SQL}),
+stg AS ({STAGED_LISTINGS_SQL}),
+ranked AS (
+  SELECT id, Estate_Agent, row_number() OVER (
+    PARTITION BY id
+    ORDER BY Date_Listed DESC NULLS LAST, Price ASC NULLS LAST, Price_per_Bedroom ASC NULLS LAST,
+             Postcode ASC NULLS LAST, Borough ASC NULLS LAST,
+             Distance_From_Nearest_Station_Miles ASC NULLS LAST,
+             Distance_From_Second_Nearest_Station_Miles ASC NULLS LAST,
+             Distance_From_Third_Nearest_Station_Miles ASC NULLS LAST,
+             Nearest_Station ASC NULLS LAST, Second_Nearest_Station ASC NULLS LAST,
+             Third_Nearest_Station ASC NULLS LAST, Estate_Agent ASC NULLS LAST) AS rn
+  FROM stg
+)
+SELECT a.Estate_Agent, count(*) AS n_listings, count(*) FILTER (WHERE h.change_pct < 0) AS n_reduced,
+       avg(h.change_pct) AS mean_change_pct
+FROM h JOIN ranked a ON a.id = h.id AND a.rn = 1
+WHERE a.Estate_Agent IS NOT NULL
+GROUP BY a.Estate_Agent
+"""
+
+
+def agent_reduction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per estate agent of each property's latest listing (rows tied as
+    latest are ordered by agent name): re-listed properties, how many were
+    reduced, and the mean change from first to latest price; compares
+    agents' pricing."""
+    hist = history.price_reduction_history(Tables(spark, tables_dir).raw_listings())
+    latest = marts.latest_listing(staged(spark, tables_dir), keep=("Estate_Agent",), tie_break=("Estate_Agent",))
+    return reports.reductions_by_agent(hist, latest)

@@ -30,7 +30,7 @@ CASES = [
         "listings_by_day_and_borough", "station_distance_price_slope", "price_outliers",
         "price_reduction_history", "reductions_by_borough", "days_on_market", "late_observations",
         "distinct_snapshot_rows", "snapshot_row_counts", "unmatched_postcodes", "lookup_key_conflicts",
-        "keyword_listing_search", "listing_versions",
+        "keyword_listing_search", "listing_versions", "stale_listings", "agent_reduction_rates",
     )
 ]
 
