@@ -35,6 +35,8 @@ JVM_ONLY = [
     reports.price_outliers, reports.price_reduction_history, reports.reductions_by_borough,
     reports.days_on_market, reports.unmatched_postcodes, reports.distinct_snapshot_rows,
     reports.approx_price_quantiles_by_borough, reports.station_distance_price_slope,
+    reports.listing_versions, reports.station_support_history, reports.stale_listings,
+    reports.agent_reduction_rates,
 ]
 
 
