@@ -55,7 +55,7 @@ MAX_REPEATED_FETCHES = 2_000_000
 
 
 def _parse_pages(pages: DataFrame) -> DataFrame:
-    parsed = spread_for_parsing(pages).select(
+    parsed = pages.select(
         "fetch_id", "url", "fetch_date", is_not_found().alias("not_found"),
         H.listing_page_parts("html").alias("__parts"),
     )
@@ -79,13 +79,14 @@ def parse_listing_pages(pages: DataFrame, max_repeated: int = MAX_REPEATED_FETCH
     """
     repeated = pages.groupBy("fetch_id").count().where(F.col("count") > 1).select("fetch_id")
     n = repeated.limit(max_repeated + 1).count()
+    spread = spread_for_parsing(pages)
     if n == 0:
-        return _parse_pages(pages)
+        return _parse_pages(spread)
     if n > max_repeated:
-        return _parse_pages(pages).dropDuplicates(["fetch_id"])
+        return _parse_pages(spread).dropDuplicates(["fetch_id"])
     side = F.broadcast(repeated)
-    unique = _parse_pages(pages.join(side, "fetch_id", "left_anti"))
-    copies = _parse_pages(pages.join(side, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
+    unique = _parse_pages(spread.join(side, "fetch_id", "left_anti"))
+    copies = _parse_pages(spread.join(side, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
     return unique.unionByName(copies)
 
 
