@@ -14,6 +14,9 @@ Layout:
   operators    DataFrame -> DataFrame building blocks
   plans        end-to-end jobs over a folder of tables
   streaming    Structured Streaming versions of the ingestion and load jobs
+
+``python -m estatelens --list`` names every job; ``python -m estatelens JOB
+TABLES_DIR OUTPUT_DIR`` runs one and stores its rows as Parquet.
 """
 
 __version__ = "0.1.0"
