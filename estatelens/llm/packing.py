@@ -6,6 +6,8 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,16 @@ from estatelens.sources.workspace import cut_lineage
 PARTS = 64
 
 
+def _byte_symbols() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as they are, others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_SYMBOLS = _byte_symbols()
+
+
 class WordTokenizer:
     """Token ids of texts, by looking words up.
 
@@ -27,7 +39,7 @@ class WordTokenizer:
     ``known`` words; when it is full, it starts anew.
     """
 
-    def __init__(self, path: str, known: int = 1_000_000) -> None:
+    def __init__(self, path: str, known: int = 500_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -40,15 +52,27 @@ class WordTokenizer:
         self.ids.update(zip(["", ",", "."], self._encode(["", ",", "."])))
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        """The ids of some words. A word of letters alone is one unit to the model
+        and goes straight to it, which saves most of the time."""
+        out: list[bytes | None] = []
+        for word in words:
+            plain = (word if word.isascii() else normalize("NFC", word)).lower()
+            if plain.isalpha() and "\u03a3" not in word:  # capital sigma has two lower-case forms
+                symbols = plain.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = [x.id for x in self.tokenizer.model.tokenize(symbols)]
+                out.append(pack(f"<{len(ids)}I", *ids))
+            else:
+                out.append(None)
+        rest = [word for word, ids in zip(words, out) if ids is None]
+        found = iter(self.tokenizer.encode_batch(rest, add_special_tokens=False))
+        return [np.array(next(found).ids, "<u4").tobytes() if ids is None else ids for ids in out]
 
     def _learn(self, words: list[str]) -> None:
         """Add words. Case doesn't count, and a final comma or full stop after a letter is a token of its own."""
         ids = self.ids
         stems = {}
         for word in words:
-            ends = len(word) > 1 and word[-1] in ".," and word[-2].isalpha()
+            ends = len(word) > 1 and word[-1] in ".," and word[-2].lower().isalpha()
             stem = word[:-1] if ends else word
             stems[word] = (stem.lower() if stem.isascii() else stem, word[-1] if ends else "")
         new = list({stem for stem, _ in stems.values() if stem not in ids})
