@@ -113,18 +113,59 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def _members(text: str, repeated: list[str]) -> dict[str, str]:
+    """The members of the one JSON object in ``text``, each as the text it stands in.
+
+    Names that an object holds twice are added to ``repeated``."""
+
+    def pairs(items):
+        if len(dict(items)) < len(items):
+            repeated.append(items[0][0])
+        return None
+
+    decoder = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=pairs)
+    space = json.decoder.WHITESPACE
+    at = space.match(text, 0).end()
+    if text[at : at + 1] != "{":
+        raise ValueError("no object")
+    at = space.match(text, at + 1).end()
+    found: dict[str, str] = {}
+    while text[at : at + 1] != "}":
+        if text[at : at + 1] != '"':
+            raise ValueError("no member name")
+        name, at = json.decoder.scanstring(text, at + 1)
+        at = space.match(text, at).end()
+        if text[at : at + 1] != ":":
+            raise ValueError("no colon")
+        start = space.match(text, at + 1).end()
+        _, end = decoder.raw_decode(text, start)
+        found[name] = text[start:end]
+        at = space.match(text, end).end()
+        if text[at : at + 1] == ",":
+            at = space.match(text, at + 1).end()
+            if text[at : at + 1] == "}":
+                raise ValueError("no member after comma")
+        elif text[at : at + 1] != "}":
+            raise ValueError("no comma")
+    if space.match(text, at + 1).end() != len(text):
+        raise ValueError("more text")
+    return found
+
+
 def property_data_json(model_text: str | None, member: str = "propertyData") -> str | None:
-    """The JSON text of ``member`` when ``model_text`` is exactly one JSON
-    object holding it (no trailing text, no NaN/Infinity); else None."""
+    """The JSON text of ``member``, as the page has it, when ``model_text`` is
+    exactly one JSON object holding it (no trailing text, no NaN/Infinity);
+    else None. Where an object names a member twice, the last one counts."""
     if not model_text:
         return None
+    repeated: list[str] = []
     try:
-        obj = json.loads(model_text, parse_constant=_reject_constant)
+        text = _members(model_text, repeated).get(member)
+        if text is not None and repeated:
+            text = json.dumps(json.loads(text), allow_nan=False)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(obj, dict) or member not in obj:
-        return None
-    return json.dumps(obj[member], ensure_ascii=False, allow_nan=False)
+    return text
 
 
 def parse_listing_page(
@@ -150,7 +191,9 @@ class _ResultPageParser(HTMLParser):
         self.count_depth = 0
         self.count_done = False
         self.cards: list[str | None] = []
-        self.card_depth = 0
+        self.divs = 0
+        self.open_cards: list[tuple[int, int]] = []  # card number and depth of its div
+        self.linked: set[int] = set()
         self.in_raw = False
 
     def handle_starttag(self, tag, attrs):
@@ -164,19 +207,18 @@ class _ResultPageParser(HTMLParser):
                 self.count_parts = []
                 self.count_depth = 1
         if tag == "div":
-            if self.card_depth > 0:
-                self.card_depth += 1
-            elif class_matches(attrs, self.card_class):
+            self.divs += 1
+            if class_matches(attrs, self.card_class):
+                self.open_cards.append((len(self.cards), self.divs))
                 self.cards.append(None)
-                self.card_depth = 1
-        if tag == "a" and self.card_depth > 0 and self.cards[-1] is None:
-            if class_matches(attrs, self.link_class):
-                href = next((v for k, v in attrs if k == "href"), None)
-                if href is not None:
-                    self.cards[-1] = href
+        if tag == "a" and self.open_cards and class_matches(attrs, self.link_class):
+            for card, _ in self.open_cards:
+                if card not in self.linked:
+                    self.linked.add(card)
+                    self.cards[card] = next((v for k, v in attrs if k == "href"), None)
 
     def handle_startendtag(self, tag, attrs):
-        if tag == "div" and self.card_depth == 0 and class_matches(attrs, self.card_class):
+        if tag == "div" and class_matches(attrs, self.card_class):
             self.cards.append(None)
         elif tag == "a":
             self.handle_starttag(tag, attrs)
@@ -192,8 +234,10 @@ class _ResultPageParser(HTMLParser):
             self.count_depth -= 1
             if self.count_depth == 0:
                 self.count_done = True
-        if tag == "div" and self.card_depth > 0:
-            self.card_depth -= 1
+        if tag == "div" and self.divs:
+            if self.open_cards and self.open_cards[-1][1] == self.divs:
+                self.open_cards.pop()
+            self.divs -= 1
 
     def handle_data(self, data):
         if self.in_raw:

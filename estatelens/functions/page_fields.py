@@ -47,7 +47,7 @@ def parse_price(text: Column) -> Column:
     """Asking price text such as ``£450,000`` to whole pounds: every ``£`` and
     ``,`` removed, then only ASCII digits are accepted (``POA`` is null)."""
     cleaned = F.regexp_replace(text, "[£,]", "")
-    return F.when(cleaned.rlike("^[0-9]+$"), cleaned.try_cast("bigint"))
+    return F.when(cleaned.rlike(r"^[0-9]+\z"), cleaned.try_cast("bigint"))
 
 
 def price(v: str | Column) -> Column:
@@ -136,18 +136,27 @@ def property_type(v: str | Column) -> Column:
     )
 
 
+#: A decimal number as text, spaces around it allowed.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def number(v: str | Column, path: str) -> Column:
+    """A number, plain or quoted; any other text is null, also where a cast would take it."""
+    return F.when(vtext(v, path).rlike(NUMBER_TEXT), vget(v, path, "double"))
+
+
 def lease_length(v: str | Column) -> Column:
     """Remaining lease years; a quoted number counts as its value; null, 0,
     ``"0"`` and text that is not a number give null."""
-    return F.nullif(vget(v, "$.tenure.yearsRemainingOnLease", "double"), F.lit(0.0))
+    return F.nullif(number(v, "$.tenure.yearsRemainingOnLease"), F.lit(0.0))
 
 
 def ground_rent(v: str | Column) -> Column:
-    return vget(v, "$.livingCosts.annualGroundRent", "double")
+    return number(v, "$.livingCosts.annualGroundRent")
 
 
 def service_charge(v: str | Column) -> Column:
-    return vget(v, "$.livingCosts.annualServiceCharge", "double")
+    return number(v, "$.livingCosts.annualServiceCharge")
 
 
 def raw_listing_fields(url: str, fetch_date: str, v: str, description: str) -> list[Column]:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens import schemas
@@ -37,12 +37,17 @@ KEYS = list(schemas.MART_LOAD_KEYS)
 FAR_FUTURE = dt.date(9999, 12, 31)
 
 
-def _eq_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def _joined_spans(steps: DataFrame) -> DataFrame:
+    """Steps of a station that follow each other without a gap, as one span each."""
+    by_day = Window.partitionBy("station").orderBy("from_day")
+    new = F.coalesce(F.lag("to_day").over(by_day) != F.col("from_day"), F.lit(True))
+    return (
+        steps.withColumn("__new", new.cast("int"))
+        .withColumn("__span", F.sum("__new").over(by_day))
+        .groupBy("station", "__span")
+        .agg(F.min("from_day").alias("from_day"), F.max(F.coalesce("to_day", F.lit(FAR_FUTURE))).alias("to_day"))
+        .drop("__span")
+    )
 
 
 def exclude_loaded_rows(candidates: DataFrame, target_keys: DataFrame | None) -> DataFrame:
@@ -62,18 +67,16 @@ def features_catch_up(
     append to the price-to-features mart. ``features_with_day`` holds mart
     rows carrying the ``ingest_date`` of their raw row.
 
-    Each key's first day is a min per key (map-side combined, so a key seen
-    on very many days costs one row per map task); the key's rows of that day
-    are then kept with a null-safe semi-join on (key, day).
+    Each key's rows are ranked by day, and those of its first day are kept.
+    Spark drops later days in each map task already, before the one shuffle.
     """
     rows = features_with_day
     if last_day is not None:
         rows = rows.where(F.col("ingest_date") <= F.lit(last_day))
-    first = rows.groupBy(*KEYS).agg(F.min("ingest_date").alias("__first_day"))
+    by_day = Window.partitionBy(*KEYS).orderBy("ingest_date")
+    kept = rows.withColumn("__rank", F.rank().over(by_day)).where(F.col("__rank") == 1)
     if first_day is not None:
-        first = first.where(F.col("__first_day") >= F.lit(first_day))
-    cond = _eq_null_safe(rows, first, KEYS) & (rows["ingest_date"] == first["__first_day"])
-    kept = rows.join(first, cond, "left_semi")
+        kept = kept.where(F.col("ingest_date") >= F.lit(first_day))
     return exclude_loaded_rows(kept.select(*schemas.PRICE_TO_FEATURES_COLUMNS), target_keys)
 
 
@@ -202,7 +205,7 @@ def stations_catch_up(
         rows = rows.where(F.col("ingest_date") <= F.lit(last_day))
     # Read twice below (support steps and intervals): materialise it once.
     latest = cut_lineage(latest_by_day(rows))
-    steps = support_steps(latest).where(F.col("support") >= min_count)
+    steps = _joined_spans(support_steps(latest).where(F.col("support") >= min_count))
 
     intervals = marts.filter_complete_distances(latest).where(F.col("Nearest_station").isNotNull())
     side = broadcast_if_small(steps)

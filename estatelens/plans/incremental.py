@@ -101,7 +101,15 @@ class MartTarget:
             raise
 
     def exists(self) -> bool:
-        return self.last_loaded_day() is not None
+        """Whether anything was appended, be it logged or not: a load that
+        stopped between the two left rows that the next one must know of."""
+        try:
+            self.spark.read.parquet(self.path)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return False
+            raise
+        return True
 
     def append(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Append rows, then log the days (an empty append still leaves a
@@ -149,14 +157,12 @@ def load_features(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
     days = _pending_days(staged if days_source is None else days_source, last)
     if not days:
         return
-    keys = target.keys() if last is not None else None
+    keys = target.keys() if target.exists() else None
     if day_by_day:
         for d in days:
             append_incremental(target, inc.features_day(features, None, d), [d])
     else:
-        # The catch-up reads the mart rows twice (first day per key, then the
-        # rows of that day): materialise them once, narrow (no description).
-        target.append(inc.features_catch_up(cut_lineage(features), keys, days[0], days[-1]), days)
+        target.append(inc.features_catch_up(features, keys, days[0], days[-1]), days)
 
 
 def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = False,
@@ -166,7 +172,7 @@ def load_stations(target: MartTarget, staged: DataFrame, day_by_day: bool = Fals
     days = _pending_days(staged if days_source is None else days_source, last)
     if not days:
         return
-    keys = target.keys() if last is not None else None
+    keys = target.keys() if target.exists() else None
     if day_by_day:
         for d in days:
             append_incremental(target, cut_lineage(inc.stations_day(staged, None, d)), [d])

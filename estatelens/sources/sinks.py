@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from estatelens import schemas
 
 # How the published lookup copy writes a null, so that null and the empty
-# string stay distinct in delimited text.
-CSV_NULL = "\\N"
+# string stay distinct in delimited text: a control character, which no
+# readable text consists of.
+CSV_NULL = "\u0001"
 
 # Upper bound on rows per written file, so a hot partition value still
 # produces files of bounded size.

@@ -12,6 +12,7 @@ and no state grows without bound in executor memory.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,6 @@ from estatelens import schemas
 from estatelens.functions import page_fields as PF
 from estatelens.operators import incremental as inc
 from estatelens.operators import marts, pages, staging
-from estatelens.operators.joins import null_safe_anti_join
 from estatelens.sources import sinks
 from estatelens.sources.tables import read_postcode_lookup, table_path
 from estatelens.sources.workspace import new_work_dir
@@ -111,14 +111,14 @@ def start_fetch_counts(spark: SparkSession, pages_dir: str, seen: str, counts: s
     return start(stream, seen_per_day_writer(spark, seen, counts), checkpoint, processing_time)
 
 
-def start_features_feed(spark: SparkSession, tables_dir: str, mart: str, checkpoint: str,
+def start_features_feed(spark: SparkSession, tables_dir: str, candidates: str, checkpoint: str,
                         processing_time: str = "1 minute", max_files_per_trigger: int = 64) -> StreamingQuery:
-    """Long-running feed of the price-to-features mart at ``mart`` from
-    snapshot files arriving in ``tables_dir`` (with its postcode lookup)."""
-    ensure_table(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA, "Date_Listed")
+    """Long-running feed of price-to-features rows from snapshot files arriving
+    in ``tables_dir`` (with its postcode lookup) into the folder ``candidates``.
+    ``settle_features`` moves the rows of finished days on to the mart."""
     lookup = read_postcode_lookup(spark, table_path(tables_dir, "postcode_lookup"))
     stream = table_stream(spark, tables_dir, "raw_listings", schemas.RAW_SNAPSHOT_SCHEMA, max_files_per_trigger)
-    return start(stream, features_batch_writer(spark, lookup, mart), checkpoint, processing_time)
+    return start(stream, features_batch_writer(spark, lookup, candidates), checkpoint, processing_time)
 
 
 def _days_in(batch: DataFrame, day: str) -> list:
@@ -199,33 +199,41 @@ def stream_listings_seen_per_day(spark: SparkSession, tables_dir: str, max_files
     return spark.read.schema(DAY_COUNTS_SCHEMA).parquet(counts).select("fetch_date", "n_fetches", "n_listings")
 
 
-def features_batch_writer(spark: SparkSession, lookup: DataFrame, mart: str) -> Callable[[DataFrame, int], None]:
+def features_batch_writer(spark: SparkSession, lookup: DataFrame, candidates: str) -> Callable[[DataFrame, int], None]:
+    """Store each batch's mart rows with their ingest day, in a folder of its
+    own: a batch that runs again replaces what it wrote."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_listings(batch, lookup, keep=("ingest_date",))
         features = marts.price_to_features(staged, keep=("ingest_date",))
-        candidates = inc.features_catch_up(features).persist()
-        dates = _days_in(candidates, "Date_Listed")
-        if dates:
-            stored = sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA)
-            keys = stored.where(
-                F.col("Date_Listed").isin([d for d in dates if d is not None])
-                | (F.col("Date_Listed").isNull() if None in dates else F.lit(False))
-            ).select(*inc.KEYS)
-            fresh = null_safe_anti_join(candidates, keys, inc.KEYS)
-            sinks.write_partitioned_mart(fresh, mart, mode="append")
-        candidates.unpersist()
+        features.write.mode("overwrite").parquet(f"{candidates}/batch_id={batch_id}")
 
     return handle
 
 
+def settle_features(spark: SparkSession, candidates: str, mart: str, last_day: dt.date | None = None) -> None:
+    """Append to ``mart`` the stored candidates of keys it does not hold yet,
+    each key with its rows of its earliest ingest day.
+
+    Call it when no more rows of ``last_day`` or before are expected (of any
+    day when it is None): rows may arrive in any order and number of batches
+    until then, and the mart gets the same rows."""
+    schema = T.StructType([*schemas.PRICE_TO_FEATURES_SCHEMA.fields, T.StructField("ingest_date", T.DateType())])
+    stored = spark.read.schema(schema).parquet(candidates)
+    keys = sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA).select(*inc.KEYS)
+    sinks.write_partitioned_mart(inc.features_catch_up(stored, keys, None, last_day), mart, mode="append")
+
+
 def stream_load_price_to_features(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Feed the price-to-features mart from the snapshot table read as a
-    stream: each batch appends the rows of (id, Date_Listed) keys not yet in
-    the mart, from the earliest ingest day of the key in the batch."""
+    stream: batches gather candidates, and at the end of the run each
+    (id, Date_Listed) key is appended with the rows of its earliest day."""
     root = new_work_dir(spark, "stream_features")
-    mart = f"{root}/price_to_features"
+    mart, candidates = f"{root}/price_to_features", f"{root}/candidates"
     spark.createDataFrame([], schemas.PRICE_TO_FEATURES_SCHEMA).write.partitionBy("Date_Listed").parquet(mart)
     lookup = read_postcode_lookup(spark, table_path(tables_dir, "postcode_lookup"))
     stream = table_stream(spark, tables_dir, "raw_listings", schemas.RAW_SNAPSHOT_SCHEMA, max_files_per_trigger)
-    run_to_end(stream, features_batch_writer(spark, lookup, mart), f"{root}/checkpoint")
+    run_to_end(stream, features_batch_writer(spark, lookup, candidates), f"{root}/checkpoint")
+    if _is_dir(spark, candidates):
+        settle_features(spark, candidates, mart)
     return sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA)

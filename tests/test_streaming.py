@@ -93,13 +93,36 @@ def test_long_running_feed_resumes_from_its_checkpoint(spark):
     d = sf_dir("odd")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     mart, checkpoint = f"{root}/mart", f"{root}/checkpoint"
-    query = S.start_features_feed(spark, d, mart, checkpoint, processing_time="1 second")
+    S.ensure_table(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA, "Date_Listed")
+    query = S.start_features_feed(spark, d, f"{root}/candidates", checkpoint, processing_time="1 second")
     query.processAllAvailable()
     query.stop()
+    S.settle_features(spark, f"{root}/candidates", mart)
     first = sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA).count()
-    query = S.start_features_feed(spark, d, mart, checkpoint, processing_time="1 second")
+    query = S.start_features_feed(spark, d, f"{root}/candidates", checkpoint, processing_time="1 second")
     query.processAllAvailable()
     query.stop()
+    S.settle_features(spark, f"{root}/candidates", mart)
     stored = sinks.read_partitioned_mart(spark, mart, schemas.PRICE_TO_FEATURES_SCHEMA)
     assert stored.count() == first
     assert_same_rows(stored, incremental.LOADED_PRICE_TO_FEATURES_SQL, d)
+
+
+def test_features_stream_keeps_all_rows_of_a_day_in_any_number_and_order_of_batches(spark):
+    import os
+    import shutil
+    import time
+
+    from conftest import normalize
+
+    d = sf_dir("odd")
+    raw = spark.read.parquet(f"{d}/raw_listings.parquet")
+    want = normalize(S.stream_load_price_to_features(spark, d).collect())
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(f"{d}/postcode_lookup.parquet", f"{split}/postcode_lookup.parquet")
+    # The same days in both files, the later half of the days first.
+    raw.repartition(3).sortWithinPartitions("ingest_date", ascending=False).write.parquet(f"{split}/raw_listings.parquet")
+    for number, name in enumerate(sorted(os.listdir(f"{split}/raw_listings.parquet"), reverse=True)):
+        os.utime(f"{split}/raw_listings.parquet/{name}", (time.time() - 1000 + number,) * 2)
+    for files in (1, 64):
+        assert normalize(S.stream_load_price_to_features(spark, split, max_files_per_trigger=files).collect()) == want
