@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.support import in_steps
 from estatelens.sources.workspace import cut_lineage
 
 #: Words that make a shingle; shorter windows are one shingle.
@@ -130,7 +131,8 @@ def _count_shingles(docs: DataFrame, table: bytes, sizes: list[int]) -> DataFram
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.unpackbits(np.frombuffer(table, np.uint8)).astype(bool)
         for batch in batches:
-            found = [hashes for _, _, hashes in _marked(Words(batch["text"].tolist()), marks, sizes)]
+            texts = batch["text"].tolist()
+            found = [x for step in in_steps(texts) for _, _, x in _marked(Words(texts[step]), marks, sizes)] or [np.zeros(0, np.int64)]
             shingle, count = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"shingle": shingle, "count": count})
 
@@ -144,8 +146,8 @@ def _candidates(docs: DataFrame, table: bytes, sizes: list[int], window: int) ->
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.unpackbits(np.frombuffer(table, np.uint8)).astype(bool)
-        for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc_id"].tolist()
+        for batch, step in ((batch, step) for batch in batches for step in in_steps(batch["text"].tolist())):
+            texts, ids = batch["text"].iloc[step].tolist(), batch["doc_id"].iloc[step].tolist()
             words = Words(texts)
             counts = np.diff(words.bounds)
             checks = [zlib.crc32((x or "").encode("utf-8", "surrogatepass")) for x in texts]

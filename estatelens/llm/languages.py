@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.support import in_steps
+
 #: N-grams of one to this many characters are features.
 ORDERS = 4
 SLOT_BITS = 16
@@ -88,7 +90,7 @@ def _document_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def _sample(docs: DataFrame, languages: DataFrame, size: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+def _sample(docs: DataFrame, languages: list[tuple[str, int]], size: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """About ``size`` documents, as many of each language: language, slots and their shares."""
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,9 +106,9 @@ def _sample(docs: DataFrame, languages: DataFrame, size: int) -> list[tuple[str,
             yield pd.DataFrame(rows, columns=["lang", "slots", "shares"])
 
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    shares = F.create_map(*(F.lit(x) for lang, count in languages for x in (lang, size / count / len(languages))))
     rows = (
-        docs.join(languages.withColumnRenamed("count", "n"), "lang")
-        .where(drawn < size / F.col("n") / F.col("languages"))
+        docs.where(drawn < shares[F.col("lang")])
         .select("doc_id", "lang", "text")
         .dropDuplicates(["doc_id"])
         .select("lang", "text")
@@ -168,8 +170,17 @@ class LanguageModel:
         self.languages = languages
         self.weights = weights.astype(np.float32)
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability; ``und`` and 0 without letters."""
+        names: list[str] = []
+        chances: list[float] = []
+        for step in in_steps(texts):
+            more = self._predict(texts[step])
+            names += more[0]
+            chances += more[1]
+        return names, chances
+
+    def _predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         grams = Grams(texts)
         scores = np.zeros((len(texts), len(self.languages)))
         for own, slot in grams.slots():
@@ -179,7 +190,7 @@ class LanguageModel:
         chance = _softmax(scores / grams.totals()[:, None]) if self.languages else np.zeros((len(texts), 1))
         names = np.array([*self.languages, UNKNOWN], object)
         best = np.where(grams.has_letter & bool(self.languages), chance.argmax(axis=1), len(self.languages))
-        return names[best].tolist(), np.where(best < len(self.languages), chance.max(axis=1), 0.0)
+        return names[best].tolist(), np.where(best < len(self.languages), chance.max(axis=1), 0.0).tolist()
 
 
 def train_language_model(
@@ -192,16 +203,12 @@ def train_language_model(
     which a fifth is kept aside to calibrate the probabilities.
     """
     docs = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    languages = docs.groupBy("lang").count()
-    names = sorted((r["lang"], r["count"]) for r in languages.collect())
+    names = sorted((r["lang"], r["count"]) for r in docs.groupBy("lang").count().collect())
     if not names:
         return LanguageModel([], np.zeros((1 << SLOT_BITS, 0)))
     rarity = SCALE * np.log((1 + sum(n for _, n in names)) / (1 + _document_counts(docs)) + 1)
     number = {name: i for i, (name, _) in enumerate(names)}
-    rows = [
-        (number[lang], slots, shares * rarity[slots])
-        for lang, slots, shares in _sample(docs, languages.withColumn("languages", F.lit(len(names))), sample)
-    ]
+    rows = [(number[lang], slots, shares * rarity[slots]) for lang, slots, shares in _sample(docs, names, sample)]
     aside, rest = rows[::5], [x for i, x in enumerate(rows) if i % 5]
     weights = follow_the_leader(rest, len(names), rate, l1, l2, passes)
     if aside:

@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 from estatelens.sources.workspace import cut_lineage
 
 
+def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[slice]:
+    """Slices of a batch that hold about so many characters each, or one text."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        size += len(text or "")
+        if size >= characters:
+            yield slice(start, at + 1)
+            start, size = at + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of a graph: ``node`` and ``component``, its smallest node.
 
