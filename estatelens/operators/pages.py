@@ -72,7 +72,7 @@ def parse_listing_pages(pages: DataFrame, max_repeated: int = MAX_REPEATED_FETCH
     as a VARIANT (null without a model).
 
     Copies stored under one ``fetch_id`` are equal. The repeated ids are
-    found first from the id column alone; pages with a unique id are parsed
+    found first, in a pass that also reads what filters on ``pages`` need; pages with a unique id are parsed
     where they are read, with no shuffle, and only the repeated ones are
     collapsed (map-side first) before parsing. When the repeated ids are too
     many to broadcast, all parsed pages are de-duplicated by one shuffle.
