@@ -5,6 +5,10 @@
 
 ``JOB`` is a job name from ``python -m estatelens --list``; ``TABLES_DIR``
 holds the input tables; ``OUTPUT_DIR`` must not exist yet.
+
+With ``--stored-mart``, ``TABLES_DIR`` is a stored mart that a dashboard
+report reads, from ``--start`` to ``--end`` if given. With ``--lake DIR``,
+``ingest_listing_pages`` stores its daily snapshots in ``DIR``.
 """
 
 from __future__ import annotations
@@ -48,9 +52,12 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {name: getattr(module, name) for module, names in JOB_MODULES.items() for name in names}
 
 
-def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str) -> int:
+def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str, **options: str) -> int:
     """Run ``job`` over ``tables_dir`` and write its rows to ``output_dir``."""
-    df = jobs()[job](spark, tables_dir)
+    return store(spark, jobs()[job](spark, tables_dir, **options), output_dir)
+
+
+def store(spark: SparkSession, df: DataFrame, output_dir: str) -> int:
     df.write.mode("errorifexists").parquet(output_dir)
     return spark.read.parquet(output_dir).count()
 
@@ -61,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the job names")
+    parser.add_argument("--stored-mart", action="store_true", help="TABLES_DIR is a stored mart")
+    parser.add_argument("--start", help="first listing date of a report on a stored mart")
+    parser.add_argument("--end", help="last listing date of a report on a stored mart")
+    parser.add_argument("--lake", help="folder for the daily snapshots of ingest_listing_pages")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(jobs())))
@@ -69,8 +80,18 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, TABLES_DIR and OUTPUT_DIR are required")
     if args.job not in jobs():
         parser.error(f"unknown job {args.job!r}; see --list")
+    if args.stored_mart and args.job not in reports.STORED_MART_REPORTS:
+        parser.error(f"{args.job} does not run on a stored mart")
+    if (args.start or args.end) and not args.stored_mart:
+        parser.error("--start and --end need --stored-mart")
+    if args.lake and args.job != "ingest_listing_pages":
+        parser.error("--lake is for ingest_listing_pages")
     spark = SparkSession.builder.appName(f"estatelens-{args.job}").getOrCreate()
-    n = run(spark, args.job, args.tables_dir, args.output_dir)
+    if args.stored_mart:
+        report = reports.stored_mart_report(spark, args.job, args.tables_dir, args.start, args.end)
+        n = store(spark, report, args.output_dir)
+    else:
+        n = run(spark, args.job, args.tables_dir, args.output_dir, **({"lake_dir": args.lake} if args.lake else {}))
     print(f"{args.job}: {n} rows written to {args.output_dir}")
     return 0
 

@@ -57,7 +57,7 @@ def star_edges(keys: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` with ``component`` the smallest id connected to
     ``id``. ``nodes`` has ``id``; ``edges`` has ``src, dst`` (undirected)."""
     both = cut_lineage(
@@ -69,27 +69,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         nodes.select("id").distinct().join(first, nodes["id"] == first["src"], "left")
         .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label"))
     )
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         neighbour = both.join(labels, both["src"] == labels["id"]).select(
-            both["dst"].alias("id"), labels["label"]
+            both["dst"].alias("id"), labels["label"], F.lit(None).cast("bigint").alias("old")
         )
-        merged = labels.union(neighbour).groupBy("id").agg(F.min("label").alias("label"))
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        merged = own.union(neighbour).groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = merged.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
         jumped = merged.join(parent, merged["label"] == parent["pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), "old"
         )
-        new_labels = cut_lineage(jumped)
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+        stored = cut_lineage(jumped)
+        changed = not stored.where(F.col("label") != F.col("old")).isEmpty()
+        labels = stored.select("id", "label")
     return labels.withColumnRenamed("label", "component")
 
 

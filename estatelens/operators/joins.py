@@ -7,24 +7,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows above which a "small" side is joined by shuffle instead of broadcast.
+# Bytes above which a "small" side is joined by shuffle instead of broadcast.
 # A postcode lookup of a whole city or a station table stays far below it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+# What a column of fixed width, or the place of a text, takes in a row.
+FIELD_BYTES = 16
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint ``small`` for broadcast only after counting it.
+def measured_bytes(df: DataFrame) -> int:
+    """Size of a table of texts and fixed-width values, summed on the executors."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    width = sum(texts, F.lit(FIELD_BYTES * len(df.columns)).cast("bigint"))
+    return df.agg(F.sum(width)).first()[0] or 0
 
-    The count runs over ``small`` as projected by the caller (a small job for
-    reference tables or per-station aggregates). Above ``max_rows`` the side is
-    returned unhinted and Spark shuffles both sides; adaptive execution then
-    still splits skewed keys.
+
+def broadcast_if_small(small: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Hint ``small`` for broadcast only after measuring it.
+
+    The measurement runs over ``small`` as projected by the caller (a small
+    job for reference tables or per-station aggregates). Above ``max_bytes``
+    the side is returned unhinted and Spark shuffles both sides; adaptive
+    execution then still splits skewed keys.
     """
-    if max_rows is None:
-        max_rows = DEFAULT_BROADCAST_ROWS
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    if max_bytes is None:
+        max_bytes = DEFAULT_BROADCAST_BYTES
+    return F.broadcast(small) if measured_bytes(small) <= max_bytes else small
 
 
 def null_safe_anti_join(left: DataFrame, right_keys: DataFrame, keys: Sequence[str]) -> DataFrame:

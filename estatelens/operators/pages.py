@@ -35,26 +35,10 @@ def drop_not_found_pages(pages: DataFrame) -> DataFrame:
     return pages.where(~is_not_found())
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give the HTML pass at least one task per core.
-
-    A page table stored as a few large files may scan as fewer partitions
-    than the cluster has cores, which would parse all pages in a handful of
-    Python workers. Only then are pages redistributed round-robin; a large
-    table already scans as many splits and is parsed where it is read.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-# Repeated fetch ids above which copies are collapsed by a full shuffle
-# instead of a broadcast split.
-MAX_REPEATED_FETCHES = 2_000_000
-
-
-def _parse_pages(pages: DataFrame) -> DataFrame:
+def parse_listing_pages(pages: DataFrame) -> DataFrame:
+    """Every stored page parsed in the tasks that read it: ``fetch_id, url,
+    fetch_date, not_found, Description, v`` where ``v`` is the page's
+    ``propertyData`` as a VARIANT (null without a model)."""
     parsed = pages.select(
         "fetch_id", "url", "fetch_date", is_not_found().alias("not_found"),
         H.listing_page_parts("html").alias("__parts"),
@@ -66,38 +50,23 @@ def _parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def parse_listing_pages(pages: DataFrame, max_repeated: int = MAX_REPEATED_FETCHES) -> DataFrame:
-    """One row per distinct ``fetch_id``: ``fetch_id, url, fetch_date,
-    not_found, Description, v`` where ``v`` is the page's ``propertyData``
-    as a VARIANT (null without a model).
-
-    Copies stored under one ``fetch_id`` are equal. The repeated ids are
-    found first, in a pass that also reads what filters on ``pages`` need; pages with a unique id are parsed
-    where they are read, with no shuffle, and only the repeated ones are
-    collapsed (map-side first) before parsing. When the repeated ids are too
-    many to broadcast, all parsed pages are de-duplicated by one shuffle.
-    """
-    repeated = pages.groupBy("fetch_id").count().where(F.col("count") > 1).select("fetch_id")
-    n = repeated.limit(max_repeated + 1).count()
-    spread = spread_for_parsing(pages)
-    if n == 0:
-        return _parse_pages(spread)
-    if n > max_repeated:
-        return _parse_pages(spread).dropDuplicates(["fetch_id"])
-    side = F.broadcast(repeated)
-    unique = _parse_pages(spread.join(side, "fetch_id", "left_anti"))
-    copies = _parse_pages(spread.join(side, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]))
-    return unique.unionByName(copies)
+def one_per_fetch(rows: DataFrame) -> DataFrame:
+    """One row per ``fetch_id``; copies stored under one id are equal. Copies
+    are dropped in each map task first, then by a shuffle of the parsed
+    columns that the caller goes on to use."""
+    return rows.dropDuplicates(["fetch_id"])
 
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
-    """``fetch_id``, the 24 raw columns, ``fetch_date`` and ``has_model``."""
-    return parsed.select(
+    """One row per ``fetch_id``: the 24 raw columns, ``fetch_date``,
+    ``not_found`` and ``has_model``."""
+    return one_per_fetch(parsed.select(
         "fetch_id",
         *PF.raw_listing_fields("url", "fetch_date", "v", "Description"),
         "fetch_date",
+        "not_found",
         PF.has_model("v").alias("has_model"),
-    )
+    ))
 
 
 def validation_errors(rows: DataFrame) -> DataFrame:
@@ -138,7 +107,7 @@ def result_count(count_text: Column) -> Column:
 def parse_result_pages(result_pages: DataFrame) -> DataFrame:
     """``search_id, page_no, fetched_at, result_count, links`` per stored
     page; ``links`` has one slot per result card (null when it has no link)."""
-    parsed = spread_for_parsing(result_pages).select(
+    parsed = result_pages.select(
         "search_id", "page_no", "fetched_at", H.result_page_parts("html").alias("__p")
     )
     return parsed.select(
@@ -180,12 +149,21 @@ def valid_age(age: Column) -> Column:
     return age.isNull() | age.isin(*ALLOWED_AGES)
 
 
+def all_pages(result_count: Column, page_size: int = RESULTS_PER_PAGE) -> Column:
+    """Pages that hold ``result_count`` results; 0 without a positive count."""
+    return F.when(result_count > 0, F.ceil(result_count / F.lit(page_size))).otherwise(F.lit(0)).cast("int")
+
+
+def is_sample(max_pages: Column) -> Column:
+    """A sample run (``max_pages`` 1) reads only the first page."""
+    return F.coalesce(max_pages == 1, F.lit(False))
+
+
 def expected_pages(result_count: Column, max_pages: Column, page_size: int = RESULTS_PER_PAGE) -> Column:
-    """Pages a search should have: ceil(count / page size), only the first
-    for a sample run (``max_pages`` 1); 0 without a positive count."""
-    pages = F.when(result_count > 0, F.ceil(result_count / F.lit(page_size))).otherwise(F.lit(0))
-    sample = F.coalesce(max_pages == 1, F.lit(False))
-    return F.when(sample, F.least(pages, F.lit(1))).otherwise(pages).cast("int")
+    """Pages a search should have: all of them, or only the first for a
+    sample run."""
+    pages = all_pages(result_count, page_size)
+    return F.when(is_sample(max_pages), F.least(pages, F.lit(1))).otherwise(pages)
 
 
 def search_url(searches_cols: dict[str, Column], index: Column,
@@ -225,10 +203,10 @@ def plan_result_pages(searches: DataFrame, counts: DataFrame, page_size: int = R
     pages 0 .. ceil(count / page size) - 1, only page 0 for a sample run
     (``max_pages`` 1), none without a positive count."""
     s = searches.where(valid_age(F.col("max_days_since_added"))).join(counts, "search_id", "inner")
-    n = expected_pages(F.col("result_count"), F.col("max_pages"), page_size)
-    pages = s.where(n > 0).select(
+    n = all_pages(F.col("result_count"), page_size)
+    pages = limit_result_pages(s.where(n > 0).select(
         "*", F.explode(F.sequence(F.lit(0), n - 1)).alias("page_no")
-    )
+    ))
     index = (F.col("page_no") * F.lit(page_size)).cast("int")
     cols = {
         "location": F.col("location"),
@@ -247,6 +225,6 @@ def invalid_age_searches(searches: DataFrame) -> DataFrame:
     return searches.where(~valid_age(F.col("max_days_since_added")))
 
 
-def limit_result_pages(pages: DataFrame, max_pages: int = 1) -> DataFrame:
-    """Sample mode: only the first ``max_pages`` result pages of each search."""
-    return pages.where(F.col("page_no") < max_pages)
+def limit_result_pages(pages: DataFrame) -> DataFrame:
+    """Result pages of searches, without those after the first of a sample run."""
+    return pages.where((F.col("page_no") == 0) | ~is_sample(F.col("max_pages")))

@@ -3,12 +3,13 @@ keyword re-check of searches against stored descriptions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions import listing_columns as lc
-from estatelens.functions.text_match import contained_terms
-from estatelens.operators.joins import broadcast_if_small
+from estatelens.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small, measured_bytes
 
 
 def unmatched_postcodes(raw: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -43,46 +44,45 @@ def lookup_key_conflicts(lookup: DataFrame) -> DataFrame:
     )
 
 
-# Keyword count from which descriptions are matched with one automaton pass
-# instead of one substring test per keyword.
-AUTOMATON_MIN_KEYWORDS = 32
-# Keywords beyond this many are not shipped to tasks; the search is refused.
-MAX_KEYWORDS = 1_000_000
+# Characters of a keyword's first word that are looked up among a text's pieces.
+PIECE_CHARS = 3
+PIECE = f"[^ ]{{1,{PIECE_CHARS}}}"
+
+
+def text_pieces(text: Column) -> Column:
+    """The distinct pieces of one to ``PIECE_CHARS`` characters that stand
+    anywhere in the words of ``text``. Repeated words are read once."""
+    words = F.array_join(F.array_distinct(F.split(text, " ")), " ")
+    longest = F.array_distinct(F.regexp_extract_all(words, F.lit(f"(?=({PIECE}))"), F.lit(1)))
+    return F.array_distinct(F.flatten(F.transform(
+        longest, lambda piece: F.array(*[F.left(piece, F.lit(n)) for n in range(1, PIECE_CHARS + 1)])
+    )))
 
 
-def keyword_listing_search(
-    searches: DataFrame, raw: DataFrame, automaton_min_keywords: int = AUTOMATON_MIN_KEYWORDS
-) -> DataFrame:
+def keyword_listing_search(searches: DataFrame, raw: DataFrame, block_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """For each search with a non-blank keyword: how many distinct properties
     have a stored description containing it, ignoring case.
 
-    Descriptions are lower-cased in the JVM where they are read and are
-    never shuffled; only (keyword, id) hits are, de-duplicated map-side.
-    Few distinct keywords are broadcast (after a size check) and tested with
-    ``instr``; many are matched with one Aho-Corasick pass per description,
-    so the cost does not grow with the number of keywords. Each keyword is
-    counted once however many searches use it.
+    A keyword can only stand in a text that holds the keyword's first
+    characters, so each description's short pieces are joined with the
+    keywords' beginnings, and the whole keyword is compared where they meet.
+    Descriptions stay where they are read; the distinct keywords are broadcast,
+    in as many blocks as keep each near ``block_bytes``. Only (keyword, id)
+    hits are shuffled, de-duplicated map-side.
     """
     kw = searches.select(
         "search_id", F.regexp_replace(F.col("keywords"), r"^\s+|\s+$", "").alias("keyword")
     ).where(F.col("keyword").isNotNull() & (F.length("keyword") > 0))
-    distinct_terms = kw.select(F.lower("keyword").alias("__term")).distinct()
-    docs = raw.where(F.col("Description").isNotNull()).select(
-        "id", F.lower("Description").alias("__text")
-    )
-    n_terms = distinct_terms.limit(MAX_KEYWORDS + 1).count()
-    if n_terms > MAX_KEYWORDS:
-        raise ValueError(f"more than {MAX_KEYWORDS} distinct keywords")
-    if n_terms >= automaton_min_keywords:
-        terms = [r[0] for r in distinct_terms.collect()]
-        pairs = contained_terms(docs, terms)
-    else:
-        pairs = docs.join(F.broadcast(distinct_terms), F.instr(F.col("__text"), F.col("__term")) > 0, "inner")
-    hits = (
-        pairs.select("__term", "id")
-        .distinct()
-        .groupBy("__term")
-        .agg(F.count(F.lit(1)).alias("n_listings"))
-    )
-    out = kw.join(hits, F.lower(kw["keyword"]) == hits["__term"], "left")
+    terms = kw.select(F.lower("keyword").alias("__term")).distinct()
+    docs = raw.where(F.col("Description").isNotNull()).select("id", F.lower("Description").alias("__text"))
+    pieces = docs.select("id", "__text", F.explode(text_pieces(F.col("__text"))).alias("__piece"))
+    n_blocks = measured_bytes(terms) // block_bytes + 1
+    hits = []
+    for block in range(n_blocks):
+        part = terms.where(F.pmod(F.xxhash64("__term"), F.lit(n_blocks)) == block)
+        starts = F.broadcast(part.withColumn("__start", F.regexp_extract("__term", f"^{PIECE}", 0)))
+        met = (F.col("__piece") == F.col("__start")) & F.contains("__text", "__term")
+        hits.append(pieces.join(starts, met).select("__term", "id").distinct())
+    counts = reduce(DataFrame.union, hits).groupBy("__term").agg(F.count(F.lit(1)).alias("n_listings"))
+    out = kw.join(counts, F.lower(kw["keyword"]) == counts["__term"], "left")
     return out.select("search_id", "keyword", F.coalesce("n_listings", F.lit(0)).cast("bigint").alias("n_listings"))

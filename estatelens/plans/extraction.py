@@ -80,7 +80,7 @@ def extract_page_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The embedded ``propertyData`` of every stored page (not-found pages
     included) as a VARIANT, for exploring keys the typed columns drop."""
     parsed = P.parse_listing_pages(Tables(spark, tables_dir).listing_pages())
-    return parsed.select("fetch_id", F.col("v").alias("property_data"))
+    return P.one_per_fetch(parsed.select("fetch_id", F.col("v").alias("property_data")))
 
 
 def validated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +107,11 @@ def ingest_pages(rows_with_errors: DataFrame, snapshot_path: str, quarantine_pat
     so the decisions, both writes and the report share one parse of the pages.
     """
     rows = cut_lineage(rows_with_errors.withColumnRenamed("fetch_date", "ingest_date"))
+    return store_batches(rows, snapshot_path, quarantine_path)
+
+
+def store_batches(rows: DataFrame, snapshot_path: str, quarantine_path: str) -> DataFrame:
+    """``ingest_pages`` for rows that are stored already and named by ``ingest_date``."""
     checked = P.with_batch_acceptance(rows, "ingest_date")
     accepted = checked.where(F.col("batch_accepted"))
     sinks.write_daily_snapshot(accepted.select(*schemas.RAW_SNAPSHOT_SCHEMA.fieldNames()), snapshot_path)
@@ -120,33 +125,30 @@ def ingest_pages(rows_with_errors: DataFrame, snapshot_path: str, quarantine_pat
     return checked
 
 
-def run_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "ingest")
-    return ingest_pages(validated_rows(spark, tables_dir), f"{root}/snapshots", f"{root}/quarantine")
-
-
-def ingest_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_listing_pages(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stored listing pages to validated daily snapshots: accepted days are
-    stored, rejected days quarantined; returns every typed row with its
-    day's decision."""
-    return run_ingestion(spark, tables_dir).select(*INGESTED_COLUMNS)
+    stored in ``lake_dir/snapshots``, rejected days in ``lake_dir/quarantine``,
+    each replacing only its own day; returns every typed row with its day's
+    decision. Without ``lake_dir`` a new folder in the working storage is used."""
+    lake = lake_dir or new_work_dir(spark, "ingest")
+    rows = ingest_pages(validated_rows(spark, tables_dir), f"{lake}/snapshots", f"{lake}/quarantine")
+    return rows.select(*INGESTED_COLUMNS)
 
 
 def batch_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch day: pages, not-found pages, invalid pages and the decision.
     Runs the ingestion, so rejected days are quarantined as a side effect."""
-    pages = Tables(spark, tables_dir).listing_pages()
-    per_page = pages.select("fetch_id", "fetch_date", P.is_not_found().alias("nf")).dropDuplicates(["fetch_id"])
-    counts = per_page.groupBy("fetch_date").agg(
-        F.count(F.lit(1)).alias("n_pages"), F.count(F.when(F.col("nf"), F.lit(1))).alias("n_not_found")
-    )
-    invalid = run_ingestion(spark, tables_dir).groupBy(F.col("ingest_date").alias("fetch_date")).agg(
-        F.count(F.when(F.size("errors") > 0, F.lit(1))).alias("n_invalid")
-    )
-    out = counts.join(invalid, "fetch_date", "left").select(
-        "fetch_date", "n_pages", "n_not_found", F.coalesce("n_invalid", F.lit(0)).alias("n_invalid")
+    parsed = P.parse_listing_pages(Tables(spark, tables_dir).listing_pages())
+    rows = cut_lineage(P.validation_errors(P.listing_rows(parsed)).withColumnRenamed("fetch_date", "ingest_date"))
+    root = new_work_dir(spark, "ingest")
+    store_batches(rows.where(~F.col("not_found")), f"{root}/snapshots", f"{root}/quarantine")
+    invalid = ~F.col("not_found") & (F.size("errors") > 0)
+    counts = rows.groupBy(F.col("ingest_date").alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count(F.when(F.col("not_found"), F.lit(1))).alias("n_not_found"),
+        F.count(F.when(invalid, F.lit(1))).alias("n_invalid"),
     )
-    return out.withColumn("accepted", F.col("n_invalid") == 0)
+    return counts.withColumn("accepted", F.col("n_invalid") == 0)
 
 
 def parsed_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,9 +159,9 @@ def plan_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every result page to fetch for each search, from its stored first page."""
     t = Tables(spark, tables_dir)
     searches = t.searches()
-    rejected = P.invalid_age_searches(searches).select("search_id", "max_days_since_added")
-    for r in rejected.collect():
-        log.warning("search %s rejected: invalid age filter %r", r["search_id"], r["max_days_since_added"])
+    rejected = new_work_dir(spark, "rejected-searches")
+    P.invalid_age_searches(searches).write.parquet(rejected)
+    log.warning("searches with an invalid age filter are listed in %s", rejected)
     counts = P.first_page_counts(P.parse_result_pages(t.result_pages()))
     return P.plan_result_pages(searches, counts)
 

@@ -8,10 +8,12 @@ same results in DuckDB SQL over views named like the tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens import schemas
 from estatelens.operators import history, marts, quality, reports
 from estatelens.operators import incremental as incremental_ops
 from estatelens.plans.warehouse import (
@@ -23,6 +25,7 @@ from estatelens.plans.warehouse import (
     price_to_stations_rows,
     staged,
 )
+from estatelens.sources import sinks
 from estatelens.sources.tables import Tables
 from estatelens.sources.workspace import cut_lineage
 
@@ -48,11 +51,38 @@ WHERE Date_Listed BETWEEN DATE '2025-03-01' AND DATE '2025-05-31'
 def filter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows listed between 1 March and 31 May 2025 in the three
     boroughs with most rows, as the dashboard's shared filters select them."""
-    mart = cut_lineage(price_to_features_rows(spark, tables_dir))
+    mart = price_to_features_rows(spark, tables_dir)
     boroughs = reports.busiest_boroughs(mart, 3)
     return reports.filter_report(mart, REPORT_START, REPORT_END, boroughs)
 
 
+# Reports that need nothing but a stored mart, by the mart's schema.
+STORED_MART_REPORTS = {
+    **dict.fromkeys(
+        ("filter_report", "price_by_feature", "market_summary", "leasehold_report", "price_by_borough",
+         "daily_listing_trend", "price_per_sqm_by_borough", "top_agents_by_borough",
+         "price_by_borough_and_type", "listings_by_day_and_borough"),
+        schemas.PRICE_TO_FEATURES_SCHEMA,
+    ),
+    **dict.fromkeys(
+        ("price_by_station", "price_by_distance_band", "station_distance_price_slope"),
+        schemas.PRICE_TO_STATIONS_SCHEMA,
+    ),
+}
+
+
+def stored_mart_report(
+    spark: SparkSession, name: str, mart_dir: str, start: dt.date | str | None = None,
+    end: dt.date | str | None = None, boroughs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Report ``name`` over the date-partitioned mart stored in ``mart_dir``,
+    for listing dates in [start, end] and the given boroughs. Only the
+    partitions of those dates are read."""
+    mart = sinks.read_partitioned_mart(spark, mart_dir, STORED_MART_REPORTS[name])
+    chosen = reports.filter_report(mart, start, end, boroughs)
+    return chosen if name == "filter_report" else getattr(reports, name)(chosen)
+
+
 PRICE_BY_FEATURE_SQL = f"""
 {_with('mart', PRICE_TO_FEATURES_SQL)}
 """ + "\nUNION ALL\n".join(

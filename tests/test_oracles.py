@@ -42,18 +42,8 @@ def test_matches_duckdb_sql(spark, tables, name, job, sql):
     assert_same_rows(job(spark, d), sql, d, rel=1e-6)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_keyword_search_by_automaton_matches_sql(spark, tables):
-    from estatelens.operators import quality
-    from estatelens.sources.tables import Tables
-
-    d = sf_dir(tables)
-    t = Tables(spark, d)
-    out = quality.keyword_listing_search(t.searches(), t.raw_listings(), automaton_min_keywords=0)
-    assert_same_rows(out, reports.KEYWORD_LISTING_SEARCH_SQL, d)
-
-
-def test_keyword_paths_agree_on_many_keywords(spark):
+@pytest.mark.parametrize("n_keywords,block_bytes", [(10, 1 << 20), (10_000, 1 << 20), (10_000, 100_000)])
+def test_keyword_search_counts_like_plain_python(spark, n_keywords, block_bytes):
     import random
 
     import pyarrow.parquet as pq
@@ -69,18 +59,17 @@ def test_keyword_paths_agree_on_many_keywords(spark):
     # Made-up search keywords: pieces of stored descriptions, some upper-cased,
     # padded or with the special characters searches may carry.
     words = set()
-    while len(words) < 200:
+    while len(words) < n_keywords:
         t = rng.choice(texts)
         i = rng.randrange(len(t))
-        w = t[i:i + rng.randint(3, 12)]
+        w = t[i:i + rng.randint(1, 30)]
         words.add(rng.choice([w, w.upper(), f"  {w} ", w + "^", "*" + w]))
     searches = spark.createDataFrame(
         [(n, None, "L", "", None, w, None) for n, w in enumerate(sorted(words))], schemas.SEARCHES_SCHEMA
     )
     raw = Tables(spark, d).raw_listings()
-    by_automaton = sorted(tuple(r) for r in quality.keyword_listing_search(searches, raw, 0).collect())
-    by_instr = sorted(tuple(r) for r in quality.keyword_listing_search(searches, raw, 10_000).collect())
-    assert by_automaton == by_instr
-    for search_id, keyword, n in by_automaton[:40]:
+    found = quality.keyword_listing_search(searches, raw, block_bytes).collect()
+    assert len(found) == len({w for w in words if w.strip()})
+    for _, keyword, n in rng.sample(found, min(len(found), 300)):
         k = keyword.strip().lower()
         assert n == len({r["id"] for r in raw_rows if r["Description"] and k in r["Description"].lower()})

@@ -1,8 +1,7 @@
 """Physical plan checks: filters reach the Parquet scan, stored marts are
 pruned by date partition, the latest-listing window gets a partial top-1
 before its shuffle, no Python runs outside the HTML pass, and no query
-plans a cartesian product or a nested-loop join (except the keyword
-search, whose join condition is a substring test)."""
+plans a cartesian product or a nested-loop join."""
 
 from __future__ import annotations
 
@@ -15,8 +14,6 @@ import tempfile
 import pytest
 from conftest import sf_dir
 
-from estatelens import schemas
-from estatelens.operators import reports as report_ops
 from estatelens.plans import extraction, reports, warehouse
 from estatelens.sources import sinks
 
@@ -36,7 +33,7 @@ JVM_ONLY = [
     reports.days_on_market, reports.unmatched_postcodes, reports.distinct_snapshot_rows,
     reports.approx_price_quantiles_by_borough, reports.station_distance_price_slope,
     reports.listing_versions, reports.station_support_history, reports.stale_listings,
-    reports.agent_reduction_rates,
+    reports.agent_reduction_rates, reports.keyword_listing_search,
 ]
 
 
@@ -47,25 +44,21 @@ def test_no_python_and_no_nested_loops(spark, job):
         assert op not in text, op
 
 
-def test_pages_are_parsed_once_and_only_copies_are_shuffled(spark):
-    text = plan(extraction.listing_identity_fields(spark, sf_dir("sf0.01")))
-    # One Python stage for pages with a unique fetch id, one for the few
-    # repeated ones; the unique pages reach it without a hash shuffle.
-    assert text.count("ArrowEvalPython (") == 2
-    assert "BatchEvalPython" not in text
-    assert "SortMergeJoin" not in text
-
-
-def test_page_copies_collapse_the_same_either_way(spark):
-    from conftest import normalize
+PAGE_JOBS = [
+    extraction.listing_identity_fields, extraction.listing_price_and_date, extraction.listing_station_fields,
+    extraction.listing_rooms_and_size, extraction.listing_costs_and_lease, extraction.listing_description,
+    extraction.extract_page_model, extraction.listing_validation_report,
+]
 
-    from estatelens.operators import pages
-    from estatelens.sources.tables import Tables
 
-    raw = Tables(spark, sf_dir("odd")).listing_pages()
-    split = pages.listing_rows(pages.parse_listing_pages(raw))
-    shuffled = pages.listing_rows(pages.parse_listing_pages(raw, max_repeated=0))
-    assert normalize(split.collect()) == normalize(shuffled.collect())
+@pytest.mark.parametrize("job", PAGE_JOBS, ids=[j.__name__ for j in PAGE_JOBS])
+def test_pages_are_read_and_parsed_once(spark, job):
+    text = plan(job(spark, sf_dir("sf0.01")))
+    assert len(re.findall(r"ReadSchema: .*html", text)) == 1
+    assert text.count("ArrowEvalPython (") == 1
+    assert "BatchEvalPython" not in text and "Join" not in text
+    # Only parsed columns are shuffled.
+    assert all("html" not in line for line in re.findall(r"Exchange\n(?:.*\n)?Input.*", text))
 
 
 def test_mart_filters_reach_the_scan(spark):
@@ -88,8 +81,7 @@ def test_latest_listing_limits_before_the_shuffle(spark):
 def test_report_dates_prune_stored_partitions(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "mart")
     sinks.write_partitioned_mart(warehouse.price_to_features_rows(spark, sf_dir("sf0.01")), path)
-    mart = sinks.read_partitioned_mart(spark, path, schemas.PRICE_TO_FEATURES_SCHEMA)
-    text = plan(report_ops.filter_report(mart, "2025-03-01", "2025-05-31", ["A"]))
+    text = plan(reports.stored_mart_report(spark, "price_by_borough", path, "2025-03-01", "2025-05-31", ["A"]))
     pruning = re.search(r"PartitionFilters: \[(.*)\]", text).group(1)
     assert re.search(r"Date_Listed#\d+ >= 2025-03-01", pruning)
     assert re.search(r"Date_Listed#\d+ <= 2025-05-31", pruning)

@@ -22,7 +22,7 @@ THRESHOLDS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBr
 @pytest.fixture
 def no_broadcast(spark, monkeypatch):
     """No broadcast anywhere: neither the size-checked hint nor Spark's own."""
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_BYTES", 0)
     before = {k: spark.conf.get(k, None) for k in THRESHOLDS}
     for k in THRESHOLDS:
         spark.conf.set(k, "-1")
