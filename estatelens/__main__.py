@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.plans import extraction, identity, incremental, modeling, reports, warehouse
+from estatelens.plans import daily, extraction, identity, incremental, modeling, reports, warehouse
 from estatelens.streaming import jobs as streaming
 
 
@@ -29,7 +29,7 @@ JOB_MODULES = {
     incremental: ("load_price_to_features_daily", "load_price_to_stations_daily", "publish_postcode_lookup"),
     extraction: ("listing_identity_fields", "listing_price_and_date", "listing_station_fields",
                  "listing_rooms_and_size", "listing_costs_and_lease", "listing_description",
-                 "extract_page_model", "listing_validation_report", "batch_quarantine_summary",
+                 "extract_page_model", "page_model_inventory", "listing_validation_report", "batch_quarantine_summary",
                  "ingest_listing_pages", "plan_search_pages", "discover_listing_links",
                  "search_page_coverage", "links_to_fetch"),
     reports: ("filter_report", "price_by_feature", "price_by_station", "market_summary", "leasehold_report",
@@ -40,9 +40,10 @@ JOB_MODULES = {
               "price_reduction_history", "reductions_by_borough", "days_on_market", "late_observations",
               "distinct_snapshot_rows", "snapshot_row_counts", "unmatched_postcodes", "lookup_key_conflicts",
               "keyword_listing_search", "listing_versions", "station_support_history", "stale_listings",
-              "agent_reduction_rates"),
+              "agent_reduction_rates", "listing_price_per_sqm_trend"),
     identity: ("property_identity_groups",),
-    modeling: ("price_estimate_model",),
+    modeling: ("price_estimate_model", "price_factor_effects"),
+    daily: ("run_daily_update", "trace_listings"),
     streaming: ("stream_ingest_listing_pages", "stream_listings_seen_per_day", "stream_load_price_to_features"),
 }
 
@@ -71,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--stored-mart", action="store_true", help="TABLES_DIR is a stored mart")
     parser.add_argument("--start", help="first listing date of a report on a stored mart")
     parser.add_argument("--end", help="last listing date of a report on a stored mart")
-    parser.add_argument("--lake", help="folder for the daily snapshots of ingest_listing_pages")
+    parser.add_argument("--lake", help="lake folder of ingest_listing_pages and run_daily_update")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(jobs())))

@@ -3,6 +3,8 @@ of a property, time on market, late data, stored copies and day sizes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,3 +115,16 @@ def stale_listings(raw: DataFrame, newest_day, min_days_unseen: int = 14) -> Dat
         unseen.alias("days_unseen"),
         (-F.col("__l.np")).alias("last_price"),
     ).where(F.col("days_unseen") > min_days_unseen)
+
+
+def reached_stages(stages: dict[str, DataFrame]) -> DataFrame:
+    """One row per ``id`` in any of the tables, with a boolean column per stage:
+    whether its table holds the id. Each table is reduced to its ids before
+    the one shuffle they share."""
+    marked = [rows.select("id", F.lit(name).alias("stage")) for name, rows in stages.items()]
+    return (
+        reduce(DataFrame.union, marked)
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(*(F.max(F.col("stage") == name).alias(name) for name in stages))
+    )

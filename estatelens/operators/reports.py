@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -291,3 +292,29 @@ def reductions_by_agent(history: DataFrame, latest_with_agent: DataFrame) -> Dat
         F.count(F.when(F.col("change_pct") < 0, F.lit(1))).alias("n_reduced"),
         F.avg("change_pct").alias("mean_change_pct"),
     )
+
+
+def price_per_sqm_trend(mart: DataFrame) -> DataFrame:
+    """Mean price per square metre (the mean of the homes' own ratios) for each
+    listing month and borough, over rows with a date and a floor area."""
+    size = F.col("Size_Sqm")
+    sized = mart.where(F.col("Date_Listed").isNotNull() & (size > 0) & (size < float("inf")))
+    return sized.groupBy(F.trunc("Date_Listed", "month").alias("Listing_Month"), "Borough").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("Price") / size).alias("mean_price_per_sqm")
+    )
+
+
+def dashboard_pages(features: DataFrame, stations: DataFrame) -> DataFrame:
+    """The dashboard's three pages over filtered mart rows: one ``summary``
+    row; a row per nearest station; and, for leaseholds, a row per lease-length
+    band and per service-charge band."""
+    nothing = F.lit(None).cast("string")
+    summary = features.agg(*_price_measures()).select(nothing.alias("dimension"), nothing.alias("value"), "*")
+    leaseholds = features.where(F.col("Tenure_Type") == "Leasehold")
+    pages = {
+        "summary": summary,
+        "stations": price_by_feature(stations, ("Nearest_station",)),
+        "leaseholds": price_by_feature(leaseholds, ("Lease_Length_Bands", "Service_Charge_Bands")),
+    }
+    named = [rows.select(F.lit(page).alias("page"), "*") for page, rows in pages.items()]
+    return reduce(DataFrame.unionByName, named)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from estatelens import schemas
 from estatelens.functions import page_fields as PF
+from estatelens.functions.json_paths import json_fields
 from estatelens.operators import pages as P
 from estatelens.operators.joins import broadcast_if_small
 from estatelens.sources import sinks
@@ -83,6 +84,23 @@ def extract_page_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.one_per_fetch(parsed.select("fetch_id", F.col("v").alias("property_data")))
 
 
+def page_model_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the pages' embedded JSON with its types, the number of
+    pages that have it and the days it was seen, to notice when the site
+    changes its pages."""
+    parsed = P.parse_listing_pages(Tables(spark, tables_dir).listing_pages()).where(F.col("v").isNotNull())
+    fields = P.one_per_fetch(parsed.select("fetch_id", "fetch_date", json_fields(F.to_json("v")).alias("fields")))
+    return (
+        fields.select("fetch_date", F.inline("fields"))
+        .groupBy("path", "json_type")
+        .agg(
+            F.count(F.lit(1)).alias("n_pages"),
+            F.min("fetch_date").alias("first_day"),
+            F.max("fetch_date").alias("last_day"),
+        )
+    )
+
+
 def validated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.validation_errors(found_listing_rows(spark, tables_dir))
 

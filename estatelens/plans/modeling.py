@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import marts, model
+from estatelens.operators import effects, marts, model
 from estatelens.plans.warehouse import staged
 from estatelens.sources.workspace import cut_lineage
 
@@ -29,3 +29,11 @@ def price_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "Borough", "Date_Listed", "Price", "estimated_price",
         F.try_divide(F.col("Price").cast("double"), F.col("estimated_price")).alias("estimate_ratio"),
     )
+
+
+def price_factor_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How size, rooms, lease, service charge and station distance each move
+    the asking price when the others and the borough are held equal: the slope
+    of log price and its standard error."""
+    homes = marts.filter_single_dwellings(staged(spark, tables_dir))
+    return effects.price_factor_effects(effects.factor_rows(homes))

@@ -512,3 +512,33 @@ def agent_reduction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = history.price_reduction_history(Tables(spark, tables_dir).raw_listings())
     latest = marts.latest_listing(staged(spark, tables_dir), keep=("Estate_Agent",), tie_break=("Estate_Agent",))
     return reports.reductions_by_agent(hist, latest)
+
+
+LISTING_PRICE_PER_SQM_TREND_SQL = f"""
+{_with('mart', PRICE_TO_FEATURES_SQL)}
+SELECT CAST(date_trunc('month', Date_Listed) AS DATE) AS Listing_Month, Borough, count(*) AS n_rows,
+       avg(Price / Size_Sqm) AS mean_price_per_sqm
+FROM mart WHERE Date_Listed IS NOT NULL AND Size_Sqm > 0 AND isfinite(Size_Sqm)
+GROUP BY ALL
+"""
+
+
+def listing_price_per_sqm_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean asking price per square metre by listing month and borough."""
+    return reports.price_per_sqm_trend(price_to_features_rows(spark, tables_dir))
+
+
+def stored_dashboard(
+    spark: SparkSession, features_dir: str, stations_dir: str, start: dt.date | str = REPORT_START,
+    end: dt.date | str = REPORT_END, boroughs: Sequence[str] | None = None,
+) -> DataFrame:
+    """The dashboard's summary, stations and leaseholds pages, answered from
+    the two stored marts. Only the partitions of the asked listing dates are
+    read. Without ``boroughs``, the three with most homes in that time."""
+    features = sinks.read_partitioned_mart(spark, features_dir, schemas.PRICE_TO_FEATURES_SCHEMA)
+    stations = sinks.read_partitioned_mart(spark, stations_dir, schemas.PRICE_TO_STATIONS_SCHEMA)
+    if boroughs is None:
+        boroughs = reports.busiest_boroughs(reports.filter_report(features, start, end), 3)
+    return reports.dashboard_pages(
+        reports.filter_report(features, start, end, boroughs), reports.filter_report(stations, start, end, boroughs)
+    )

@@ -31,6 +31,7 @@ CASES = [
         "price_reduction_history", "reductions_by_borough", "days_on_market", "late_observations",
         "distinct_snapshot_rows", "snapshot_row_counts", "unmatched_postcodes", "lookup_key_conflicts",
         "keyword_listing_search", "listing_versions", "stale_listings", "agent_reduction_rates",
+        "listing_price_per_sqm_trend",
     )
 ]
 
