@@ -85,8 +85,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} does not run on a stored mart")
     if (args.start or args.end) and not args.stored_mart:
         parser.error("--start and --end need --stored-mart")
-    if args.lake and args.job != "ingest_listing_pages":
-        parser.error("--lake is for ingest_listing_pages")
+    if args.lake and args.job not in ("ingest_listing_pages", "run_daily_update"):
+        parser.error("--lake is for ingest_listing_pages and run_daily_update")
+    if args.job == "run_daily_update" and not args.lake:
+        parser.error("run_daily_update needs --lake")
     spark = SparkSession.builder.appName(f"estatelens-{args.job}").getOrCreate()
     if args.stored_mart:
         report = reports.stored_mart_report(spark, args.job, args.tables_dir, args.start, args.end)
