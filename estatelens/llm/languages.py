@@ -232,7 +232,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     own = docs.drop("lang_pred", "score")
-    found = F.pandas_udf(predict, "lang_pred string, score double")(F.col("text"))
+    # Else a later filter on these columns would read every text a second time.
+    found = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(F.col("text"))
     return own.withColumn("_language", found).select(
         *(F.col(f"`{x}`") for x in own.columns), F.col("_language.lang_pred"), F.col("_language.score")
     )

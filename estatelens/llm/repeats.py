@@ -375,7 +375,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_spans_of"))
         .agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )
-    cut = F.pandas_udf(_cut, "kept binary, n_removed long, n_spans long")
+    # Else a later filter on these columns would cut every text a second time.
+    cut = F.pandas_udf(_cut, "kept binary, n_removed long, n_spans long").asNondeterministic()
     return (
         own.join(spans, number == F.col("_spans_of"), "left")
         .withColumn("_cut", cut(F.when(F.col("_spans").isNotNull(), data), "_spans"))
