@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 from unicodedata import normalize
 
@@ -35,21 +36,20 @@ class WordTokenizer:
     """Token ids of texts, by looking words up.
 
     A word-level tokenizer cuts at white space, so the ids of a text are those
-    of its words in turn. Words met before come from a table of up to
-    ``known`` words; when it is full, it starts anew.
+    of its words in turn. Words met before come from a table. Beyond ``known``
+    words it shrinks to those it met first, among which are the common ones.
     """
 
-    def __init__(self, path: str, known: int = 500_000) -> None:
+    def __init__(self, path: str, known: int = 250_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known = known
-        self.ids: dict[str, bytes] = {}
-        self._start()
+        self.ids = dict(zip(["", ",", "."], self._encode(["", ",", "."])))
 
-    def _start(self) -> None:
-        self.ids.clear()
-        self.ids.update(zip(["", ",", "."], self._encode(["", ",", "."])))
+    def shrink(self) -> None:
+        """Keep half of the table, and always its first three entries."""
+        self.ids = dict(islice(self.ids.items(), max(3, self.known // 2)))
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """The ids of some words. A word of letters alone is one unit to the model
@@ -87,7 +87,8 @@ class WordTokenizer:
             return b"".join([ids[w] for w in words])
         except KeyError:
             if len(ids) > self.known:
-                self._start()
+                self.shrink()
+                ids = self.ids
             self._learn([w for w in dict.fromkeys(words) if w not in ids])
             return b"".join([ids[w] for w in words])
 
@@ -112,6 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": batch["doc_id"].dtype})
+        tokenizer.shrink()  # the worker process goes on to other tasks
 
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         pieces, "doc_id string, piece int, start long, length long, ids_crc32 long"
