@@ -15,6 +15,7 @@ from estatelens.llm.packing import pack_documents
 from estatelens.llm.queries import with_languages, word_tokenizer
 from estatelens.llm.repeats import remove_repeats
 from estatelens.llm.simhash import keep_one_per_group, simhash_groups
+from estatelens.llm.support import without_ids
 from estatelens.sources.workspace import cut_lineage
 
 
@@ -26,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group with nearly the same fingerprint."""
-    return keep_one_per_group(docs, simhash_groups(docs, shingle_words=4, max_bits=4)).select(docs.columns)
+    return keep_one_per_group(docs, simhash_groups(docs, shingle_words=4, max_bits=4))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

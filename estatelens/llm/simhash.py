@@ -10,7 +10,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.support import BLOCK, Forest, bucket_blocks, by_block, connected_components, whole_blocks
+from estatelens.llm.support import (
+    BLOCK,
+    Forest,
+    bucket_blocks,
+    by_block,
+    connected_components,
+    whole_blocks,
+    without_ids,
+)
 from estatelens.sources.workspace import cut_lineage
 
 #: Fingerprints that may be compared in one task at once.
@@ -149,4 +157,4 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Drop the documents that aren't the first of their group; those without an id stay."""
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs, groups.where("doc_id != component_id"))

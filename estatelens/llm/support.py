@@ -9,8 +9,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.operators.joins import broadcast_if_small
 from estatelens.sources.workspace import cut_lineage
 
+#: Up to this size a list of ids goes to every executor; beyond it, documents are shuffled to meet it.
+LIST_BYTES = 16 << 20
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't listed in ``dropped``; those without an id stay."""
+    listed = cut_lineage(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped")
+    return docs.join(broadcast_if_small(listed, LIST_BYTES), "doc_id", "left_anti").select(docs.columns)
+
 
 def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[slice]:
     """Slices of a batch that hold about so many characters each, or one text."""
