@@ -269,3 +269,15 @@ def test_languages_of_odd_texts(docs, no_docs):
             unknown = not any(c.isalpha() for c in text or "") or not model.languages
             assert (name == "und") == unknown and (score == 0 if unknown else 0 < score <= 1)
     assert languages.identify_languages(no_docs, model).count() == 0
+
+
+def test_listed_ids_are_dropped_and_rows_without_id_stay(spark, monkeypatch):
+    from estatelens.llm import support
+
+    docs = spark.createDataFrame([("a", 1), ("b", None), ("c", 2), ("c", 2)], "text string, doc_id long")
+    dropped = spark.createDataFrame([(1,), (1,), (None,)], "doc_id long")
+    for size in (support.LIST_BYTES, 0):  # by broadcast and by shuffle
+        monkeypatch.setattr(support, "LIST_BYTES", size)
+        kept = support.without_ids(docs, dropped)
+        assert kept.columns == docs.columns
+        assert sorted(r["text"] for r in kept.collect()) == ["b", "c", "c"]
