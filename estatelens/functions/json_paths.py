@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors get these functions with the task, and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIELD_TYPES = T.ArrayType(T.StructType().add("path", "string").add("json_type", "string"))
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number", type(None): "null"}
 
