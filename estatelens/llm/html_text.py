@@ -14,6 +14,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 NEVER_SHOWN = frozenset("head script style title template noscript iframe noembed noframes datalist object svg".split())
+#: What a page's head can hold; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Blocks, and how many line breaks stand before and after each.
 BLOCKS = dict.fromkeys(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup "
@@ -106,6 +108,8 @@ def build_tree(html: str) -> Element:
             close(last)
 
     for kind, name, more in _tokens(html):
+        if open_[-1].tag == "head" and (kind == "text" and name.strip(" \t\n\r\f") or kind == "start" and name not in IN_HEAD):
+            close(len(open_) - 1)
         if kind == "text":
             open_[-1].children.append(unescape(name) if "&" in name else name)
         elif kind == "raw":

@@ -141,6 +141,13 @@ def test_page_text():
     )
 
 
+def test_content_ends_an_open_head():
+    assert html_text.render("<head><title>T</title><p>Hello") == "Hello"
+    assert html_text.render("<html><head>\n<meta charset=utf-8><script>no</script> Hi <b>you</b><title>T</title>") == "Hi you"
+    assert html_text.render("<head><style>p {}</style><div>a</div><body><p>b") == "a\n\nb"
+    assert html_text.render("<head><noscript><img alt=x>no</noscript><title>T</title></head><body>b") == "b"
+
+
 def test_odd_pages_end_no_job(spark):
     odd = [None, "", "<", "</", "<p", "</table></td><td>x", "<li>" * 3000 + "deep", "<table>" * 300 + "t", "&#x110000;&bogus;", "<a b='", "\0<div>" * 50]
     pages = spark.createDataFrame([(i, x, "t") for i, x in enumerate(odd)], "page_id long, html string, text string")
