@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,7 +45,27 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-_HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*display\s*:\s*none[^{}]*\}", re.I)
+#: Comments, strings and addresses in style sheets, whose signs mean nothing there.
+_NO_CODE = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->|\"(?:\\.|[^\"\\\n])*\"|'(?:\\.|[^'\\\n])*'|url\([^)]*\)", re.S | re.I)
+_SIMPLE = re.compile(r">?(?:\*|[\w-]+)?(?:[.#][\w-]+)*")
+
+#: A normal screen, in pixels and in words.
+SCREEN = {"width": 1280, "height": 800, "device-width": 1280, "device-height": 800}
+SCREEN_IS = {
+    "orientation": "landscape",
+    "hover": "hover",
+    "any-hover": "hover",
+    "pointer": "fine",
+    "any-pointer": "fine",
+    "color": "8",
+    "scripting": "enabled",
+    "display-mode": "browser",
+    "prefers-color-scheme": "light",
+    "prefers-reduced-motion": "no-preference",
+    "prefers-contrast": "no-preference",
+}
+PIXELS = {"": 1, "px": 1, "em": 16, "rem": 16, "pt": 4 / 3, "in": 96, "cm": 96 / 2.54, "mm": 9.6 / 2.54}
+COMPARE = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge, "=": operator.eq}
 
 
 class Element:
@@ -197,39 +219,154 @@ def _aligned(rows: list[list[str]]) -> str:
     return "\n".join(lines)
 
 
-def _hidden_names(root: Element) -> frozenset[str]:
-    """Tags, ``.classes`` and ``#ids`` that the page's style sheets don't display."""
-    found, todo = set(), [root]
+class Rule(NamedTuple):
+    """A style rule that shows or hides elements; of those that fit an element, the greatest wins."""
+
+    weight: tuple[int, ...]
+    shows: bool
+    #: Tag, classes and ids of the element and, before it, of those around it; and whether each is the next one's parent.
+    steps: tuple[tuple[frozenset[str], bool], ...]
+
+
+def _holds(query: str) -> bool:
+    """Whether a media query holds on a normal screen."""
+    query = query.strip().lower()
+    if query.startswith("not "):
+        return not _holds(query[4:])
+    return any(all(map(_has, re.split(r"\s+and\s+", x))) for x in re.split(r"\s+or\s+", query.removeprefix("only ")))
+
+
+def _has(feature: str) -> bool:
+    feature = re.sub(r"\s", "", feature)
+    if not feature.startswith("("):
+        return feature in ("", "all", "screen")
+    name, _, value = feature.strip("()").partition(":")
+    compared = re.split("(<=?|>=?|=)", name)
+    if len(compared) > 1:
+        sizes = [SCREEN.get(x, _pixels(x)) for x in compared[::2]]
+        return None not in sizes and all(COMPARE[sign](a, b) for a, sign, b in zip(sizes, compared[1::2], sizes[1:]))
+    if not value:
+        return name in SCREEN or SCREEN_IS.get(name, "no-preference") not in ("no-preference", "none")
+    bound, size = name[:4], _pixels(value)
+    if bound in ("min-", "max-") and name[4:] in SCREEN and size is not None:
+        return SCREEN[name[4:]] >= size if bound == "min-" else SCREEN[name[4:]] <= size
+    return SCREEN_IS.get(name) == value or name in SCREEN and SCREEN[name] == size
+
+
+def _pixels(size: str) -> float | None:
+    found = re.fullmatch(r"([0-9]{1,9}(?:\.[0-9]{0,9})?|\.[0-9]{1,9})(px|r?em|pt|in|cm|mm|)", size)
+    return float(found[1]) * PIXELS[found[2]] if found else None
+
+
+def _declared(declarations: Iterable[str]) -> dict[str, tuple[bool, str]]:
+    """What each property is set to, and before it whether that is marked as important."""
+    found: dict[str, tuple[bool, str]] = {}
+    for declaration in declarations:
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.strip().lower().partition("!")
+        if re.fullmatch(r"[a-z -]+", value) and bool(mark) >= found.get(name.strip().lower(), (False,))[0]:
+            found[name.strip().lower()] = bool(mark), value.strip()
+    return found
+
+
+def _sheet_rules(sheet: str) -> Iterator[tuple[str, list[str]]]:
+    """Selectors and declarations of all rules that hold on a normal screen."""
+    sheet = _NO_CODE.sub("", sheet)
+    sheet += "}" * sheet.count("{")  # blocks may stay open
+    blocks: list[tuple[str, bool, list[str]]] = []
+    at = 0
+    for mark in re.finditer("[{};]", sheet):
+        piece, at = " ".join(sheet[at : mark.start()].split()), mark.end()
+        holds = not blocks or blocks[-1][1] and blocks[-1][0].startswith("@")
+        if mark[0] == "{":
+            name, _, query = piece.partition(" ") if piece[:7].lower() != "@media(" else ("@media", "", piece[6:])
+            if name.lower() == "@media":
+                holds = holds and any(map(_holds, query.split(",")))
+            elif name.lower() == "@supports":
+                holds = holds and not query.lower().startswith("not")
+            elif name.startswith("@"):
+                holds = holds and name.lower() == "@layer"
+            blocks.append((piece, holds, []))
+        elif blocks:
+            blocks[-1][2].append(piece)
+            if mark[0] == "}":
+                selectors, holds, declarations = blocks.pop()
+                if holds and not selectors.startswith("@"):
+                    yield selectors, declarations
+
+
+def _display_rules(root: Element) -> dict[str, list[Rule]]:
+    """The rules of a page's style sheets that show or hide elements, by a name that the element must have."""
+    rules: dict[str, list[Rule]] = {}
+    todo, count = [root], 0
     while todo:
         element = todo.pop()
-        for child in element.children:
-            if isinstance(child, Element):
-                todo.append(child)
-            elif element.tag == "style":
-                for rule in _HIDING_RULE.finditer(child):
-                    found |= {x.strip() for x in rule[1].split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", x)}
-    return frozenset(found)
-
-
-def _displayed(element: Element, parent: Element, hidden: frozenset[str]) -> bool:
+        if element.tag != "style":
+            todo += [x for x in reversed(element.children) if isinstance(x, Element) and x.tag not in ("noscript", "template")]
+            continue
+        sheet = "".join(x for x in element.children if isinstance(x, str))
+        if "display" not in sheet.lower() or not any(map(_holds, element.attributes.get("media", "").split(","))):
+            continue
+        for selectors, declarations in _sheet_rules(sheet):
+            important, display = _declared(declarations).get("display", (False, ""))
+            for selector in selectors.split(",") if display else ():
+                parts = re.sub(r"\s*>\s*", " >", selector.strip()).split()
+                if not parts or not all(map(_SIMPLE.fullmatch, parts)):
+                    continue
+                steps = [(frozenset(_names(x)), following.startswith(">")) for x, following in zip(parts, [*parts[1:], ""])]
+                names = [x for step, _ in steps for x in step]
+                ids, classes = (sum(x[0] == sign for x in names) for sign in "#.")
+                count += 1
+                rule = Rule((important, ids, classes, len(names) - ids - classes, count), display != "none", tuple(steps))
+                rules.setdefault(max(steps[-1][0], default="*"), []).append(rule)
+    return rules
+
+
+def _names(selector: str) -> list[str]:
+    return [x if x[0] in ".#" else x.lower() for x in re.findall(r"[.#]?[\w-]+", selector)]
+
+
+def _fits(rule: Rule, names: frozenset[str], around: list[frozenset[str]]) -> bool:
+    """Whether a rule is for an element with these names, inside elements with those."""
+    if not rule.steps[-1][0] <= names:
+        return False
+    places = {len(around)}
+    for step, is_parent in reversed(rule.steps[:-1]):
+        if not is_parent and step <= {"html", "body"}:
+            continue  # these are around everything, also where their tags are left out
+        inside = {x - 1 for x in places if x} if is_parent else range(max(places))
+        places = {x for x in inside if step <= around[x]}
+        if not places:
+            return False
+    return True
+
+
+def _displayed(element: Element, parent: Element, names: frozenset[str], around: list[frozenset[str]], rules: dict[str, list[Rule]]) -> bool:
     attributes = element.attributes
-    if element.tag in NEVER_SHOWN or element.tag in hidden:
+    if element.tag in NEVER_SHOWN:
         return False
     if parent.tag == "details" and "open" not in parent.attributes and element.tag != "summary":
         return False
-    if element.tag == "dialog" and "open" not in attributes:
-        return False
-    if not attributes:
-        return True
-    style = attributes.get("style", "").replace(" ", "").lower()
-    names = {f".{x}" for x in attributes.get("class", "").split()} | {f"#{attributes.get('id')}"}
-    return "hidden" not in attributes and "display:none" not in style and not names & hidden
+    shown = "hidden" not in attributes and (element.tag != "dialog" or "open" in attributes)
+    important = False
+    if rules:
+        fit = [rule for name in (*names, "*") for rule in rules.get(name, ()) if _fits(rule, names, around)]
+        if fit:
+            best = max(fit)
+            shown, important = best.shows, bool(best.weight[0])
+    if "style" in attributes:
+        own = _declared(_NO_CODE.sub("", attributes["style"]).split(";"))
+        if "display" in own and own["display"][0] >= important:
+            shown = own["display"][1] != "none"
+        shown = shown and own.get("content-visibility", (False, ""))[1] != "hidden"
+    return shown
 
 
 def render(html: str) -> str:
     """All visible text of a page."""
     root = build_tree(html)
-    hidden = _hidden_names(root)
+    rules = _display_rules(root)
+    around: list[frozenset[str]] = []
     flow = Flow()
     outer: list[Flow] = []
     tables: list[list[list[str]]] = []
@@ -250,6 +387,8 @@ def render(html: str) -> str:
         if tag in ("ul", "ol", "menu") and numbers:
             breaks = 1  # no blank lines around inner lists
         if step == "leave":
+            if rules:
+                around.pop()
             if tag in ("td", "th") and outer and tables:
                 cell, flow = flow.text(), outer.pop()
                 tables[-1][-1].append(cell)
@@ -265,11 +404,14 @@ def render(html: str) -> str:
             if breaks and tag not in ("td", "th"):
                 flow.block(breaks)
             continue
-        if not _displayed(what, parent, hidden):
+        names = frozenset()
+        if rules:
+            names = frozenset((tag, f"#{what.attributes.get('id')}", *(f".{x}" for x in what.attributes.get("class", "").split())))
+        if not _displayed(what, parent, names, around, rules):
             continue
-        style = what.attributes.get("style", "").replace(" ", "").lower()
-        if "visibility:" in style:
-            visible = "visibility:visible" in style
+        if "visibility" in what.attributes.get("style", "").lower():
+            own = _declared(_NO_CODE.sub("", what.attributes["style"]).split(";")).get("visibility", (False, "inherit"))[1]
+            visible = visible if own in ("inherit", "unset") else own not in ("hidden", "collapse")
         if tag == "br":
             flow.breaks, flow.space = flow.breaks + 1, False
             continue
@@ -295,6 +437,8 @@ def render(html: str) -> str:
             if number is not None:
                 numbers[-1] += 1
             flow.indent.append(" " * len(flow.marker))
+        if rules:
+            around.append(names)
         todo.append(("leave", what, parent, visible, exact))
         exact = exact or tag in ("pre", "textarea", "xmp")
         for child in reversed(what.children):
@@ -316,8 +460,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks stand on lines of their own, with a blank line around paragraphs,
     headings, lists and tables. List items have markers and are indented, and
     the cells of a table's columns are aligned. Scripts, comments, the head and
-    what attributes or simple style rules hide are left out; menus, footers
-    and all else that a reader sees stays in.
+    what attributes or the page's own style rules hide on a normal screen are
+    left out; menus, footers and all else that a reader sees stays in. Rules
+    count if they name elements by tag, class, id and the elements around them.
 
     A null page gives null, an empty one or one that shows nothing an empty
     text. Broken markup never fails: a tag that isn't closed hides the rest, as

@@ -148,6 +148,37 @@ def test_content_ends_an_open_head():
     assert html_text.render("<head><noscript><img alt=x>no</noscript><title>T</title></head><body>b") == "b"
 
 
+@pytest.mark.parametrize(
+    "sheet, shown",
+    [
+        (".x {display: none}", False),
+        ("@media print { nav, .x { display:none } }", True),
+        ("@media (max-width: 600px) { .x { display:none } } p {}", True),
+        ("@media screen and (min-width: 40em) { .x { display:none } }", False),
+        ("@media (width <= 600px), print { .x { display:none } }", True),
+        ("@media not print { .x { display:none }", False),
+        ("/* .x { display:none } */ p {}", True),
+        (".x { display:none } .x { color: red; display: block }", True),
+        (".x { display:none !important } .x { display: block }", False),
+        ("#i { display:none } .x { display: block }", False),
+        (".x { display:none } .w > .x { display: block }", True),
+        (".x { display:none } .v .x, .x:hover { display: block }", False),
+        ('@import "a;b"; @font-face { src: url(a;b) } .x { content: "}"; display: none }', False),
+    ],
+)
+def test_style_rules_that_hold_on_a_screen(sheet, shown):
+    page = f"<style>{sheet}</style><div class=w><div id=i class='x y'>text</div></div>"
+    assert html_text.render(page) == ("text" if shown else "")
+
+
+def test_styles_of_one_element():
+    for style in ("backface-visibility:hidden", "content-visibility:auto", "--display:none", "visibility:inherit", "display:none; display:block"):
+        assert html_text.render(f"<p style='{style}'>text") == "text", style
+    for style in ("visibility : hidden", "content-visibility:hidden", "color:red;DISPLAY: none", "display:none!important;display:block"):
+        assert html_text.render(f"<p style='{style}'>text") == "", style
+    assert html_text.render("<style media=print>p {display:none}</style><noscript><style>p {display:none}</style></noscript><p>text") == "text"
+
+
 def test_odd_pages_end_no_job(spark):
     odd = [None, "", "<", "</", "<p", "</table></td><td>x", "<li>" * 3000 + "deep", "<table>" * 300 + "t", "&#x110000;&bogus;", "<a b='", "\0<div>" * 50]
     pages = spark.createDataFrame([(i, x, "t") for i, x in enumerate(odd)], "page_id long, html string, text string")
