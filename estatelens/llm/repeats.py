@@ -88,12 +88,12 @@ def find_anchors(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.n
 
 
 def merge_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unite spans of a document that overlap or touch."""
+    """Unite spans of a document that overlap or touch. ``doc`` has a row for each span: id and digest."""
     if not len(doc):
         return doc, start, end
-    order = np.lexsort((start, doc))
+    order = np.lexsort((start, *doc.T[::-1]))
     doc, start, end = doc[order], start[order], end[order]
-    number = np.cumsum(np.r_[0, doc[1:] != doc[:-1]])
+    number = np.cumsum(np.r_[0, (doc[1:] != doc[:-1]).any(axis=1)])
     base = number * (int(end.max()) + 1)
     reach = np.maximum.accumulate(base + end)
     new = np.r_[True, (base + start)[1:] > reach[:-1]]
@@ -101,7 +101,7 @@ def merge_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     return doc[first], start[first], (reach - base)[np.r_[first[1:] - 1, len(doc) - 1]]
 
 
-_ANCHORS = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("low", "u1"), ("high", "u1"), ("at", "<u4"), ("around", "<u8"), ("doc", "<i8")])
+_ANCHORS = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("low", "u1"), ("high", "u1"), ("at", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("check", "<i8")])
 
 
 def _split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,22 +114,26 @@ def _split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     same = around[1:] == around[:-1]
     shared = np.r_[False, same] | np.r_[same, False] if len(order) else np.zeros(0, bool)
     alone, shared = order[~shared], anchors[order[shared]]
-    shared = shared[np.lexsort((shared["at"], shared["doc"], shared["around"]))]
+    shared = shared[np.lexsort((shared["at"], shared["check"], shared["doc"], shared["around"]))]
     new = np.r_[True, shared["around"][1:] != shared["around"][:-1]][: len(shared)]
     lead = shared[np.maximum.accumulate(np.where(new, np.arange(len(shared)), 0))]
-    later = (shared["doc"] != lead["doc"]) | (shared["at"] != lead["at"])
+    later = (shared["doc"] != lead["doc"]) | (shared["check"] != lead["check"]) | (shared["at"] != lead["at"])
     return np.concatenate([anchors[np.sort(alone)], shared[new]]), shared[later]
 
 
 _SENT = [x for x in _ANCHORS.names if x != "bucket"]
 
 
+def _owners(anchors: np.ndarray) -> np.ndarray:
+    return np.stack([anchors["doc"], anchors["check"]], axis=1)
+
+
 def _spans_of(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = anchors["at"].astype(np.int64)
-    return merge_spans(anchors["doc"], at - anchors["low"], at + anchors["high"])
+    return merge_spans(_owners(anchors), at - anchors["low"], at + anchors["high"])
 
 
-def _batch_anchors(ids: np.ndarray, texts: list[bytes], length: int, buckets: int) -> np.ndarray:
+def _batch_anchors(owners: np.ndarray, texts: list[bytes], length: int, buckets: int) -> np.ndarray:
     """All anchors of some documents of ``length`` bytes or more."""
     gap = bytes([GAP]) * (2 * length)
     data = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
@@ -142,7 +146,8 @@ def _batch_anchors(ids: np.ndarray, texts: list[bytes], length: int, buckets: in
     row = np.searchsorted(starts, at, "right") - 1
     out = np.zeros(len(at), _ANCHORS)
     place = at - starts[row]
-    out["doc"], out["at"], out["around"] = ids[row], place, around
+    out["doc"], out["check"] = owners[row].T
+    out["at"], out["around"] = place, around
     out["key"] = key >> np.uint64(32)
     out["low"] = np.minimum(place, length - ANCHOR)
     out["high"] = np.minimum(length, sizes[row] - place)
@@ -155,8 +160,8 @@ def _anchor_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            first, later = _split(_batch_anchors(batch["doc_id"].to_numpy(), batch["text"].tolist(), length, buckets))
-            spans = np.stack(_spans_of(later), axis=1).astype("<i8")
+            first, later = _split(_batch_anchors(batch[["doc_id", "check"]].to_numpy(), batch["text"].tolist(), length, buckets))
+            spans = np.column_stack(_spans_of(later)).astype("<i8")
             first = first[np.argsort(first["bucket"], kind="stable")]
             cuts = np.flatnonzero(np.diff(first["bucket"])) + 1
             parts = [part for part in np.split(first, cuts) if len(part)]
@@ -179,11 +184,12 @@ def _unpack(blob: bytes) -> np.ndarray:
     return out
 
 
-_FOUND = "doc_id long, start long, end long, anchor long, key long"
+_FOUND = "doc_id long, check long, start long, end long, anchor long, key long"
+_SPAN = ["doc_id", "check", "start", "end"]
 
 
 def _found(doc, start, end, anchor=None, key=None) -> pd.DataFrame:
-    frame = pd.DataFrame({"doc_id": doc, "start": start, "end": end})
+    frame = pd.DataFrame({"doc_id": doc[:, 0], "check": doc[:, 1], "start": start, "end": end})
     frame["anchor"] = pd.array(anchor, "Int64") if anchor is not None else pd.array([pd.NA] * len(frame), "Int64")
     frame["key"] = pd.array(key, "Int64") if key is not None else frame["anchor"]
     return frame
@@ -204,14 +210,15 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_ = leads[np.r_[False, same] | np.r_[same, False]]
         at = open_["at"].astype(np.int64)
         key = (np.int64(bucket) << np.int64(32)) + open_["key"]
-        yield _found(open_["doc"], at - open_["low"], at + open_["high"], at, key)
+        yield _found(_owners(open_), at - open_["low"], at + open_["high"], at, key)
 
     blobs: list[bytes] = []
     current = None
     for batch in batches:
         for bucket, anchors, spans in batch.itertuples(index=False):
             if spans is not None:
-                yield _found(*np.frombuffer(spans, "<i8").reshape(-1, 3).T)
+                spans = np.frombuffer(spans, "<i8").reshape(-1, 4)
+                yield _found(spans[:, :2], spans[:, 2], spans[:, 3])
                 continue
             if blobs and bucket != current:
                 yield from settled(current, blobs)
@@ -273,17 +280,17 @@ def _compare_shard(doc: np.ndarray, start: np.ndarray, texts: list[bytes], lengt
     same = rank[order][1:] == rank[order][:-1]
     order = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
     rank, doc, at = rank[order], doc[row[order]], start[row[order]] + within[order]
-    order = np.lexsort((at, doc, rank))
+    order = np.lexsort((at, *doc.T[::-1], rank))
     rank, doc, at = rank[order], doc[order], at[order]
     new = np.r_[True, rank[1:] != rank[:-1]][: len(rank)]
     first = np.maximum.accumulate(np.where(new, np.arange(len(rank)), 0))
-    later = (doc != doc[first]) | (at != at[first])
+    later = (doc != doc[first]).any(axis=1) | (at != at[first])
     return merge_spans(doc[later], at[later], at[later] + length)
 
 
 def _compare_keys(segments: pd.DataFrame, length: int) -> pd.DataFrame:
     """Compare segments sorted by key, in shards of whole keys."""
-    key, doc, start = (segments[x].to_numpy() for x in ("key", "doc_id", "start"))
+    key, doc, start = (segments[x].to_numpy() for x in ("key", ["doc_id", "check"], "start"))
     texts = segments["text"].tolist()
     ends = np.cumsum([len(x) + 1 for x in texts])
     new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
@@ -296,8 +303,10 @@ def _compare_keys(segments: pd.DataFrame, length: int) -> pd.DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans of the documents that are covered by repeated strings.
 
-    ``docs`` has ``doc_id`` (bigint, not null) and ``text`` (binary). Returns
-    ``doc_id``, ``start`` and ``end``; spans of a document may overlap.
+    ``docs`` has ``doc_id`` and ``check``, a digest of the text (both bigint, not
+    null), and ``text`` (binary). Documents are told apart by both, as different
+    texts may share an id. Returns ``doc_id``, ``check``, ``start`` and ``end``;
+    spans of a document may overlap.
     """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -309,12 +318,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         .mapInPandas(_settle, _FOUND),
         "anchors",
     )
-    places = found.where("key is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
+    places = found.where("key is not null").groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
     segments = (
-        long_enough.join(places, "doc_id")
-        .select("doc_id", "text", F.explode("places").alias("p"))
+        long_enough.join(places, ["doc_id", "check"])
+        .select("doc_id", "check", "text", F.explode("places").alias("p"))
         .select(
             "doc_id",
+            "check",
             F.col("p.start").alias("start"),
             F.col("p.key").alias("key"),
             F.substring("text", F.col("p.start").cast("int") + 1, (F.col("p.end") - F.col("p.start")).cast("int")).alias("text"),
@@ -336,7 +346,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield _compare_keys(pd.concat(kept, ignore_index=True), length)
 
     edges = segments.repartition("key").sortWithinPartitions("key").mapInPandas(compare, _FOUND)
-    return found.where("key is null").select("doc_id", "start", "end").union(edges.select("doc_id", "start", "end"))
+    return found.where("key is null").select(_SPAN).union(edges.select(_SPAN))
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -346,7 +356,7 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
             rows.append((None, 0, 0))
             continue
         start, end = np.array([(x["start"], x["end"]) for x in own], np.int64).T
-        _, start, end = merge_spans(np.zeros(len(start), np.int64), start, end)
+        _, start, end = merge_spans(np.zeros((len(start), 2), np.int64), start, end)
         edges = [0, *np.stack([start, end], axis=1).ravel().tolist(), len(text)]
         kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
         rows.append((kept, int((end - start).sum()), len(start)))
@@ -356,29 +366,31 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
-    Earlier means a smaller doc_id, or an earlier place in the same document.
+    Earlier means a smaller doc_id, or an earlier place in the same document;
+    different texts that share an id come in the order of a digest.
     Strings are judged on the input, overlaps count, and matches never cross
     documents. All columns stay, and ``kept`` (the remaining bytes, which may
     start or end inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``
     (removed runs) are added, in place of columns of these names.
 
     A null text counts as empty. Texts under ``length`` bytes lose nothing.
-    Rows that share a doc_id are taken for the same document and don't
-    repeat each other; a null doc_id counts as the smallest. No rows in, no
-    rows out.
+    Rows that share both doc_id and text are taken for the same document and
+    don't repeat each other; a null doc_id counts as the smallest. No rows in,
+    no rows out.
     """
     own = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    check = F.xxhash64(data)
     spans = (
-        repeated_spans(docs.select(number.alias("doc_id"), data.alias("text")), length)
-        .groupBy(F.col("doc_id").alias("_spans_of"))
+        repeated_spans(docs.select(number.alias("doc_id"), check.alias("check"), data.alias("text")), length)
+        .groupBy(F.col("doc_id").alias("_spans_of"), F.col("check").alias("_spans_in"))
         .agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )
     # Else a later filter on these columns would cut every text a second time.
     cut = F.pandas_udf(_cut, "kept binary, n_removed long, n_spans long").asNondeterministic()
     return (
-        own.join(spans, number == F.col("_spans_of"), "left")
+        own.join(spans, (number == F.col("_spans_of")) & (check == F.col("_spans_in")), "left")
         .withColumn("_cut", cut(F.when(F.col("_spans").isNotNull(), data), "_spans"))
         .select(
             *(F.col(f"`{x}`") for x in own.columns),

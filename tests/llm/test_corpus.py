@@ -280,6 +280,21 @@ def test_repeats(docs, no_docs):
     assert repeats.remove_repeats(no_docs, 100).count() == 0
 
 
+@pytest.mark.parametrize("doc", [None, 7])
+def test_texts_that_share_an_id_are_cut_apart(spark, doc):
+    rng = random.Random(8)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = say(150)
+    rows = [(doc, shared), (doc, say(200) + shared + say(50)), (doc, say(600)), (doc, say(30) + shared), (9, say(400))]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 100)
+    got = {r["text"]: (r["n_removed"], bytes(r["kept"]).decode()) for r in cut.collect()}
+    holders = [text for _, text in rows if shared in text]
+    whole = [text for text in holders if got[text] == (0, text)]
+    assert len(got) == len(rows) and len(whole) == 1
+    assert all(got[text] == (150, text.replace(shared, "")) for text in holders if text not in whole)
+    assert all(got[text] == (0, text) for _, text in rows if shared not in text)
+
+
 def test_window_ranks():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
