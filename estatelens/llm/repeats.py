@@ -10,6 +10,8 @@ corpus. Comparing every position with every other is avoided in two steps:
 2. Suffix arrays. Where an anchor repeats in differing surroundings (the ends
    of repeated passages), those surroundings are gathered by anchor and
    sorted by all their suffixes, which shows exactly which windows are equal.
+   Anchors with too many surroundings for that, such as common phrases, are
+   first dealt into groups by more of the text beside them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.llm.support import LIST_BYTES
+from estatelens.operators.joins import broadcast_if_small
 from estatelens.sources.workspace import cut_lineage
 
 ANCHOR = 32
@@ -31,6 +35,8 @@ STEP = 1 << 16
 SHARD_BYTES = 60_000
 #: Bytes gathered before they are dealt into shards.
 GATHER_BYTES = 1 << 23
+#: Surroundings that are compared as one group at most.
+GROUP_ROWS = 4096
 NO_ID = -(1 << 63)
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -290,6 +296,10 @@ def _compare_shard(doc: np.ndarray, start: np.ndarray, texts: list[bytes], lengt
 
 def _compare_keys(segments: pd.DataFrame, length: int) -> pd.DataFrame:
     """Compare segments sorted by key, in shards of whole keys."""
+    same = segments["key"].to_numpy()[1:] == segments["key"].to_numpy()[:-1]
+    segments = segments[np.r_[False, same] | np.r_[same, False]]
+    if segments.empty:
+        return _found(np.zeros((0, 2), np.int64), [], [])
     key, doc, start = (segments[x].to_numpy() for x in ("key", ["doc_id", "check"], "start"))
     texts = segments["text"].tolist()
     ends = np.cumsum([len(x) + 1 for x in texts])
@@ -300,6 +310,46 @@ def _compare_keys(segments: pd.DataFrame, length: int) -> pd.DataFrame:
     return _found(*(np.concatenate(x) for x in zip(*found)))
 
 
+def _large_groups(places: DataFrame) -> DataFrame:
+    large = places.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS).select("key")
+    return broadcast_if_small(cut_lineage(large, "large-groups"), LIST_BYTES)
+
+
+def _regroup(segments: DataFrame, length: int) -> DataFrame:
+    """Deal the segments of each group into smaller groups, by text that equal windows share.
+
+    A group compares the windows that start ``low`` to ``high`` bytes before
+    the anchor, which is at ``lead`` in the segment. This range is cut into four.
+    All windows of a part hold the same bytes around the anchor, more than
+    those of the whole range do, so equal ones have them in common and meet
+    again. Each part keeps only the text of its windows.
+    """
+    step = F.ceil((F.col("high") - F.col("low") + 1) / 4).cast("int")
+    skip = F.greatest(F.col("lead") - F.col("high"), F.lit(0))
+    shared = F.substring("text", F.col("lead") - F.col("low") + 1, length - F.col("high") + F.col("low"))
+    return (
+        segments.withColumn("step", step)
+        .withColumn("first", F.explode(F.sequence("low", "high", "step")))
+        .withColumn("high", F.least(F.col("first") + F.col("step") - 1, "high"))
+        .withColumn("low", F.col("first"))
+        .withColumn("skip", skip)
+        .withColumn("text", F.substring("text", F.col("skip") + 1, F.col("lead") - F.col("skip") + length - F.col("low")))
+        .where(F.octet_length("text") >= length)
+        .withColumn("lead", F.col("lead") - F.col("skip"))
+        .withColumn("start", F.col("start") + F.col("skip"))
+        .withColumn("key", F.xxhash64("key", "low", shared))
+        .select(segments.columns)
+    )
+
+
+def _equal_windows(windows: DataFrame, length: int) -> DataFrame:
+    """Spans of segments of one window each that also start earlier."""
+    place = F.struct("doc_id", "check", "start")
+    first = windows.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first.select("text", "first"), "text").where(place != F.col("first"))
+    return later.withColumn("end", F.col("start") + length).select(_SPAN)
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans of the documents that are covered by repeated strings.
 
@@ -318,7 +368,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         .mapInPandas(_settle, _FOUND),
         "anchors",
     )
-    places = found.where("key is not null").groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
+    open_ = found.where("key is not null")
+    places = open_.groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", "anchor", "key")).alias("places"))
     segments = (
         long_enough.join(places, ["doc_id", "check"])
         .select("doc_id", "check", "text", F.explode("places").alias("p"))
@@ -327,10 +378,25 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             "check",
             F.col("p.start").alias("start"),
             F.col("p.key").alias("key"),
+            (F.col("p.anchor") - F.col("p.start")).cast("int").alias("lead"),
+            F.lit(0).alias("low"),
+            F.lit(length - ANCHOR).alias("high"),
             F.substring("text", F.col("p.start").cast("int") + 1, (F.col("p.end") - F.col("p.start")).cast("int")).alias("text"),
         )
     )
 
+    spans = found.where("key is null").select(_SPAN)
+    large = _large_groups(open_)
+    if not large.isEmpty():
+        segments = cut_lineage(segments, "segments")
+    small = segments.join(large, "key", "left_anti")
+    while not large.isEmpty():
+        parts = cut_lineage(_regroup(segments.join(large, "key", "left_semi"), length), "segments")
+        spans = spans.union(_equal_windows(parts.where("low = high"), length))
+        segments = parts.where("low < high")
+        large = _large_groups(segments)
+        small = small.unionByName(segments.join(large, "key", "left_anti"))
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, size = [], 0
         for batch in batches:
@@ -345,8 +411,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         if kept and size:
             yield _compare_keys(pd.concat(kept, ignore_index=True), length)
 
-    edges = segments.repartition("key").sortWithinPartitions("key").mapInPandas(compare, _FOUND)
-    return found.where("key is null").select(_SPAN).union(edges.select(_SPAN))
+    edges = small.select("key", "doc_id", "check", "start", "text").repartition("key").sortWithinPartitions("key").mapInPandas(compare, _FOUND)
+    return spans.union(edges.select(_SPAN))
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

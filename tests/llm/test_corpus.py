@@ -295,6 +295,23 @@ def test_texts_that_share_an_id_are_cut_apart(spark, doc):
     assert all(got[text] == (0, text) for _, text in rows if shared not in text)
 
 
+@pytest.mark.parametrize("size", [40, 99, 130])
+def test_common_phrases_are_compared_in_small_groups(spark, monkeypatch, size):
+    """The same bytes are cut as in groups without a limit."""
+    rng = random.Random(size)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase, passage = say(size), say(45)
+    rows = [(i, say(rng.randint(0, 120)) + (passage if i % 9 == 0 else "") + phrase + (passage if i % 7 == 0 else "") + say(rng.randint(0, 120))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = lambda: sorted(map(tuple, repeats.remove_repeats(docs, 100).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256)).collect()))
+    want = cut()
+    assert any(n for _, n, *_ in want)
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 4)
+    rounds, regroup = [], repeats._regroup
+    monkeypatch.setattr(repeats, "_regroup", lambda *args: rounds.append(args) or regroup(*args))
+    assert cut() == want and rounds
+
+
 def test_window_ranks():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
