@@ -14,7 +14,7 @@ from estatelens.llm.languages import UNKNOWN
 from estatelens.llm.packing import pack_documents
 from estatelens.llm.queries import with_languages, word_tokenizer
 from estatelens.llm.repeats import remove_repeats
-from estatelens.llm.simhash import keep_one_per_group, simhash_groups
+from estatelens.llm.simhash import keep_one_per_group
 from estatelens.llm.support import without_ids
 from estatelens.sources.workspace import cut_lineage
 
@@ -26,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with nearly the same fingerprint."""
-    return keep_one_per_group(docs, simhash_groups(docs, shingle_words=4, max_bits=4))
+    """Keep one document of each group with nearly the same fingerprint, whether or not they have ids of their own."""
+    return keep_one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.support import (
     BLOCK,
+    LIST_BYTES,
     Forest,
     bucket_blocks,
     by_block,
     connected_components,
     whole_blocks,
-    without_ids,
 )
+from estatelens.operators.joins import broadcast_if_small
 from estatelens.sources.workspace import cut_lineage
 
 #: Fingerprints that may be compared in one task at once.
@@ -155,6 +156,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Drop the documents that aren't the first of their group; those without an id stay."""
-    return without_ids(docs, groups.where("doc_id != component_id"))
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Keep exactly one row of each group that ``simhash_groups`` finds: the one with the smallest doc_id.
+
+    Rows count by themselves, so copies go also if they share an id or have
+    none. A row without an id is kept only if its whole group has none.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = cut_lineage(
+        groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"), "members"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    dropped = cut_lineage(members.join(kept, "_row", "left_anti").select("_row"), "dropped")
+    return rows.join(broadcast_if_small(dropped, LIST_BYTES), "_row", "left_anti").select(docs.columns)
