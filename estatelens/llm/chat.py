@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.sources.workspace import cut_lineage
+
 END = "<|end|>\n"
 
 
@@ -13,7 +15,38 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def rotate_perspectives(messages: DataFrame, context_roles: tuple[str, ...] = ("system",), part_turns: int = 64) -> DataFrame:
+def _numbered(messages: DataFrame) -> DataFrame:
+    """The messages of each dialogue with their ``number`` in it, from 0, and its ``length``.
+
+    All messages are sorted as one table and counted by piece of it, so a huge
+    dialogue is spread over many tasks.
+    """
+    order = ["conv_id", "turn", "role", "beginning", "digest", "tie"]
+    stored = cut_lineage(
+        messages.select("conv_id", "turn", "role", "text")
+        .withColumn("beginning", F.substring("text", 1, 64))
+        .withColumn("digest", F.xxhash64("text"))
+        .withColumn("tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("conv_id", "role", "text", F.monotonically_increasing_id().alias("at")),
+        "messages",
+    ).withColumn("piece", F.shiftright("at", 33))
+    dialogue = Window.partitionBy("conv_id")
+    before = F.sum("n").over(dialogue.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = (
+        stored.groupBy("conv_id", "piece")
+        .agg(F.min("at").alias("first"), F.count("*").alias("n"))
+        .select("conv_id", "piece", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"), F.sum("n").over(dialogue).alias("length"))
+    )
+    return stored.join(pieces, ["conv_id", "piece"]).select(
+        "conv_id", "role", "text", (F.col("at") + F.col("shift")).alias("number"), "length"
+    )
+
+
+def rotate_perspectives(
+    messages: DataFrame, context_roles: tuple[str, ...] = ("system",), part_messages: int = 64
+) -> DataFrame:
     """Render every dialogue once for each participant, with that speaker as the assistant.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
@@ -22,24 +55,31 @@ def rotate_perspectives(messages: DataFrame, context_roles: tuple[str, ...] = ("
     ``context_roles``, who are no participants, stay what they are. A message
     reads ``<|header|>``, line break, text, ``<|end|>``, line break.
 
-    Long dialogues come in parts of ``part_turns`` turn numbers, so that none
-    has to fit into one row. Returns ``conv_id``, ``speaker``, ``part``, ``text``,
-    and ``trained``: start and length, in characters, of what the speaker says
-    in it, end markers included, which is what a model should learn.
+    Long dialogues come in parts of ``part_messages`` messages, so that none
+    has to fit into one row. Returns ``conv_id``, ``speaker``, ``part`` (from 0),
+    ``text``, and ``trained``: start and length, in characters, of what the speaker
+    says in it, end markers included, which is what a model should learn.
 
-    Messages are ordered by turn, then by role and text; those without a turn
-    come first, in part -1. Equal messages of one turn count once. A message
+    Messages are ordered by turn, then by role and the beginning of the text;
+    those without a turn come first. Equal messages all count. A message
     without a role is an unnamed user's, and a null text is empty. Dialogues
-    without a participant give no rows. Null conv_ids are one dialogue. Other
-    columns are ignored.
+    without a participant give no rows. A message without a conv_id is a
+    dialogue of its own. Other columns are ignored.
     """
-    message = F.struct("turn", "role", "text")
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("bigint")
-    parts = messages.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_set(message)).alias("messages"))
-    speakers = (
-        messages.where(F.col("role").isNotNull() & ~F.col("role").isin(*context_roles))
-        .select(F.col("conv_id").alias("speaks_in"), F.col("role").alias("speaker"))
-        .distinct()
+    takes_part = F.col("role").isNotNull() & ~F.col("role").isin(*context_roles)
+    part = F.floor(F.col("number") / part_messages)
+    message = F.struct("number", "role", "text")
+    named = messages.where("conv_id is not null")
+    parts = (
+        _numbered(named)
+        .groupBy("conv_id", part.alias("part"))
+        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    )
+    speakers = named.where(takes_part).select("conv_id", F.col("role").alias("speaker")).distinct()
+    alone = (
+        messages.where(F.col("conv_id").isNull() & takes_part)
+        .withColumn("number", F.lit(0).cast("bigint"))
+        .select("conv_id", part.alias("part"), F.array(message).alias("messages"), F.col("role").alias("speaker"))
     )
     own = lambda m: F.coalesce(m["role"] == F.col("speaker"), F.lit(False))
 
@@ -70,7 +110,8 @@ def rotate_perspectives(messages: DataFrame, context_roles: tuple[str, ...] = ("
         lambda s: s["spans"],
     )
     return (
-        parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in")))
+        parts.join(speakers, "conv_id")
+        .union(alone)
         .select("conv_id", "speaker", "part", pieces.alias("pieces"))
         .select(
             "conv_id",

@@ -210,16 +210,30 @@ def test_perspectives(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "ann", "Bye"), (1, 3, None, "who?"),
             (2, 0, "system", "alone"), (None, 0, "cy", "x"), (3, None, "di", "late")]
     table = spark.createDataFrame([(*r, "s") for r in rows], "conv_id long, turn long, role string, text string, speaker string")
-    got = {(r[0], r[1], r[2]): r for r in chat.rotate_perspectives(table).collect()}
-    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (None, "cy", 0), (3, "di", -1)}
+    got = {(r[0], r[1], r[2]): r for r in chat.rotate_perspectives(table, part_messages=5).collect()}
+    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (None, "cy", 0), (3, "di", 0)}
     assert got[1, "ann", 0].text == (
-        "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n<|user name=bob|>\n<|end|>\n<|user|>\nwho?<|end|>\n"
+        "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n<|user name=bob|>\n<|end|>\n<|user name=bob|>\n<|end|>\n<|user|>\nwho?<|end|>\n"
     )
     learnt = [got[1, "ann", 0].text[a : a + n] for a, n in got[1, "ann", 0].trained]
     assert learnt == ["Hi < |end|><|end|>\n"] and got[1, "bob", 1].trained == []
     assert chat.rotate_perspectives(table.limit(0)).count() == 0
 
 
+def test_every_message_counts_in_parts_of_bounded_size(spark):
+    # Invented chat turns.
+    rows = [(None, 0, "ann", "hello")] * 3 + [(None, None, "bob", "ok"), (None, 0, "system", "x"), (2, None, "cy", "ok"), (2, None, "cy", "ok")]
+    rows += [(3, 1 if i % 2 else None, "di", f"line {i % 50:02}") for i in range(200)] + [(4, i, "ed", f"{i:03}") for i in range(100)]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(7)).collect()
+    said = lambda r: [r["text"][a : a + n].removesuffix(chat.END) for a, n in r["trained"]]
+    assert sorted(said(r) for r in got if r["conv_id"] is None) == [["hello"]] * 3 + [["ok"]]
+    assert [said(r) for r in got if r["conv_id"] == 2] == [["ok", "ok"]]
+    for conv, want in ((3, sorted((t is not None, x) for c, t, _, x in rows if c == 3)), (4, [(0, f"{i:03}") for i in range(100)])):
+        parts = sorted((r["part"], said(r)) for r in got if r["conv_id"] == conv)
+        assert [x for _, part in parts for x in part] == [x for _, x in want]
+        assert [len(part) for _, part in parts] == [min(64, len(want) - at) for at in range(0, len(want), 64)]
+
+
 def test_shards(docs, no_docs):
     rows = sharding.assign_shards(docs, 7, virtual_nodes=8).collect()
     size = lambda t: len((t or "").encode()) + 16
