@@ -107,7 +107,7 @@ def merge_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     return doc[first], start[first], (reach - base)[np.r_[first[1:] - 1, len(doc) - 1]]
 
 
-_ANCHORS = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("low", "u1"), ("high", "u1"), ("at", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("check", "<i8")])
+_ANCHORS = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("low", "<u4"), ("high", "<u4"), ("at", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("check", "<i8")])
 
 
 def _split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

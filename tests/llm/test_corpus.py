@@ -326,6 +326,16 @@ def test_common_phrases_are_compared_in_small_groups(spark, monkeypatch, size):
     assert cut() == want and rounds
 
 
+def test_long_repeats(spark):
+    rng = random.Random(6)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, short = say(700), say(290)
+    rows = [(1, say(500) + shared + "1" + short + "1"), (2, "2" + shared + "2" + say(400)), (3, say(350) + "3" + short + "3" + shared)]
+    cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 300)
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in cut.collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1].replace(shared, ""), 3: rows[2][1].replace(shared, "")}
+
+
 def test_window_ranks():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
