@@ -45,7 +45,7 @@ def _numbered(messages: DataFrame) -> DataFrame:
 
 
 def rotate_perspectives(
-    messages: DataFrame, context_roles: tuple[str, ...] = ("system",), part_messages: int = 64
+    messages: DataFrame, context_roles: tuple[str, ...] = ("system",), part_messages: int = 64, lead_in: int = 4
 ) -> DataFrame:
     """Render every dialogue once for each participant, with that speaker as the assistant.
 
@@ -56,9 +56,12 @@ def rotate_perspectives(
     reads ``<|header|>``, line break, text, ``<|end|>``, line break.
 
     Long dialogues come in parts of ``part_messages`` messages, so that none
-    has to fit into one row. Returns ``conv_id``, ``speaker``, ``part`` (from 0),
+    has to fit into one row. Each later part begins with what the reader of its
+    first message needs: the messages of ``context_roles`` from the first part and
+    the last ``lead_in`` messages of the part before. Returns ``conv_id``, ``speaker``, ``part`` (from 0),
     ``text``, and ``trained``: start and length, in characters, of what the speaker
-    says in it, end markers included, which is what a model should learn.
+    says in it, end markers included, which is what a model should learn; what
+    an earlier part held already is left out.
 
     Messages are ordered by turn, then by role and the beginning of the text;
     those without a turn come first. Equal messages all count. A message
@@ -68,18 +71,25 @@ def rotate_perspectives(
     """
     takes_part = F.col("role").isNotNull() & ~F.col("role").isin(*context_roles)
     part = F.floor(F.col("number") / part_messages)
-    message = F.struct("number", "role", "text")
+    last = F.floor((F.col("length") - 1) / part_messages)
+    leads_in = (F.col("number") % part_messages >= part_messages - lead_in) & (part < last)
+    is_context = F.col("role").isin(*context_roles) & (part == 0) & (last > 0)
+    later = F.when(is_context, F.sequence(F.lit(1).cast("bigint"), last)).when(leads_in, F.array(part + 1))
+    held_by = F.concat(F.array(part), F.coalesce(later, F.array().cast("array<bigint>")))
+    message = F.struct("number", "role", "text", (part == F.col("part")).alias("new"))
     named = messages.where("conv_id is not null")
     parts = (
         _numbered(named)
-        .groupBy("conv_id", part.alias("part"))
+        .withColumn("part", F.explode(held_by))
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
     speakers = named.where(takes_part).select("conv_id", F.col("role").alias("speaker")).distinct()
     alone = (
         messages.where(F.col("conv_id").isNull() & takes_part)
         .withColumn("number", F.lit(0).cast("bigint"))
-        .select("conv_id", part.alias("part"), F.array(message).alias("messages"), F.col("role").alias("speaker"))
+        .withColumn("part", part)
+        .select("conv_id", "part", F.array(message).alias("messages"), F.col("role").alias("speaker"))
     )
     own = lambda m: F.coalesce(m["role"] == F.col("speaker"), F.lit(False))
 
@@ -90,7 +100,7 @@ def rotate_perspectives(
 
     pieces = F.transform(
         "messages",
-        lambda m: F.struct(header(m).alias("head"), F.concat(_plain(m["text"]), F.lit(END)).alias("body"), own(m).alias("own")),
+        lambda m: F.struct(header(m).alias("head"), F.concat(_plain(m["text"]), F.lit(END)).alias("body"), (own(m) & m["new"]).alias("learnt")),
     )
     spans = F.aggregate(
         "pieces",
@@ -98,7 +108,7 @@ def rotate_perspectives(
         lambda s, p: F.struct(
             (s["at"] + F.length(p["head"]) + F.length(p["body"])).alias("at"),
             F.when(
-                p["own"],
+                p["learnt"],
                 F.concat(
                     s["spans"],
                     F.array(F.struct((s["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))),

@@ -234,6 +234,18 @@ def test_every_message_counts_in_parts_of_bounded_size(spark):
         assert [len(part) for _, part in parts] == [min(64, len(want) - at) for at in range(0, len(want), 64)]
 
 
+def test_later_parts_begin_with_context(spark):
+    # Invented chat turns.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, i, "ab"[i % 2], f"{i}") for i in range(1, 12)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r["part"]: r for r in chat.rotate_perspectives(table, part_messages=5, lead_in=2).where("speaker = 'a'").collect()}
+    lines = {part: r["text"].replace(chat.END, "").split("\n")[1:] for part, r in got.items()}
+    bodies = {part: [x.split("<|")[0] for x in own] for part, own in lines.items()}
+    assert bodies == {0: ["Be kind.", "1", "2", "3", "4"], 1: ["Be kind.", *"3456789"], 2: ["Be kind.", "8", "9", "10", "11"]}
+    learnt = {part: [r["text"][a : a + n].removesuffix(chat.END) for a, n in r["trained"]] for part, r in got.items()}
+    assert learnt == {0: ["2", "4"], 1: ["6", "8"], 2: ["10"]}
+
+
 def test_shards(docs, no_docs):
     rows = sharding.assign_shards(docs, 7, virtual_nodes=8).collect()
     size = lambda t: len((t or "").encode()) + 16
