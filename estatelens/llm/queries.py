@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from estatelens.llm.chat import rotate_perspectives
 from estatelens.llm.decontamination import find_contamination
 from estatelens.llm.embeddings import embedding_groups
+from estatelens.llm.filter_audit import audit_filters
 from estatelens.llm.html_text import extract_text
+from estatelens.llm.infilling import fill_in_middle, restored_text
 from estatelens.llm.languages import identify_languages, train_language_model
 from estatelens.llm.packing import pack_documents
 from estatelens.llm.repeats import remove_repeats
 from estatelens.llm.sharding import assign_shards
 from estatelens.llm.simhash import simhash_groups
 from estatelens.llm.url_filters import judge_urls
+from estatelens.llm.web_archives import read_archives, write_archives
+from estatelens.sources.workspace import new_work_dir
 
 #: Verdict, host and start of the path. A rule holds for subdomains too; the longest that fits wins.
 URL_RULES = (
@@ -104,3 +108,37 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, as found in its text."""
     found = with_languages(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pages as they come back from web archives that they were written to."""
+    pages, folder = _table(spark, sf_dir, "pages"), new_work_dir(spark, "archives")
+    write_archives(pages, folder)
+    key = pages.schema["page_id"].dataType
+    return read_archives(spark, folder, with_data=False).where("last").select(
+        F.col("record_id").cast(key).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"),
+    )
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    cut = fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text"), seed=1)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(restored_text("output", "form")).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), part="source")

@@ -17,9 +17,8 @@ def _visits(cells: DataFrame, shards: int, virtual_nodes: int) -> DataFrame:
     """One row: the virtual nodes in clockwise order, twice round the ring,
     each with the number of keys that have set out by then (``upto``)."""
     spark = cells.sparkSession
-    nodes = spark.range(shards * virtual_nodes).select(
-        (F.col("id") % shards).cast("int").alias("shard"), _cell(F.lit("node"), "id").alias("cell")
-    )
+    shard, replica = (F.col("id") % shards).cast("int"), F.floor(F.col("id") / shards)
+    nodes = spark.range(shards * virtual_nodes).select(shard.alias("shard"), _cell(F.lit("node"), shard, replica).alias("cell"))
     first = nodes.join(cells, "cell").select(F.lit(0).alias("lap"), "cell", "shard", "upto", "total")
     second = first.select(F.lit(1).alias("lap"), "cell", "shard", F.col("total").alias("upto"), "total")
     return (

@@ -387,3 +387,13 @@ def test_listed_ids_are_dropped_and_rows_without_id_stay(spark, monkeypatch):
         kept = support.without_ids(docs, dropped)
         assert kept.columns == docs.columns
         assert sorted(r["text"] for r in kept.collect()) == ["b", "c", "c"]
+
+
+def test_one_more_shard_moves_few_documents(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    before, after = (sharding.assign_shards(docs, n).select("doc_id", F.col("shard").alias(f"of_{n}")) for n in (40, 41))
+    both = before.join(after, "doc_id").toPandas()
+    for n in (40, 41):
+        sizes = both[f"of_{n}"].value_counts()
+        assert len(sizes) == n and sizes.max() - sizes.min() <= 1
+    assert (both["of_40"] != both["of_41"]).mean() < 0.1
