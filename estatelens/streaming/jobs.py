@@ -69,11 +69,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-          processing_time: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start ``handler`` on every micro-batch of ``stream``: every
     ``processing_time`` (such as ``"1 minute"``), or once over everything
     available now when it is None."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     else:
@@ -81,9 +81,10 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
-    start(stream, handler, checkpoint).awaitTermination()
+    start(stream, handler, checkpoint, output_mode=output_mode).awaitTermination()
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
