@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 from struct import pack
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,12 @@ def _byte_symbols() -> dict[int, str]:
 BYTE_SYMBOLS = _byte_symbols()
 
 
+#: Longer words are looked up anew each time, so that the table stays small.
+LONGEST_KNOWN = 64
+#: A comma or full stop is a token of its own unless it follows another sign.
+AFTER_SIGN = re.compile(r"(?:[^\w ]|_)[.,]")
+
+
 class WordTokenizer:
     """Token ids of texts, by looking words up.
 
@@ -40,57 +47,60 @@ class WordTokenizer:
     words it shrinks to those it met first, among which are the common ones.
     """
 
-    def __init__(self, path: str, known: int = 250_000) -> None:
+    def __init__(self, path: str, known: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known = known
-        self.ids = dict(zip(["", ",", "."], self._encode(["", ",", "."])))
+        self.ids = {"": b""}
 
     def shrink(self) -> None:
-        """Keep half of the table, and always its first three entries."""
-        self.ids = dict(islice(self.ids.items(), max(3, self.known // 2)))
+        """Keep half of the table, and always its first entry."""
+        self.ids = dict(islice(self.ids.items(), max(1, self.known // 2)))
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        """The ids of some words. A word of letters alone is one unit to the model
-        and goes straight to it, which saves most of the time."""
+        """The ids of some words. A word of letters alone, as the tokenizer would
+        write it, is one unit to the model and goes straight to it, which saves time."""
+        tokenize = self.tokenizer.model.tokenize
         out: list[bytes | None] = []
         for word in words:
-            plain = (word if word.isascii() else normalize("NFC", word)).lower()
-            if plain.isalpha() and "\u03a3" not in word:  # capital sigma has two lower-case forms
-                symbols = plain.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                ids = [x.id for x in self.tokenizer.model.tokenize(symbols)]
+            if word.isalpha() and word.islower() and (word.isascii() or word == normalize("NFC", word).lower()):
+                symbols = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = [x.id for x in tokenize(symbols)]
                 out.append(pack(f"<{len(ids)}I", *ids))
             else:
                 out.append(None)
         rest = [word for word, ids in zip(words, out) if ids is None]
-        found = iter(self.tokenizer.encode_batch(rest, add_special_tokens=False))
+        found = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [np.array(next(found).ids, "<u4").tobytes() if ids is None else ids for ids in out]
 
-    def _learn(self, words: list[str]) -> None:
-        """Add words. Case doesn't count, and a final comma or full stop after a letter is a token of its own."""
-        ids = self.ids
-        stems = {}
-        for word in words:
-            ends = len(word) > 1 and word[-1] in ".," and word[-2].lower().isalpha()
-            stem = word[:-1] if ends else word
-            stems[word] = (stem.lower() if stem.isascii() else stem, word[-1] if ends else "")
-        new = list({stem for stem, _ in stems.values() if stem not in ids})
-        ids.update(zip(new, self._encode(new)))
-        ids.update({word: ids[stem] + ids[end] for word, (stem, end) in stems.items()})
-
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
+        words = _tidy(text).split(" ")
+        if len(self.ids) > self.known:
+            self.shrink()
         ids = self.ids
-        try:
-            return b"".join([ids[w] for w in words])
-        except KeyError:
-            if len(ids) > self.known:
-                self.shrink()
-                ids = self.ids
-            self._learn([w for w in dict.fromkeys(words) if w not in ids])
-            return b"".join([ids[w] for w in words])
+        new = list(set(words).difference(ids))
+        ids.update(zip(new, self._encode(new)))
+        out = b"".join(map(ids.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_KNOWN:
+                del ids[word]
+        return out
+
+
+def _tidy(text: str) -> str:
+    """The text in lower case, with commas and full stops apart, so that the table holds each word once.
+
+    The tokenizer composes characters before it lowers them. Where that isn't
+    the same as to compose them again afterwards, the text keeps its case.
+    """
+    text = text.replace("\n", " ")
+    lower = text.lower() if text.isascii() else normalize("NFC", text).lower()
+    # Capital sigma has two lower-case forms.
+    if AFTER_SIGN.search(lower) or "\u03a3" in text or not is_normalized("NFC", lower):
+        return text
+    return f"{lower} ".replace(", ", " , ").replace(". ", " . ")
 
 
 @lru_cache(maxsize=2)
