@@ -74,8 +74,9 @@ def _document_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             texts = batch["text"].tolist()
-            for at in range(0, len(texts), 128):
-                grams = Grams(texts[at : at + 128])
+            steps = [range(len(texts))[step] for step in in_steps(texts)]
+            for part in (step[at : at + 128] for step in steps for at in range(0, len(step), 128)):
+                grams = Grams(texts[part.start : part.stop])
                 seen = np.zeros((len(grams.starts), 1 << SLOT_BITS), bool)
                 for own, slot in grams.slots():
                     seen[own, slot] = True

@@ -8,10 +8,10 @@ corpus. Comparing every position with every other is avoided in two steps:
    anchors at equal places, so anchors that occur once rule out all their
    windows, and anchors whose whole surroundings are equal settle all of them.
 2. Suffix arrays. Where an anchor repeats in differing surroundings (the ends
-   of repeated passages), those surroundings are gathered by anchor and
-   sorted by all their suffixes, which shows exactly which windows are equal.
-   Anchors with too many surroundings for that, such as common phrases, are
-   first dealt into groups by more of the text beside them.
+   of repeated passages), every window around it holds the 32 bytes to its left
+   or those to its right as well. Surroundings that share either are gathered
+   and sorted by all their suffixes, which shows exactly which windows are equal.
+   Groups too large for that are first dealt out by more of the text beside them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.support import LIST_BYTES
+from estatelens.llm.support import LIST_BYTES, in_steps
 from estatelens.operators.joins import broadcast_if_small
 from estatelens.sources.workspace import cut_lineage
 
@@ -31,6 +31,8 @@ ANCHOR = 32
 #: Bytes between documents; no UTF-8 text holds this value.
 GAP = 0xFF
 STEP = 1 << 16
+#: Text whose anchors are found and settled at once.
+BATCH_BYTES = 1 << 22
 #: Bytes that one suffix array covers, or one key's if those are more.
 SHARD_BYTES = 60_000
 #: Bytes gathered before they are dealt into shards.
@@ -40,6 +42,8 @@ GROUP_ROWS = 4096
 NO_ID = -(1 << 63)
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
+#: A second hash of an anchor's surroundings; equal ones agree in both, that is in over 120 bits.
+_WEIGHTS = np.random.default_rng(13).integers(1, 1 << 63, 1 << 12).astype(np.uint64)
 _MIX = np.random.default_rng(11).integers(1 << 40, 1 << 63, 16).astype(np.uint64) | np.uint64(1)
 
 
@@ -60,8 +64,23 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def find_anchors(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the anchors of all valid windows, their hashes, and hashes of their surroundings.
+def _sides(length: int) -> list[tuple[str, int, int]]:
+    """Windows by how many bytes before the anchor they start, and what all of them hold beside it."""
+    reach = length - ANCHOR
+    return [("before", ANCHOR, reach), ("after", 0, ANCHOR - 1)] if reach >= 2 * ANCHOR - 1 else [("before", 0, reach)]
+
+
+def _sums(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each start: their sum, each weighted by its place."""
+    total = np.zeros(len(starts), np.uint64)
+    for at in range(size):
+        total += data[starts + at] * _WEIGHTS[at % len(_WEIGHTS)]
+    return total
+
+
+def find_anchors(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Positions of the anchors of all valid windows, their hashes, those of the
+    32 bytes before and after them, and two hashes of their surroundings.
 
     ``data`` has ``2 * length`` spare bytes at either end; ``valid`` marks the
     positions where a window may start. The surroundings are the bytes of all
@@ -85,12 +104,13 @@ def find_anchors(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.n
         around = codes[at]
         for step, shift in enumerate([*range(ANCHOR, reach + length - ANCHOR, ANCHOR), reach + length - ANCHOR]):
             around = _join_hashes(around, codes[at + shift], 5 + step % 8)
-        found.append((at + start, own[at], around))
+        beside = [codes[at + reach + x] if len(_sides(length)) > 1 else np.zeros(len(at), np.uint64) for x in (-ANCHOR, ANCHOR)]
+        found.append((at + start, own[at], *beside, around, _sums(data, at + start - reach, reach + length)))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    at, own, around = (np.concatenate(x) for x in zip(*found))
+        return np.zeros(0, np.int64), *(np.zeros(0, np.uint64) for _ in range(5))
+    at, *hashes = (np.concatenate(x) for x in zip(*found))
     at, first = np.unique(at, return_index=True)
-    return at, own[first], around[first]
+    return at, *(x[first] for x in hashes)
 
 
 def merge_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +127,12 @@ def merge_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     return doc[first], start[first], (reach - base)[np.r_[first[1:] - 1, len(doc) - 1]]
 
 
-_ANCHORS = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("low", "<u4"), ("high", "<u4"), ("at", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("check", "<i8")])
+_ANCHORS = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("low", "<u4"), ("high", "<u4"), ("at", "<u4"), ("before", "<u4"), ("after", "<u4"), ("around", "<u8"), ("other", "<u8"), ("doc", "<i8"), ("check", "<i8")])
+
+
+def _as_next(rows: np.ndarray) -> np.ndarray:
+    """Whether each row equals the next in all fields."""
+    return np.logical_and.reduce([rows[x][1:] == rows[x][:-1] for x in rows.dtype.names])
 
 
 def _split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +141,11 @@ def _split(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     A repeated row is the same place, neither first nor later.
     """
     order = np.argsort(anchors["around"])
-    around = anchors["around"][order]
-    same = around[1:] == around[:-1]
+    same = _as_next(anchors[["around", "other"]][order])
     shared = np.r_[False, same] | np.r_[same, False] if len(order) else np.zeros(0, bool)
     alone, shared = order[~shared], anchors[order[shared]]
-    shared = shared[np.lexsort((shared["at"], shared["check"], shared["doc"], shared["around"]))]
-    new = np.r_[True, shared["around"][1:] != shared["around"][:-1]][: len(shared)]
+    shared = shared[np.lexsort([shared[x] for x in ("at", "check", "doc", "other", "around")])]
+    new = np.r_[True, ~_as_next(shared[["around", "other"]])][: len(shared)]
     lead = shared[np.maximum.accumulate(np.where(new, np.arange(len(shared)), 0))]
     later = (shared["doc"] != lead["doc"]) | (shared["check"] != lead["check"]) | (shared["at"] != lead["at"])
     return np.concatenate([anchors[np.sort(alone)], shared[new]]), shared[later]
@@ -148,13 +172,13 @@ def _batch_anchors(owners: np.ndarray, texts: list[bytes], length: int, buckets:
     change = np.zeros(len(data) + 1, np.int8)
     change[starts] = 1
     change[starts + sizes - length + 1] = -1
-    at, key, around = find_anchors(data, np.cumsum(change[:-1], dtype=np.int8).astype(bool), length)
+    at, key, before, after, around, other = find_anchors(data, np.cumsum(change[:-1], dtype=np.int8).astype(bool), length)
     row = np.searchsorted(starts, at, "right") - 1
     out = np.zeros(len(at), _ANCHORS)
     place = at - starts[row]
     out["doc"], out["check"] = owners[row].T
-    out["at"], out["around"] = place, around
-    out["key"] = key >> np.uint64(32)
+    out["at"], out["around"], out["other"] = place, around, other
+    out["key"], out["before"], out["after"] = (x >> np.uint64(32) for x in (key, before, after))
     out["low"] = np.minimum(place, length - ANCHOR)
     out["high"] = np.minimum(length, sizes[row] - place)
     out["bucket"] = (key & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
@@ -162,11 +186,17 @@ def _batch_anchors(owners: np.ndarray, texts: list[bytes], length: int, buckets:
 
 
 def _anchor_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Per bucket of anchor hashes, the anchors as bytes; and spans that a batch settles by itself."""
+    """Per bucket of anchor hashes, the anchors as bytes; and spans that some documents settle by themselves."""
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         for batch in batches:
-            first, later = _split(_batch_anchors(batch[["doc_id", "check"]].to_numpy(), batch["text"].tolist(), length, buckets))
+            owners, texts = batch[["doc_id", "check"]].to_numpy(), batch["text"].tolist()
+            for step in in_steps(texts, BATCH_BYTES):
+                yield owners[step], texts[step]
+
+    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for owners, texts in steps(batches):
+            first, later = _split(_batch_anchors(owners, texts, length, buckets))
             spans = np.column_stack(_spans_of(later)).astype("<i8")
             first = first[np.argsort(first["bucket"], kind="stable")]
             cuts = np.flatnonzero(np.diff(first["bucket"])) + 1
@@ -190,33 +220,42 @@ def _unpack(blob: bytes) -> np.ndarray:
     return out
 
 
-_FOUND = "doc_id long, check long, start long, end long, anchor long, key long"
 _SPAN = ["doc_id", "check", "start", "end"]
+_PLACE = ["anchor", "key", "low", "high", "group_rows"]
+_FOUND = ", ".join(f"{x} long" for x in _SPAN + _PLACE)
 
 
-def _found(doc, start, end, anchor=None, key=None) -> pd.DataFrame:
+def _found(doc, start, end, **place) -> pd.DataFrame:
     frame = pd.DataFrame({"doc_id": doc[:, 0], "check": doc[:, 1], "start": start, "end": end})
-    frame["anchor"] = pd.array(anchor, "Int64") if anchor is not None else pd.array([pd.NA] * len(frame), "Int64")
-    frame["key"] = pd.array(key, "Int64") if key is not None else frame["anchor"]
+    for name in _PLACE:
+        frame[name] = pd.array(place.get(name, [pd.NA] * len(frame)), "Int64")
     return frame
 
 
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _settle(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Compare the anchors of each bucket.
 
     Yields repeated spans, and, with ``key`` set, places whose anchor repeats
-    in other surroundings.
+    in other surroundings with the same bytes on one side. They offer the windows
+    that start ``low`` to ``high`` bytes before the anchor, which hold those bytes;
+    ``group_rows`` counts the places with the same key.
     """
 
     def settled(bucket: int, blobs: list[bytes]) -> Iterator[pd.DataFrame]:
         leads, later = _split(np.concatenate([_unpack(x) for x in blobs]))
         yield _found(*_spans_of(later))
-        leads = leads[np.argsort(leads["key"])]
-        same = leads["key"][1:] == leads["key"][:-1]
-        open_ = leads[np.r_[False, same] | np.r_[same, False]]
-        at = open_["at"].astype(np.int64)
-        key = (np.int64(bucket) << np.int64(32)) + open_["key"]
-        yield _found(_owners(open_), at - open_["low"], at + open_["high"], at, key)
+        own = (np.uint64(bucket) << np.uint64(32)) + leads["key"]
+        for side, (beside, low, high) in enumerate(_sides(length)):
+            key = _join_hashes(own, leads[beside].astype(np.uint64), side).view(np.int64)
+            at = leads["at"].astype(np.int64)
+            start, end = at - np.minimum(leads["low"], high), at + np.minimum(leads["high"], length - low)
+            order = np.argsort(key)
+            order = order[(end - start)[order] >= length]
+            _, group, rows = np.unique(key[order], return_inverse=True, return_counts=True)
+            rows = rows[group]
+            open_, rows = order[rows > 1], rows[rows > 1]
+            ends = {"low": np.full(len(open_), low), "high": np.full(len(open_), high), "group_rows": rows}
+            yield _found(_owners(leads[open_]), start[open_], end[open_], anchor=at[open_], key=key[open_], **ends)
 
     blobs: list[bytes] = []
     current = None
@@ -365,11 +404,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         _anchor_rows(long_enough, length, buckets)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(_settle, _FOUND),
+        .mapInPandas(lambda batches: _settle(batches, length), _FOUND),
         "anchors",
     )
     open_ = found.where("key is not null")
-    places = open_.groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", "anchor", "key")).alias("places"))
+    places = open_.groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", *_PLACE)).alias("places"))
     segments = (
         long_enough.join(places, ["doc_id", "check"])
         .select("doc_id", "check", "text", F.explode("places").alias("p"))
@@ -379,23 +418,25 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             F.col("p.start").alias("start"),
             F.col("p.key").alias("key"),
             (F.col("p.anchor") - F.col("p.start")).cast("int").alias("lead"),
-            F.lit(0).alias("low"),
-            F.lit(length - ANCHOR).alias("high"),
+            F.col("p.low").cast("int").alias("low"),
+            F.col("p.high").cast("int").alias("high"),
+            F.col("p.group_rows").alias("group_rows"),
             F.substring("text", F.col("p.start").cast("int") + 1, (F.col("p.end") - F.col("p.start")).cast("int")).alias("text"),
         )
     )
 
     spans = found.where("key is null").select(_SPAN)
-    large = _large_groups(open_)
-    if not large.isEmpty():
+    any_large = not open_.where(F.col("group_rows") > GROUP_ROWS).isEmpty()
+    if any_large:
         segments = cut_lineage(segments, "segments")
-    small = segments.join(large, "key", "left_anti")
-    while not large.isEmpty():
-        parts = cut_lineage(_regroup(segments.join(large, "key", "left_semi"), length), "segments")
+    small, large = (segments.where(x).drop("group_rows") for x in (F.col("group_rows") <= GROUP_ROWS, F.col("group_rows") > GROUP_ROWS))
+    while any_large:
+        parts = cut_lineage(_regroup(large, length), "segments")
         spans = spans.union(_equal_windows(parts.where("low = high"), length))
         segments = parts.where("low < high")
-        large = _large_groups(segments)
-        small = small.unionByName(segments.join(large, "key", "left_anti"))
+        keys = _large_groups(segments)
+        small = small.unionByName(segments.join(keys, "key", "left_anti"))
+        large, any_large = segments.join(keys, "key", "left_semi"), not keys.isEmpty()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, size = [], 0
