@@ -152,6 +152,21 @@ def _members(text: str, repeated: list[str]) -> dict[str, str]:
     return found
 
 
+class _Number(str):
+    """A number as the page writes it, so that it keeps all its digits."""
+
+
+def _written(value) -> str:
+    """JSON text of a parsed value whose numbers are ``_Number``."""
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{json.dumps(name)}: {_written(x)}" for name, x in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(_written, value)) + "]"
+    return json.dumps(value)
+
+
 def property_data_json(model_text: str | None, member: str = "propertyData") -> str | None:
     """The JSON text of ``member``, as the page has it, when ``model_text`` is
     exactly one JSON object holding it (no trailing text, no NaN/Infinity);
@@ -162,7 +177,7 @@ def property_data_json(model_text: str | None, member: str = "propertyData") ->
     try:
         text = _members(model_text, repeated).get(member)
         if text is not None and repeated:
-            text = json.dumps(json.loads(text), allow_nan=False)
+            text = _written(json.loads(text, parse_int=_Number, parse_float=_Number))
     except (ValueError, RecursionError):
         return None
     return text

@@ -43,6 +43,15 @@ def vtext(v: str | Column, path: str) -> Column:
     return vget(v, path, "string")
 
 
+#: A decimal number as text, spaces around it allowed.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def number(v: str | Column, path: str) -> Column:
+    """A number, plain or quoted; any other text is null, also where a cast would take it."""
+    return F.when(vtext(v, path).rlike(NUMBER_TEXT), vget(v, path, "double"))
+
+
 def parse_price(text: Column) -> Column:
     """Asking price text such as ``£450,000`` to whole pounds: every ``£`` and
     ``,`` removed, then only ASCII digits are accepted (``POA`` is null)."""
@@ -87,18 +96,18 @@ def station_slot(v: str | Column, i: int) -> tuple[Column, Column]:
     dist_v = vget(v, f"{base}.distance", "variant")
     null_dist = F.coalesce(F.is_variant_null(dist_v), F.lit(False))
     name = F.when(~null_dist, vtext(v, f"{base}.name"))
-    dist = F.when(~null_dist, F.round(vget(v, f"{base}.distance", "double"), 2))
+    dist = F.when(~null_dist, F.round(number(v, f"{base}.distance"), 2))
     return name, dist
 
 
 def bedrooms(v: str | Column) -> Column:
     """JSON null counts as 0 bedrooms; a missing member is null."""
     raw = vget(v, "$.bedrooms", "variant")
-    return F.when(F.is_variant_null(raw), F.lit(0.0)).otherwise(vget(v, "$.bedrooms", "double"))
+    return F.when(F.is_variant_null(raw), F.lit(0.0)).otherwise(number(v, "$.bedrooms"))
 
 
 def bathrooms(v: str | Column) -> Column:
-    return vget(v, "$.bathrooms", "double")
+    return number(v, "$.bathrooms")
 
 
 def size_sqm(v: str | Column) -> Column:
@@ -107,7 +116,7 @@ def size_sqm(v: str | Column) -> Column:
     sizes = vget(v, "$.sizings", "array<variant>")
     sqm = F.filter(sizes, lambda s: F.try_variant_get(s, "$.unit", "string") == F.lit("sqm"))
     last = F.try_element_at(sqm, F.lit(-1))
-    return F.try_variant_get(last, "$.minimumSize", "double")
+    return number(last, "$.minimumSize")
 
 
 def property_type(v: str | Column) -> Column:
@@ -136,15 +145,6 @@ def property_type(v: str | Column) -> Column:
     )
 
 
-#: A decimal number as text, spaces around it allowed.
-NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-
-
-def number(v: str | Column, path: str) -> Column:
-    """A number, plain or quoted; any other text is null, also where a cast would take it."""
-    return F.when(vtext(v, path).rlike(NUMBER_TEXT), vget(v, path, "double"))
-
-
 def lease_length(v: str | Column) -> Column:
     """Remaining lease years; a quoted number counts as its value; null, 0,
     ``"0"`` and text that is not a number give null."""

@@ -37,8 +37,9 @@ def drop_not_found_pages(pages: DataFrame) -> DataFrame:
 
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """Every stored page parsed in the tasks that read it: ``fetch_id, url,
-    fetch_date, not_found, Description, v`` where ``v`` is the page's
-    ``propertyData`` as a VARIANT (null without a model)."""
+    fetch_date, not_found, Description, model, v`` where ``model`` is the page's
+    ``propertyData`` as it stands there and ``v`` the same as a VARIANT (both
+    null without a model)."""
     parsed = pages.select(
         "fetch_id", "url", "fetch_date", is_not_found().alias("not_found"),
         H.listing_page_parts("html").alias("__parts"),
@@ -46,6 +47,7 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     return parsed.select(
         "fetch_id", "url", "fetch_date", "not_found",
         F.col("__parts.description").alias("Description"),
+        F.col("__parts.model").alias("model"),
         PF.parse_model(F.col("__parts.model")).alias("v"),
     )
 

@@ -89,7 +89,7 @@ def page_model_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages that have it and the days it was seen, to notice when the site
     changes its pages."""
     parsed = P.parse_listing_pages(Tables(spark, tables_dir).listing_pages()).where(F.col("v").isNotNull())
-    fields = P.one_per_fetch(parsed.select("fetch_id", "fetch_date", json_fields(F.to_json("v")).alias("fields")))
+    fields = P.one_per_fetch(parsed.select("fetch_id", "fetch_date", json_fields("model").alias("fields")))
     return (
         fields.select("fetch_date", F.inline("fields"))
         .groupBy("path", "json_type")

@@ -9,14 +9,15 @@ visible rows, and every load here is idempotent, so a rerun repairs a stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens import schemas
 
 # How the published lookup copy writes a null, so that null and the empty
-# string stay distinct in delimited text: a control character, which no
+# string stay distinct in delimited text: control characters that no
 # readable text consists of.
-CSV_NULL = "\u0001"
+CSV_NULL = "\u0001\u0002\u0001"
 
 # Upper bound on rows per written file, so a hot partition value still
 # produces files of bounded size.
@@ -95,9 +96,11 @@ def read_partitioned_mart(spark: SparkSession, path: str, schema: T.StructType)
 def publish_lookup(lookup: DataFrame, path: str) -> None:
     """Write a copy of the lookup to the new folder ``path``: comma-delimited
     text with one header row. White space is kept; empty strings are written
-    quoted and nulls as ``CSV_NULL``, so both read back as they were."""
+    quoted and nulls as ``CSV_NULL``, so both read back as they were. A text
+    that is ``CSV_NULL`` itself would come back as null, so it ends the job."""
+    taken = F.raise_error(F.lit("a text of the lookup is the mark for null")).cast("string")
     (
-        lookup.select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())
+        lookup.select(*(F.when(F.col(c) == CSV_NULL, taken).otherwise(F.col(c)).alias(c) for c in schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames()))
         .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from estatelens import schemas
 from estatelens.functions import page_fields as PF
 from estatelens.functions.html import parse_listing_page, parse_result_page
+from estatelens.functions.json_paths import json_fields
 from estatelens.plans import incremental
 from estatelens.sources import sinks
 from estatelens.sources.tables import read_postcode_lookup
@@ -49,6 +50,27 @@ def test_numbers_in_text(spark):
     assert [r[0] for r in prices] == [1000, None]
 
 
+def test_numbers_keep_their_digits_where_names_repeat(spark):
+    # Made up: repeated names inside and outside the model, a long decimal and a number beyond any double.
+    inner = '{"a": 0.12345678901234567890123, "b": [1e999, 7, "x", null], "c": 1, "c": {"d": 2, "d": 3.50}}'
+    found = parse_listing_page(f'<script>PAGE_MODEL = {{"propertyData": {inner}, "y": {{"z": 1, "z": 2}}}}</script>')[1]
+    assert found == '{"a": 0.12345678901234567890123, "b": [1e999, 7, "x", null], "c": {"d": 3.50}}'
+    kinds = spark.createDataFrame([(found,)], "m string").select(json_fields("m").alias("f"), PF.parse_model("m").isNotNull()).first()
+    assert kinds[1] and {(f["path"], f["json_type"]) for f in kinds["f"]} == {
+        ("", "object"), ("a", "number"), ("b", "array"), ("b.[]", "number"), ("b.[]", "string"), ("b.[]", "null"),
+        ("c", "object"), ("c.d", "number"),
+    }
+
+
+@pytest.mark.parametrize("value,want", [('"NaN"', None), ('"2d"', None), ('"Infinity"', None), ('"2"', 2.0), ("2.5", 2.5), ("true", None)])
+def test_rooms_sizes_and_distances_are_numbers_or_null(spark, value, want):
+    model = (f'{{"bedrooms": {value}, "bathrooms": {value}, "sizings": [{{"unit": "sqm", "minimumSize": {value}}}], '
+             f'"nearestStations": [{{"name": "S", "distance": {value}}}]}}')
+    v = PF.parse_model("m")
+    fields = [PF.bedrooms(v), PF.bathrooms(v), PF.size_sqm(v), PF.station_slot(v, 0)[1]]
+    assert list(spark.createDataFrame([(model,)], "m string").select(*fields).first()) == [want] * 4
+
+
 def test_cards_in_cards_and_first_links():
     card, link = '<div class="result-card is-list">', 'class="card-price-link card-sale-price"'
     html = f'{card}<div><a {link}></a></div><a {link} href="/a"></a></div>{card}{card}<a {link} href="/b"></a></div></div>{card}</div>'
@@ -56,7 +78,7 @@ def test_cards_in_cards_and_first_links():
 
 
 def test_published_lookup_keeps_every_text(spark):
-    rows = [("A 1", "Yes", None, "", "\\N", '"'), ("", None, "\\N", " x ", "a,b", "")]
+    rows = [("A 1", "Yes", None, "", "\\N", '"'), ("", None, "\\N", " x ", "a,b", ""), ("\u0001", "\u0001\u0002", "\u0002", None, "\u0001\u0001", " ")]
     lookup = spark.createDataFrame(rows, schemas.POSTCODE_LOOKUP_SCHEMA)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lookup"
     sinks.publish_lookup(lookup, path)
