@@ -201,9 +201,9 @@ def load_price_to_stations_daily(spark: SparkSession, tables_dir: str) -> DataFr
 PUBLISHED_LOOKUP_TABLE = "postcode_lookup_published"
 
 
-def publish_postcode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_postcode_lookup(spark: SparkSession, tables_dir: str, table: str = PUBLISHED_LOOKUP_TABLE) -> DataFrame:
     """Publish the lookup as CSV with a header and expose it as the named
-    table ``postcode_lookup_published`` with a declared schema.
+    ``table`` with a declared schema.
 
     Each publication is a new folder; the table is then pointed at it, so
     readers switch from the previous copy to the new one in one step and no
@@ -212,9 +212,9 @@ def publish_postcode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "published_postcode_lookup")
     sinks.publish_lookup(Tables(spark, tables_dir).postcode_lookup(), path)
     sinks.register_external_table(
-        spark, PUBLISHED_LOOKUP_TABLE, path, schemas.POSTCODE_LOOKUP_SCHEMA, "csv",
+        spark, table, path, schemas.POSTCODE_LOOKUP_SCHEMA, "csv",
         {"header": "true", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
          "ignoreTrailingWhiteSpace": "false", "nullValue": sinks.CSV_NULL},
     )
-    sinks.point_table_at(spark, PUBLISHED_LOOKUP_TABLE, path)
-    return spark.table(PUBLISHED_LOOKUP_TABLE).select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())
+    sinks.point_table_at(spark, table, path)
+    return spark.table(table).select(*schemas.POSTCODE_LOOKUP_SCHEMA.fieldNames())

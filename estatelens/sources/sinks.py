@@ -8,6 +8,9 @@ visible rows, and every load here is idempotent, so a rerun repairs a stop.
 
 from __future__ import annotations
 
+import datetime as dt
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +91,24 @@ def write_partitioned_mart(df: DataFrame, path: str, mode: str = "errorifexists"
     )
 
 
+def replace_mart_days(df: DataFrame, path: str) -> None:
+    """Store ``df`` in place of all rows that the mart has for its listing dates."""
+    (
+        _rebalanced(df, "Date_Listed")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("Date_Listed")
+        .parquet(path)
+    )
+
+
+def empty_mart_day(like: DataFrame, path: str, day: dt.date | None) -> None:
+    """Leave no rows of one listing date in a mart with the columns of ``like``."""
+    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+    like.drop("Date_Listed").limit(0).write.mode("overwrite").parquet(f"{path}/Date_Listed={name}")
+
+
 def read_partitioned_mart(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a mart in its declared column order; an empty target reads as empty."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -140,6 +161,17 @@ def register_external_table(
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def name_stored_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str) -> None:
+    """Expose a partitioned Parquet folder as the table ``name``, with all partitions it has by now.
+
+    A name that already stands for another folder is left alone, with an error."""
+    register_external_table(spark, name, path, schema, partition_by=(partition_by,))
+    named = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+    if urlparse(named).path.rstrip("/") != urlparse(path).path.rstrip("/"):
+        raise ValueError(f"{name} already names {named}")
+    spark.catalog.refreshTable(name)
+
+
 def point_table_at(spark: SparkSession, name: str, path: str) -> None:
     """Make the named table read the folder ``path`` from now on (the
     previous folder is left as it is)."""
