@@ -47,6 +47,8 @@ def lookup_key_conflicts(lookup: DataFrame) -> DataFrame:
 # Characters of a keyword's first word that are looked up among a text's pieces.
 PIECE_CHARS = 3
 PIECE = f"[^ ]{{1,{PIECE_CHARS}}}"
+# Up to so many keywords are looked for in each text one by one, which is then faster.
+FEW_KEYWORDS = 100
 
 
 def text_pieces(text: Column) -> Column:
@@ -66,6 +68,7 @@ def keyword_listing_search(searches: DataFrame, raw: DataFrame, block_bytes: int
     A keyword can only stand in a text that holds the keyword's first
     characters, so each description's short pieces are joined with the
     keywords' beginnings, and the whole keyword is compared where they meet.
+    A few keywords are simply looked for one by one.
     Descriptions stay where they are read; the distinct keywords are broadcast,
     in as many blocks as keep each near ``block_bytes``. Only (keyword, id)
     hits are shuffled, de-duplicated map-side.
@@ -75,11 +78,16 @@ def keyword_listing_search(searches: DataFrame, raw: DataFrame, block_bytes: int
     ).where(F.col("keyword").isNotNull() & (F.length("keyword") > 0))
     terms = kw.select(F.lower("keyword").alias("__term")).distinct()
     docs = raw.where(F.col("Description").isNotNull()).select("id", F.lower("Description").alias("__text"))
-    pieces = docs.select("id", "__text", F.explode(text_pieces(F.col("__text"))).alias("__piece"))
     n_blocks = measured_bytes(terms) // block_bytes + 1
     hits = []
     for block in range(n_blocks):
         part = terms.where(F.pmod(F.xxhash64("__term"), F.lit(n_blocks)) == block)
+        few = [r[0] for r in part.limit(FEW_KEYWORDS + 1).collect()]
+        if len(few) <= FEW_KEYWORDS:
+            found = F.filter(F.array(*map(F.lit, few)).cast("array<string>"), lambda term: F.contains("__text", term))
+            hits.append(docs.select(F.explode(found).alias("__term"), "id").distinct())
+            continue
+        pieces = docs.select("id", "__text", F.explode(text_pieces(F.col("__text"))).alias("__piece"))
         starts = F.broadcast(part.withColumn("__start", F.regexp_extract("__term", f"^{PIECE}", 0)))
         met = (F.col("__piece") == F.col("__start")) & F.contains("__text", "__term")
         hits.append(pieces.join(starts, met).select("__term", "id").distinct())

@@ -7,6 +7,7 @@ A lake folder holds ``snapshots`` (the history, by ``ingest_date``),
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,15 +70,25 @@ def named_table_sizes(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def days_to_load(history: DataFrame, mart: MartTarget) -> list[dt.date]:
+    """Days of the history that the mart's log doesn't list."""
+    stored = {r[0] for r in history.select("ingest_date").distinct().collect()}
+    if mart.last_loaded_day() is None:
+        return sorted(stored)
+    return sorted(stored - {r[0] for r in mart.loaded_days().select("ingest_date").distinct().collect()})
+
+
 def run_daily_update(spark: SparkSession, tables_dir: str, lake_dir: str, database: str | None = None) -> DataFrame:
     """Ingest the listing pages in ``tables_dir`` into the lake, publish the
     postcode lookup and bring both marts up to date; returns the features mart.
     With a ``database``, all of these are then queryable by name there.
 
     Accepted days replace their own days of the history, rejected ones go to
-    quarantine. Each mart then takes the rows of the whole history whose id and
-    listing date it doesn't hold yet, and never changes those it has. As no
-    step relies on where an earlier run stopped, a stopped run simply starts
+    quarantine. Each mart then takes the rows of the history whose id and
+    listing date it doesn't hold yet, and never changes those it has. For the
+    features mart only days accepted now or not yet logged there can hold such
+    rows, so only those are read; the stations mart depends on all history. Days
+    are logged after their rows are stored, so a stopped run simply starts
     again, and a repeated one adds nothing.
     """
     ingested = extraction.ingest_listing_pages(spark, tables_dir, lake_dir)
@@ -88,10 +99,13 @@ def run_daily_update(spark: SparkSession, tables_dir: str, lake_dir: str, databa
     else:
         publish_postcode_lookup(spark, tables_dir)
     lookup = Tables(spark, tables_dir).postcode_lookup()
-    staged = staging.stage_listings(read_raw_listings(spark, f"{lake_dir}/snapshots"), lookup)
+    history = read_raw_listings(spark, f"{lake_dir}/snapshots")
     features, stations = lake_marts(spark, lake_dir)
-    for mart, rows in ((features, marts.price_to_features(staged)), (stations, marts.price_to_stations(staged))):
-        mart.append(inc.exclude_loaded_rows(rows, mart.keys() if mart.exists() else None), days)
+    new = sorted({*days, *days_to_load(history, features)})
+    fresh = staging.stage_listings(history.where(F.col("ingest_date").isin(new)), lookup)
+    staged = staging.stage_listings(history, lookup)
+    for mart, rows, read in ((features, marts.price_to_features(fresh), new), (stations, marts.price_to_stations(staged), days)):
+        mart.append(inc.exclude_loaded_rows(rows, mart.keys() if mart.exists() else None), read)
     if database:
         name_lake_tables(spark, lake_dir, database)
     return features.rows()

@@ -89,3 +89,18 @@ def test_lake_is_queryable_by_name_and_follows_daily_runs(spark):
     sinks.write_daily_snapshot(raw.where("ingest_date = '2025-03-05'"), f"{folder}/snapshots")
     features = daily.run_daily_update(spark, tables, folder, database)
     assert agree()["raw_listings"][1] > first["raw_listings"][1]
+
+
+def test_daily_features_step_reads_only_days_not_loaded(spark):
+    folder, tables = lake(), sf_dir("odd")
+    raw = Tables(spark, tables).raw_listings()
+    sinks.write_daily_snapshot(raw.where("ingest_date < '2025-03-01'"), f"{folder}/snapshots")
+    history = read_raw_listings(spark, f"{folder}/snapshots")
+    features, _ = daily.lake_marts(spark, folder)
+    days = {r[0] for r in history.select("ingest_date").distinct().collect()}
+    assert set(daily.days_to_load(history, features)) == days
+    daily.run_daily_update(spark, tables, folder)
+    history = read_raw_listings(spark, f"{folder}/snapshots")
+    assert daily.days_to_load(history, features) == []
+    sinks.write_daily_snapshot(raw.where("ingest_date = '2025-03-05'"), f"{folder}/snapshots")
+    assert daily.days_to_load(read_raw_listings(spark, f"{folder}/snapshots"), features) == [dt.date(2025, 3, 5)]
