@@ -9,6 +9,7 @@ holds the input tables; ``OUTPUT_DIR`` must not exist yet.
 With ``--stored-mart``, ``TABLES_DIR`` is a stored mart that a dashboard
 report reads, from ``--start`` to ``--end`` if given. With ``--lake DIR``,
 ``ingest_listing_pages`` stores its daily snapshots in ``DIR``.
+``recover_quarantined_days`` takes such a folder as its ``TABLES_DIR``.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.plans import daily, extraction, identity, incremental, modeling, reports, warehouse
+from estatelens.plans import daily, extraction, identity, incremental, market, modeling, repairs, reports, warehouse
 from estatelens.streaming import jobs as streaming
+from estatelens.streaming import price_changes
 
 
 JOB_MODULES = {
@@ -43,8 +45,12 @@ JOB_MODULES = {
               "agent_reduction_rates", "listing_price_per_sqm_trend"),
     identity: ("property_identity_groups",),
     modeling: ("price_estimate_model", "price_factor_effects"),
+    market: ("match_unknown_postcodes", "homes_in_any_period", "comparable_homes", "repeat_listing_price_index",
+             "time_to_first_reduction", "search_descriptions", "snapshot_day_breaks"),
     daily: ("run_daily_update", "trace_listings"),
+    repairs: ("recover_quarantined_days",),
     streaming: ("stream_ingest_listing_pages", "stream_listings_seen_per_day", "stream_load_price_to_features"),
+    price_changes: ("stream_price_changes",),
 }
 
 
