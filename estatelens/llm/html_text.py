@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import operator
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -68,6 +70,12 @@ PIXELS = {"": 1, "px": 1, "em": 16, "rem": 16, "pt": 4 / 3, "in": 96, "cm": 96 /
 COMPARE = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge, "=": operator.eq}
 
 
+#: Characters up to which a cell or a table is padded, and columns up to which cells can span rows.
+WIDE_CELL, WIDE_TABLE, MOST_COLUMNS = 100, 1000, 1000
+#: Properties that hide elements.
+HIDING = ("display", "visibility", "content-visibility")
+
+
 class Element:
     __slots__ = ("tag", "attributes", "children")
 
@@ -112,22 +120,19 @@ def build_tree(html: str) -> Element:
     """The elements of a page, with the end tags that its author left out."""
     root = Element("html", {})
     open_ = [root]
-    count = {"html": 1}
+    #: Where in ``open_`` the elements of each name stand.
+    places: dict[str, list[int]] = {"html": [0]}
 
     def close(to: int) -> None:
         while len(open_) > to:
-            count[open_.pop().tag] -= 1
+            places[open_.pop().tag].pop()
 
     def end(names: set[str], within: set[str]) -> None:
         """Close the outermost open element of these names inside the nearest holder."""
-        last = None
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in within:
-                break
-            if open_[i].tag in names:
-                last = i
-        if last:
-            close(last)
+        holder = max((places[x][-1] for x in within if places.get(x)), default=0)
+        inside = [places[x][bisect(places[x], holder)] for x in names if places.get(x) and places[x][-1] > holder]
+        if inside:
+            close(min(inside))
 
     for kind, name, more in _tokens(html):
         if open_[-1].tag == "head" and (kind == "text" and name.strip(" \t\n\r\f") or kind == "start" and name not in IN_HEAD):
@@ -137,18 +142,14 @@ def build_tree(html: str) -> Element:
         elif kind == "raw":
             open_[-1].children.append(unescape(name) if more in ("textarea", "title") else name)
         elif kind == "end":
-            if count.get(name, 0) and name not in ("html", "body"):
-                at = max(i for i, x in enumerate(open_) if x.tag == name)
-                if at:
-                    close(at)
+            if places.get(name) and name not in ("html", "body"):
+                close(places[name][-1])
         else:
-            if name in ENDS_PARAGRAPH and count.get("p", 0):
+            if name in ENDS_PARAGRAPH and places.get("p"):
                 end({"p"}, {"table", "td", "th", "button", "caption"})
             if name in IMPLIED_END:
-                names, within = IMPLIED_END[name]
-                if any(count.get(x, 0) for x in names):
-                    end(names, within)
-            if name == "body" and count.get("head", 0):
+                end(*IMPLIED_END[name])
+            if name == "body":
                 end({"head"}, set())
             attributes = {}
             if more.strip(" /\n\t\r"):
@@ -157,8 +158,8 @@ def build_tree(html: str) -> Element:
             element = Element(name, attributes)
             open_[-1].children.append(element)
             if name not in VOID:
+                places.setdefault(name, []).append(len(open_))
                 open_.append(element)
-                count[name] = count.get(name, 0) + 1
     return root
 
 
@@ -207,23 +208,73 @@ class Flow:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Cells side by side, each column as wide as its widest line."""
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [max((len(x) for row in split if i < len(row) for x in row[i]), default=0) for i in range(max(map(len, split), default=0))]
-    lines = []
-    for row in split:
-        for at in range(max(map(len, row), default=0)):
-            cells = [(cell[at] if at < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
-    return "\n".join(lines)
+class Cell(NamedTuple):
+    """A table cell and how many columns and rows it takes."""
+
+    text: str
+    columns: int
+    rows: int
+
+
+def _span(element: Element, name: str, most: int) -> int:
+    value = element.attributes.get(name, "").strip()
+    number = int(value) if re.fullmatch("[0-9]{1,9}", value) else 1
+    # No rows means all that follow.
+    return min(number or (most if name == "rowspan" else 1), most)
+
+
+def _aligned(rows: list[list[Cell]]) -> str:
+    """Cells side by side, each where its column starts.
+
+    Rows in which a wide cell has others to its right are written cell by cell.
+    """
+    grid: list[list[tuple[int, list[str]]]] = []
+    starts: dict[int, int] = {}
+    free_from: dict[int, int] = {}
+    for number, row in enumerate(rows):
+        at, placed = 0, []
+        for cell in row:
+            while free_from.get(at, 0) > number:
+                at += 1
+            if cell.rows > 1:
+                free_from |= dict.fromkeys(range(at, min(at + cell.columns, MOST_COLUMNS)), number + cell.rows)
+            placed.append((at, cell.text.split("\n")))
+            at += cell.columns
+        longest = [max(map(len, lines)) for _, lines in placed]
+        if any(size > WIDE_CELL for size in longest[:-1]):
+            grid += [[(0, lines)] for _, lines in placed]
+            continue
+        grid.append(placed)
+        for (column, _), cell, size in zip(placed, row, longest):
+            # What spans columns makes none of them wider.
+            size = min(size, WIDE_CELL) + 2 if cell.columns == 1 else 0
+            starts[column] = max(starts.get(column, 0), size)
+    place = 0
+    for column in sorted(starts):
+        starts[column], place = place, min(place + starts[column], WIDE_TABLE)
+    written = []
+    for placed in grid:
+        side_by_side: list[list[tuple[int, str]]] = [[] for _ in range(max((len(lines) for _, lines in placed), default=0))]
+        for column, lines in placed:
+            for pieces, line in zip(side_by_side, lines):
+                if line:
+                    pieces.append((starts.get(column, 0), line))
+        for pieces in side_by_side:
+            parts, width = [], 0
+            for start, piece in pieces:
+                gap = max(start - width, 2 if parts else 0)
+                parts += [" " * gap, piece]
+                width += gap + len(piece)
+            written.append("".join(parts).rstrip())
+    return "\n".join(written)
 
 
 class Rule(NamedTuple):
-    """A style rule that shows or hides elements; of those that fit an element, the greatest wins."""
+    """What a style rule sets a property to; of those that fit an element, the greatest wins."""
 
     weight: tuple[int, ...]
-    shows: bool
+    name: str
+    value: str
     #: Tag, classes and ids of the element and, before it, of those around it; and whether each is the next one's parent.
     steps: tuple[tuple[frozenset[str], bool], ...]
 
@@ -295,7 +346,7 @@ def _sheet_rules(sheet: str) -> Iterator[tuple[str, list[str]]]:
                     yield selectors, declarations
 
 
-def _display_rules(root: Element) -> dict[str, list[Rule]]:
+def _hiding_rules(root: Element) -> dict[str, list[Rule]]:
     """The rules of a page's style sheets that show or hide elements, by a name that the element must have."""
     rules: dict[str, list[Rule]] = {}
     todo, count = [root], 0
@@ -305,20 +356,21 @@ def _display_rules(root: Element) -> dict[str, list[Rule]]:
             todo += [x for x in reversed(element.children) if isinstance(x, Element) and x.tag not in ("noscript", "template")]
             continue
         sheet = "".join(x for x in element.children if isinstance(x, str))
-        if "display" not in sheet.lower() or not any(map(_holds, element.attributes.get("media", "").split(","))):
+        if not any(x in sheet.lower() for x in HIDING) or not any(map(_holds, element.attributes.get("media", "").split(","))):
             continue
         for selectors, declarations in _sheet_rules(sheet):
-            important, display = _declared(declarations).get("display", (False, ""))
-            for selector in selectors.split(",") if display else ():
+            declared = {name: value for name, value in _declared(declarations).items() if name in HIDING}
+            for selector in selectors.split(",") if declared else ():
                 parts = re.sub(r"\s*>\s*", " >", selector.strip()).split()
                 if not parts or not all(map(_SIMPLE.fullmatch, parts)):
                     continue
                 steps = [(frozenset(_names(x)), following.startswith(">")) for x, following in zip(parts, [*parts[1:], ""])]
                 names = [x for step, _ in steps for x in step]
                 ids, classes = (sum(x[0] == sign for x in names) for sign in "#.")
-                count += 1
-                rule = Rule((important, ids, classes, len(names) - ids - classes, count), display != "none", tuple(steps))
-                rules.setdefault(max(steps[-1][0], default="*"), []).append(rule)
+                for name, (important, value) in declared.items():
+                    count += 1
+                    rule = Rule((important, ids, classes, len(names) - ids - classes, count), name, value, tuple(steps))
+                    rules.setdefault(max(steps[-1][0], default="*"), []).append(rule)
     return rules
 
 
@@ -341,35 +393,35 @@ def _fits(rule: Rule, names: frozenset[str], around: list[frozenset[str]]) -> bo
     return True
 
 
-def _displayed(element: Element, parent: Element, names: frozenset[str], around: list[frozenset[str]], rules: dict[str, list[Rule]]) -> bool:
-    attributes = element.attributes
-    if element.tag in NEVER_SHOWN:
-        return False
+def _styles(element: Element, names: frozenset[str], around: list[frozenset[str]], rules: dict[str, list[Rule]]) -> dict[str, str]:
+    """What the page's rules and the element's own style set properties to."""
+    fit = sorted(rule for name in (*names, "*") for rule in rules.get(name, ()) if _fits(rule, names, around)) if rules else ()
+    found = {rule.name: (bool(rule.weight[0]), rule.value) for rule in fit}
+    if "style" in element.attributes:
+        for name, own in _declared(_NO_CODE.sub("", element.attributes["style"]).split(";")).items():
+            if own[0] >= found.get(name, own)[0]:
+                found[name] = own
+    return {name: value for name, (_, value) in found.items()}
+
+
+def _displayed(element: Element, parent: Element, styles: dict[str, str]) -> bool:
     if parent.tag == "details" and "open" not in parent.attributes and element.tag != "summary":
         return False
-    shown = "hidden" not in attributes and (element.tag != "dialog" or "open" in attributes)
-    important = False
-    if rules:
-        fit = [rule for name in (*names, "*") for rule in rules.get(name, ()) if _fits(rule, names, around)]
-        if fit:
-            best = max(fit)
-            shown, important = best.shows, bool(best.weight[0])
-    if "style" in attributes:
-        own = _declared(_NO_CODE.sub("", attributes["style"]).split(";"))
-        if "display" in own and own["display"][0] >= important:
-            shown = own["display"][1] != "none"
-        shown = shown and own.get("content-visibility", (False, ""))[1] != "hidden"
-    return shown
+    if styles.get("content-visibility") == "hidden":
+        return False
+    if "display" in styles:
+        return styles["display"] != "none"
+    return "hidden" not in element.attributes and (element.tag != "dialog" or "open" in element.attributes)
 
 
 def render(html: str) -> str:
     """All visible text of a page."""
     root = build_tree(html)
-    rules = _display_rules(root)
+    rules = _hiding_rules(root)
     around: list[frozenset[str]] = []
     flow = Flow()
     outer: list[Flow] = []
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[Cell]]] = []
     numbers: list[int | None] = []
     #: Steps to take: an element to enter or leave, or a text; with its parent, and whether it is visible and preformatted.
     todo: list[tuple] = [("enter", root, root, True, False)]
@@ -391,11 +443,11 @@ def render(html: str) -> str:
                 around.pop()
             if tag in ("td", "th") and outer and tables:
                 cell, flow = flow.text(), outer.pop()
-                tables[-1][-1].append(cell)
+                tables[-1][-1].append(Cell(cell, _span(what, "colspan", MOST_COLUMNS), _span(what, "rowspan", 65534)))
             elif tag == "table":
                 rows, flow = tables.pop(), _into(outer.pop(), flow)
                 flow.block(1)
-                flow.write_lines(_aligned([row for row in rows if row]))
+                flow.write_lines(_aligned(rows))
             elif tag == "li":
                 flow.indent.pop()
                 flow.marker = ""
@@ -404,14 +456,16 @@ def render(html: str) -> str:
             if breaks and tag not in ("td", "th"):
                 flow.block(breaks)
             continue
+        if tag in NEVER_SHOWN:
+            continue
         names = frozenset()
         if rules:
             names = frozenset((tag, f"#{what.attributes.get('id')}", *(f".{x}" for x in what.attributes.get("class", "").split())))
-        if not _displayed(what, parent, names, around, rules):
+        styles = _styles(what, names, around, rules)
+        if not _displayed(what, parent, styles):
             continue
-        if "visibility" in what.attributes.get("style", "").lower():
-            own = _declared(_NO_CODE.sub("", what.attributes["style"]).split(";")).get("visibility", (False, "inherit"))[1]
-            visible = visible if own in ("inherit", "unset") else own not in ("hidden", "collapse")
+        if styles.get("visibility", "inherit") not in ("inherit", "unset"):
+            visible = styles["visibility"] not in ("hidden", "collapse")
         if tag == "br":
             flow.breaks, flow.space = flow.breaks + 1, False
             continue
@@ -459,7 +513,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks stand on lines of their own, with a blank line around paragraphs,
     headings, lists and tables. List items have markers and are indented, and
-    the cells of a table's columns are aligned. Scripts, comments, the head and
+    the cells of a table's columns are aligned, but for rows with wide cells. Scripts, comments, the head and
     what attributes or the page's own style rules hide on a normal screen are
     left out; menus, footers and all else that a reader sees stays in. Rules
     count if they name elements by tag, class, id and the elements around them.

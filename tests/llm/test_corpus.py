@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -179,6 +180,41 @@ def test_styles_of_one_element():
     assert html_text.render("<style media=print>p {display:none}</style><noscript><style>p {display:none}</style></noscript><p>text") == "text"
 
 
+def test_cells_stand_under_their_columns():
+    page = (
+        "<table><tr><th>Home<th colspan=2>Price<th>Agent<tr><td rowspan=2>Flat<td>100<td>200<td>A"
+        "<tr><td>300<td>400<td>B<tr><td colspan=3>none<td>C</table>"
+    )
+    assert html_text.render(page) == (
+        "Home  Price     Agent\n"
+        "Flat  100  200  A\n"
+        "      300  400  B\n"
+        "none            C"
+    )
+
+
+def test_wide_cells_are_not_padded():
+    story = "word " * 5000
+    page = f"<table><tr><td>menu<td>{story}<td>x" + "<tr><td>a<td>b<td>c" * 1000 + "</table>"
+    text = html_text.render(page)
+    assert text.split("\n")[:4] == ["menu", story.strip(), "x", "a  b  c"]
+    assert len(text) < 2 * len(page)
+    spans = "<table><tr>" + f"<td>{'y' * 90}" * 1000 + "<tr><td colspan=999>a<td>b" * 1000 + "</table>"
+    assert len(html_text.render(spans)) < 12 * len(spans)
+
+
+def test_style_sheets_hide_by_visibility():
+    page = "<style>.v {visibility:hidden} .v b {visibility:visible}</style><p>a<p class=v>hidden <b>shown</b><p class=v style='visibility:visible'>c"
+    assert html_text.render(page) == "a\n\nshown\n\nc"
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    started = time.perf_counter()
+    assert html_text.render("<p>" + "<b>" * 40_000 + "<i><p>x</i>" * 20_000).split() == ["x"] * 20_000
+    assert html_text.render("<div>" * 40_000 + "<p>x").strip() == "x"
+    assert time.perf_counter() - started < 20
+
+
 def test_odd_pages_end_no_job(spark):
     odd = [None, "", "<", "</", "<p", "</table></td><td>x", "<li>" * 3000 + "deep", "<table>" * 300 + "t", "&#x110000;&bogus;", "<a b='", "\0<div>" * 50]
     pages = spark.createDataFrame([(i, x, "t") for i, x in enumerate(odd)], "page_id long, html string, text string")
