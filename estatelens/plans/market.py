@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelens.operators import (
     comparables,
     day_breaks,
+    dependencies,
     distinct_homes,
     identity,
     postcodes,
@@ -159,3 +160,8 @@ def search_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_day_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from which snapshot size or a column's share of nulls changed lastingly."""
     return day_breaks.snapshot_day_breaks(Tables(spark, tables_dir).raw_listings())
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the snapshots determine others, and how many rows break each rule."""
+    return dependencies.column_dependencies(Tables(spark, tables_dir).raw_listings().drop("ingest_date"))

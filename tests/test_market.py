@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import random
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +14,7 @@ import pytest
 from conftest import assert_same_rows, duck, normalize, sf_dir
 from pyspark.sql import functions as F
 
-from estatelens.operators import comparables, day_breaks, distinct_homes, postcodes, price_index
+from estatelens.operators import comparables, day_breaks, dependencies, distinct_homes, postcodes, price_index
 from estatelens.plans import identity, market
 from estatelens.plans.warehouse import PRICE_TO_FEATURES_SQL
 from estatelens.streaming import price_changes
@@ -226,3 +226,47 @@ def test_a_stopped_stream_goes_on_without_repeating(spark):
     assert told.select("batch_id").distinct().count() == 2
     first = told.where("batch_id = 0").select("id", "changed_on", "old_price", "new_price", "first_seen")
     assert first.intersect(told.where("batch_id = 1").select(first.columns)).count() == 0
+
+
+def plain_dependencies(names, rows, most_columns, most_broken, least_compared):
+    """Every set of columns and every other column, one by one."""
+    found = {}
+    for size in range(most_columns + 1):
+        for left in combinations(range(len(names)), size):
+            groups = defaultdict(list)
+            for row in rows:
+                groups[tuple(row[x] for x in left)].append(row)
+            compared = sum(len(g) for g in groups.values() if len(set(g)) > 1)
+            for right in set(range(len(names))) - set(left):
+                broken = sum(len(g) - max(Counter(row[right] for row in g).values()) for g in groups.values())
+                smaller = any(r == right and set(x) < set(left) for x, r in found)
+                if broken <= most_broken * len(rows) and not smaller:
+                    found[left, right] = len(groups), compared, broken
+    return {
+        (tuple(names[x] for x in left), names[right], *counts)
+        for (left, right), counts in found.items()
+        if counts[1] >= least_compared * len(rows)
+    }
+
+
+@pytest.mark.parametrize("most_broken", [0.0, 0.03])
+def test_column_dependencies_are_those_of_trying_all(spark, most_broken):
+    rng = random.Random(5)
+    rows = []
+    for number in range(400):
+        a, b, c = rng.randint(0, 5), rng.choice(["x", "y", None]), rng.randint(0, 3)
+        both = None if b is None else f"{a % 3}{b}"
+        rows.append((a, b, c, a // 2 if rng.random() > 0.02 else 9, both, "same", number // 2 if rng.random() < 0.9 else None))
+    rows += rows[:50]
+    names = ["a", "b", "c", "half of a", "a.b", "same", "number"]
+    table = spark.createDataFrame(rows, "a int, b string, c int, `half of a` int, `a.b` string, same string, number int")
+    got = {(tuple(r[0]), *r[1:]) for r in dependencies.column_dependencies(table, most_broken=most_broken).collect()}
+    assert got == plain_dependencies(names, rows, 2, most_broken, 0.5)
+    assert {(x[0], x[1]) for x in got} >= {((), "same"), (("a", "b"), "a.b")}
+    assert ((("a",), "half of a") in {x[:2] for x in got}) == (most_broken > 0)
+
+
+def test_column_dependencies_of_few_rows(spark):
+    none = spark.createDataFrame([], "a int, b int")
+    assert dependencies.column_dependencies(none).count() == 0
+    assert dependencies.column_dependencies(spark.createDataFrame([(1, 2)] * 3, "a int, b int")).count() == 0
