@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ from estatelens.sources.workspace import cut_lineage
 BLOCK_ROWS = 4096
 #: Vectors of a block that are held against all others in one step.
 STEP_ROWS = 256
+#: A bucket's name has room for the sides of so many planes, and for so many tables.
+MOST_PLANES, MOST_TABLES = 30, (1 << 12) - 1
 
 
 @lru_cache(maxsize=8)
@@ -80,15 +83,27 @@ def _compare(block: pd.DataFrame, tables: int, least_cosine: float) -> tuple[np.
     return linked, forest.links
 
 
-def embedding_groups(
-    embeddings: DataFrame, least_cosine: float = 0.95, tables: int = 24, bits: int = 14
-) -> DataFrame:
-    """Link vectors whose cosine is ``least_cosine`` or more, and group them transitively.
+def choose_planes(vectors: int, least_cosine: float, missed: float) -> tuple[int, int]:
+    """How many tables to use, and planes in each.
 
-    Vectors that lie on the same side of ``bits`` random planes, in any of
-    ``tables`` sets of planes, are compared by their exact cosine in double
-    precision. A pair at 0.95 is missed with a chance of 0.2 percent, closer
-    pairs more rarely. Equal vectors are compared once for all of them.
+    There are about half as many buckets as vectors, so that what shares one by
+    chance doesn't grow with the table. Then as many tables follow as find a pair at
+    ``least_cosine`` in one of them but for the chance ``missed``.
+    """
+    same_side = 1 - math.acos(least_cosine) / math.pi
+    bits = min(max(vectors.bit_length() - 2, 4), MOST_PLANES)
+    while (tables := math.ceil(math.log(missed) / math.log1p(-min(same_side**bits, 0.999)))) > MOST_TABLES:
+        bits -= 1
+    return tables, bits
+
+
+def embedding_groups(embeddings: DataFrame, least_cosine: float = 0.95, missed: float = 0.002) -> DataFrame:
+    """Link vectors whose cosine is ``least_cosine`` (above 0) or more, and group them transitively.
+
+    Vectors that lie on the same side of some random planes, in any of several
+    sets of planes, are compared by their exact cosine in double precision. A
+    pair at ``least_cosine`` is missed with the chance ``missed``, closer pairs more
+    rarely. Equal vectors are compared once for all of them.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the group's smallest vec_id) and ``kept`` (whether it is
@@ -111,10 +126,11 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
     members = classes.select("key", "id", "copies")
+    tables, bits = choose_planes(classes.count(), least_cosine, missed)
     hashed = cut_lineage(_hashed(classes.select("id", "copies", "embedding"), tables, bits), "hashed")
     entries = hashed.select("id", "size", F.posexplode("buckets").alias("table", "value")).select(
-        F.shiftleft(F.col("size").cast("bigint"), 40)
-        .bitwiseOR(F.shiftleft(F.col("table").cast("bigint"), 32))
+        F.shiftleft(F.col("size").cast("bigint"), 42)
+        .bitwiseOR(F.shiftleft(F.col("table").cast("bigint"), MOST_PLANES))
         .bitwiseOR(F.col("value").cast("bigint"))
         .alias("bucket"),
         "id",
@@ -122,7 +138,7 @@ def embedding_groups(
     blocks = (
         bucket_blocks(entries, BLOCK_ROWS)
         .join(hashed.select("id", "copies", "unit", "signs"), "id")
-        .withColumn("table", F.shiftright("bucket", 32).bitwiseAND(F.lit(255)).cast("int"))
+        .withColumn("table", F.shiftright("bucket", MOST_PLANES).bitwiseAND(F.lit(MOST_TABLES)).cast("int"))
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

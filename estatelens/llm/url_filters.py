@@ -95,11 +95,12 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, UPPER.lower()), part(2)
 
 
-def rule_keys(host: str, path: str, lengths: list[int]) -> list[str]:
+def rule_keys(host: str, path: str, lengths: list[int], labels: int) -> list[str]:
     """Every rule that would fit a URL, longest first: the host and the domains
-    above it, each with a start of the path. ``lengths`` are those that rules' paths have."""
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))] if host else []
+    above it, each with a start of the path. ``lengths`` are those that rules' paths
+    have, and no rule's host has more than so many ``labels``."""
+    last = host.rsplit(".", labels)[-labels:] if host else []
+    hosts = [".".join(last[i:]) for i in range(len(last))]
     keys = [(len(h) + n, len(h), h + path[:n]) for h in hosts for n in lengths if n <= len(path)]
     return [key for _, _, key in sorted(keys, reverse=True)]
 
@@ -121,12 +122,13 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], otherwis
     spark = pages.sparkSession
     rules = sorted(set(rules))
     lengths = sorted({len(path) for _, _, path in rules})
+    labels = max((host.count(".") + 1 for _, host, _ in rules), default=1)
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
 
     def all_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {key for h, p in zip(batch["host"], batch["path"]) for key in rule_keys(h, p, lengths)}
+            found = {key for h, p in zip(batch["host"], batch["path"]) for key in rule_keys(h, p, lengths, labels)}
             yield pd.DataFrame({"key": list(found)}, dtype=object)
 
     universe = cut_lineage(urls.select("host", "path").mapInPandas(all_keys, "key string").distinct(), "keys")
@@ -138,7 +140,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], otherwis
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         rows = []
         for h, p in zip(hosts, paths):
-            fits = ((key, v) for key in rule_keys(h, p, lengths) for v, cascade in cascades.items() if key in cascade)
+            fits = ((key, v) for key in rule_keys(h, p, lengths, labels) for v, cascade in cascades.items() if key in cascade)
             rows.append(next(fits, (None, otherwise)))
         return pd.DataFrame(rows, columns=["rule", "verdict"])
 

@@ -105,6 +105,35 @@ def test_url_rules(spark):
     assert url_filters.judge_urls(pages, []).where("rule is null").count() == len(urls)
 
 
+def test_long_hosts_give_few_rule_keys():
+    host = "a." * 8000 + "b.org"
+    assert url_filters.rule_keys(host, "/f/x", [1, 3], 2) == ["b.org/f/", "b.org/", "org/f/", "org/"]
+    assert url_filters.rule_keys("org", "/", [1, 3], 2) == ["org/"]
+    assert url_filters.rule_keys("", "/", [1], 2) == []
+
+
+@pytest.mark.parametrize("vectors", [0, 1, 1000, 50_000, 10**7, 10**10])
+def test_planes_follow_the_number_of_vectors(vectors):
+    for cosine in (0.8, 0.95, 1.0):
+        tables, bits = embeddings.choose_planes(vectors, cosine, 0.002)
+        assert 1 <= tables <= embeddings.MOST_TABLES and 1 <= bits <= embeddings.MOST_PLANES
+        assert (1 - (1 - np.arccos(cosine) / np.pi) ** bits) ** tables <= 0.002
+    assert bits >= min(np.log2(vectors + 1) - 2, embeddings.MOST_PLANES)
+
+
+def test_near_vectors_meet_in_a_bucket():
+    rng = np.random.default_rng(3)
+    one, other = rng.standard_normal((2, 4000, 48))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.95 * one + np.sqrt(1 - 0.95**2) * other
+    for vectors in (2000, 200_000):
+        tables, bits = embeddings.choose_planes(vectors, 0.95, 0.002)
+        met = (embeddings.sign_buckets(one, tables, bits) == embeddings.sign_buckets(near, tables, bits)).any(axis=1)
+        assert met.mean() > 0.99
+
+
 def test_simhash_groups(docs, no_docs):
     from xxhash import xxh64_intdigest
 
