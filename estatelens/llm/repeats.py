@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.support import LIST_BYTES, in_steps
+from estatelens.llm.support import LIST_BYTES, in_steps, small_batches
 from estatelens.operators.joins import broadcast_if_small
 from estatelens.sources.workspace import cut_lineage
 
@@ -400,13 +400,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     long_enough = docs.where(F.octet_length("text") >= length)
-    found = cut_lineage(
-        _anchor_rows(long_enough, length, buckets)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInPandas(lambda batches: _settle(batches, length), _FOUND),
-        "anchors",
-    )
+    with small_batches(spark):
+        found = cut_lineage(
+            _anchor_rows(long_enough, length, buckets)
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInPandas(lambda batches: _settle(batches, length), _FOUND),
+            "anchors",
+        )
     open_ = found.where("key is not null")
     places = open_.groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", *_PLACE)).alias("places"))
     segments = (

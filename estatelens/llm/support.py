@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.joins import broadcast_if_small
@@ -22,6 +23,18 @@ def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(listed, LIST_BYTES), "doc_id", "left_anti").select(docs.columns)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2000) -> Iterator[None]:
+    """Hand Python at most so many rows at once in jobs that run meanwhile, as rows with whole texts are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(rows, before) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_steps(texts: list[str | None], characters: int = 1 << 20) -> Iterator[slice]:
     """Slices of a batch that hold about so many characters each, or one text."""
     start = size = 0
