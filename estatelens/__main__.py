@@ -46,7 +46,8 @@ JOB_MODULES = {
     identity: ("property_identity_groups",),
     modeling: ("price_estimate_model", "price_factor_effects"),
     market: ("match_unknown_postcodes", "homes_in_any_period", "comparable_homes", "repeat_listing_price_index",
-             "time_to_first_reduction", "search_descriptions", "snapshot_day_breaks"),
+             "time_to_first_reduction", "search_descriptions", "snapshot_day_breaks",
+             "column_dependencies"),
     daily: ("run_daily_update", "trace_listings"),
     repairs: ("recover_quarantined_days",),
     streaming: ("stream_ingest_listing_pages", "stream_listings_seen_per_day", "stream_load_price_to_features"),
