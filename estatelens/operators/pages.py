@@ -1,8 +1,8 @@
 """Page-table operators: from stored search-result pages and listing pages
 to search plans, listing links and typed listing rows.
 
-Pages are parsed where they are read (one Arrow-batched Python pass per
-page); only the small extracted parts are ever shuffled, never the HTML.
+Pages are parsed where they are read (one Python pass per page); only the
+small extracted parts are ever shuffled, never the HTML.
 """
 
 from __future__ import annotations

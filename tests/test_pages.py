@@ -13,9 +13,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from conftest import sf_dir
+from pyspark.sql import functions as F
 
 from estatelens import schemas
-from estatelens.functions.html import parse_listing_page, parse_result_page
+from estatelens.functions.html import listing_page_parts, parse_listing_page, parse_result_page, result_page_parts
 from estatelens.operators import pages as P
 from estatelens.plans import extraction as X
 
@@ -59,6 +60,12 @@ def test_model_requires_exactly_one_object():
     assert parse_listing_page("<html><p>no script</p></html>")[1] is None
 
 
+@pytest.mark.parametrize("parts", [listing_page_parts, result_page_parts])
+def test_pages_reach_python_a_few_at_a_time(spark, parts):
+    plan = spark.range(1).select(parts(F.repeat(F.lit("<p>"), F.col("id").cast("int"))))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
 def test_result_page_cards_and_count():
     # A made-up search-result page: three linked cards and one without a link.
     card = '<div class="result-card is-list"><a class="card-price-link card-sale-price" href="/properties/{}">x</a></div>'
