@@ -266,6 +266,16 @@ def test_column_dependencies_are_those_of_trying_all(spark, most_broken):
     assert ((("a",), "half of a") in {x[:2] for x in got}) == (most_broken > 0)
 
 
+def test_column_dependencies_shuffle_rows_only_for_rules_that_may_hold(spark, monkeypatch):
+    counted, count = [], dependencies._broken
+    monkeypatch.setattr(dependencies, "_broken", lambda cells, rules: counted.extend(rules) or count(cells, rules))
+    rng = random.Random(3)
+    rows = [(a := rng.randint(0, 40), a % 7, *(rng.randint(0, 9) for _ in range(6))) for _ in range(3000)]
+    found = dependencies.column_dependencies(spark.createDataFrame(rows, ", ".join(f"c{x} int" for x in range(8)))).collect()
+    assert [(r["determinant"], r["dependent"]) for r in found] == [(["c0"], "c1")]
+    assert len(counted) == 1
+
+
 def test_column_dependencies_of_few_rows(spark):
     none = spark.createDataFrame([], "a int, b int")
     assert dependencies.column_dependencies(none).count() == 0
