@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.support import LIST_BYTES, in_steps
 from estatelens.operators.joins import broadcast_if_small
-from estatelens.sources.workspace import cut_lineage
+from estatelens.sources.workspace import cut_lineage, session_setting
 
 ANCHOR = 32
 #: Bytes between documents; no UTF-8 text holds this value.
@@ -39,6 +39,8 @@ SHARD_BYTES = 60_000
 GATHER_BYTES = 1 << 23
 #: Surroundings that are compared as one group at most.
 GROUP_ROWS = 4096
+#: Rows that Python gets at once while anchors are found; a row of anchors has some 20 KB.
+BATCH_ROWS = 256
 NO_ID = -(1 << 63)
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -188,11 +190,21 @@ def _batch_anchors(owners: np.ndarray, texts: list[bytes], length: int, buckets:
 def _anchor_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Per bucket of anchor hashes, the anchors as bytes; and spans that some documents settle by themselves."""
 
+    def cut(owners: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        for step in in_steps(texts, BATCH_BYTES):
+            yield owners[step], texts[step]
+
     def steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        owners, texts, size = [], [], 0
         for batch in batches:
-            owners, texts = batch[["doc_id", "check"]].to_numpy(), batch["text"].tolist()
-            for step in in_steps(texts, BATCH_BYTES):
-                yield owners[step], texts[step]
+            owners.append(batch[["doc_id", "check"]].to_numpy())
+            texts += batch["text"].tolist()
+            size += int(batch["text"].map(len).sum())
+            if size >= BATCH_BYTES:
+                yield from cut(np.concatenate(owners), texts)
+                owners, texts, size = [], [], 0
+        if texts:
+            yield from cut(np.concatenate(owners), texts)
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for owners, texts in steps(batches):
@@ -400,13 +412,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     long_enough = docs.where(F.octet_length("text") >= length)
-    found = cut_lineage(
-        _anchor_rows(long_enough, length, buckets)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInPandas(lambda batches: _settle(batches, length), _FOUND),
-        "anchors",
-    )
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        found = cut_lineage(
+            _anchor_rows(long_enough, length, buckets)
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInPandas(lambda batches: _settle(batches, length), _FOUND),
+            "anchors",
+        )
     open_ = found.where("key is not null")
     places = open_.groupBy("doc_id", "check").agg(F.collect_list(F.struct("start", "end", *_PLACE)).alias("places"))
     segments = (
