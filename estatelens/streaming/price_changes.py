@@ -1,25 +1,26 @@
 """Announcing price changes as snapshots arrive.
 
-Spark keeps, for every home, the lowest price of each of its listing dates.
-When rows arrive, the changes between neighbouring dates are worked out anew,
-and those that differ from before are announced: a new change, a corrected
-one, or one that a late row withdraws. So the announcements end at the same
-changes in whatever order and batches the rows come.
+For every home, the lowest price of each of its listing dates is stored, batch
+by batch. When rows arrive, the changes between neighbouring dates of their homes
+are worked out anew, and those that differ from before are announced: a new change,
+a corrected one, or one that a late row withdraws. So the announcements end at the
+same changes in whatever order and batches the rows come.
 
-Announcements of a batch are stored in a folder of their own. A stopped stream
+Prices and announcements of a batch are stored in folders of their own. A stopped stream
 goes on from its checkpoint, and a batch that runs again replaces what it wrote.
+
+Spark calls Python functions with state home by home, at milliseconds each. So rows are
+gathered by Spark itself, and Python compares only homes with more than one price stored.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from estatelens import schemas
 from estatelens.functions import listing_columns as lc
@@ -30,14 +31,15 @@ from estatelens.streaming.jobs import run_to_end, start, table_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Days count from 1970-01-01. A withdrawn change has no prices.
-ANNOUNCED = "id long, day int, old_price long, new_price long, seen int"
-KEPT = "days array<int>, prices array<long>, seen array<int>"
+ANNOUNCED = "array<struct<day: int, old_price: long, new_price: long, seen: int>>"
+PRICES = "id long, day int, Price long, seen int, batch_id long"
 STORED = "id long, changed_on date, old_price long, new_price long, first_seen date, batch_id long"
 
+Sighting = tuple[int, int, int]
 Versions = dict[int, tuple[int, int]]
 
 
-def add_sightings(versions: Versions, rows: Iterator[tuple[int, int, int]]) -> Versions:
+def add_sightings(versions: Versions, rows: Iterable[Sighting]) -> Versions:
     """``versions`` (day: lowest price and the first day it was seen) after some more rows of day, price and day seen."""
     known = dict(versions)
     for day, price, seen in rows:
@@ -55,50 +57,49 @@ def price_changes(versions: Versions) -> dict[int, tuple[int, int, int]]:
     }
 
 
-def _announce(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before: Versions = {}
-    if state.exists:
-        days, prices, seen = state.get
-        before = dict(zip(days, zip(prices, seen)))
-    now = before
-    for batch in batches:
-        now = add_sightings(now, zip(*(batch[c].tolist() for c in ("day", "Price", "seen"))))
-    if now == before:
-        return
-    days = sorted(now)
-    state.update((days, [now[d][0] for d in days], [now[d][1] for d in days]))
-    old, new = price_changes(before), price_changes(now)
-    rows = [(key[0], day, *change) for day, change in new.items() if old.get(day) != change]
-    rows += [(key[0], day, None, None, None) for day in old if day not in new]
-    if rows:
-        frame = pd.DataFrame(rows, columns=["id", "day", "old_price", "new_price", "seen"])
-        yield frame.astype({"old_price": "Int64", "new_price": "Int64", "seen": "Int32"})
+def to_announce(earlier: list[Sighting], arrived: list[Sighting]) -> list[tuple[int, int | None, int | None, int | None]]:
+    """A home's changes that are new or other than before ``arrived``, and without prices those that no longer hold."""
+    before = add_sightings({}, earlier)
+    old, new = price_changes(before), price_changes(add_sightings(before, arrived))
+    return [(day, *change) for day, change in new.items() if old.get(day) != change] + [
+        (day, None, None, None) for day in old if day not in new
+    ]
 
 
 def announcements(snapshots: DataFrame) -> DataFrame:
-    """The stream of announcements for a stream of snapshot rows. Rows without a listing date are ignored."""
-    rows = snapshots.select(
+    """What ``announcement_writer`` needs of a stream of snapshot rows. Rows without a listing date are ignored."""
+    return snapshots.select(
         "id", F.unix_date(lc.date_listed()).alias("day"), "Price", F.unix_date("ingest_date").alias("seen")
     ).where(F.col("day").isNotNull() & F.col("Price").isNotNull() & F.col("seen").isNotNull())
-    return rows.groupBy("id").applyInPandasWithState(_announce, ANNOUNCED, KEPT, "update", GroupStateTimeout.NoTimeout)
 
 
 def announcement_writer(folder: str) -> Callable[[DataFrame, int], None]:
+    """Stores each batch's announcements in ``folder``, and the prices that later batches
+    are compared with in ``folder/_prices``, which Parquet readers of ``folder`` ignore."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = lambda c: F.date_from_unix_date(c)
-        batch.select("id", day("day").alias("changed_on"), "old_price", "new_price", day("seen").alias("first_seen")).write.mode(
-            "overwrite"
-        ).parquet(f"{folder}/batch_id={batch_id}")
+        lowest = batch.groupBy("id", "day").agg(F.min(F.struct("Price", "seen")).alias("v"))
+        lowest.select("id", "day", "v.*").write.mode("overwrite").parquet(f"{folder}/_prices/batch_id={batch_id}")
+        stored = batch.sparkSession.read.schema(PRICES).parquet(f"{folder}/_prices")
+        arrived = stored.where(F.col("batch_id") == batch_id)
+        earlier = stored.where(F.col("batch_id") < batch_id).join(arrived.select("id"), "id", "left_semi")
+        sighting = F.struct("day", "Price", "seen")
+        homes = earlier.union(arrived.select(earlier.columns)).groupBy("id").agg(
+            F.collect_list(F.when(F.col("batch_id") < batch_id, sighting)).alias("earlier"),
+            F.collect_list(F.when(F.col("batch_id") == batch_id, sighting)).alias("arrived"),
+        ).where(F.size("earlier") + F.size("arrived") > 1)
+        changes = F.udf(to_announce, ANNOUNCED, useArrow=False)("earlier", "arrived")
+        homes.select("id", F.inline(changes)).select(
+            "id", F.date_from_unix_date("day").alias("changed_on"), "old_price", "new_price",
+            F.date_from_unix_date("seen").alias("first_seen"),
+        ).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     return handle
 
 
 def start_price_alerts(spark: SparkSession, tables_dir: str, folder: str, checkpoint: str,
                        processing_time: str = "1 minute", max_files_per_trigger: int = 64):
-    """Long-running announcements for snapshot files that arrive in ``tables_dir``, stored below ``folder``.
-
-    For many homes, let Spark keep its state on disk: set
-    ``spark.sql.streaming.stateStore.providerClass`` to its RocksDB provider."""
+    """Long-running announcements for snapshot files that arrive in ``tables_dir``, stored below ``folder``."""
     stream = table_stream(spark, tables_dir, "raw_listings", schemas.RAW_SNAPSHOT_SCHEMA, max_files_per_trigger)
     return start(announcements(stream), announcement_writer(folder), checkpoint, processing_time, output_mode="update")
 

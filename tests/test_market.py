@@ -228,6 +228,24 @@ def test_a_stopped_stream_goes_on_without_repeating(spark):
     assert first.intersect(told.where("batch_id = 1").select(first.columns)).count() == 0
 
 
+def test_each_batch_announces_what_it_changes_even_if_it_runs_again(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write = price_changes.announcement_writer(folder)
+    day = lambda n: dt.date(2025, 3, n)
+
+    def told(batch_id, *sightings):
+        rows = [(home, day(listed).isoformat(), price, day(seen)) for home, listed, price, seen in sightings]
+        arrived = price_changes.announcements(spark.createDataFrame(rows, "id long, Date string, Price long, ingest_date date"))
+        assert "Pandas" not in arrived._jdf.queryExecution().executedPlan().toString()  # which would call Python for each home
+        write(arrived, batch_id)
+        return sorted(map(tuple, spark.read.parquet(f"{folder}/batch_id={batch_id}").collect()), key=str)
+
+    assert told(0, (1, 1, 500, 2), (2, 1, 300, 2), (2, 5, 280, 6)) == [(2, day(5), 300, 280, day(6))]
+    for _ in range(2):
+        assert told(1, (1, 9, 450, 10), (2, 5, 280, 7)) == [(1, day(9), 500, 450, day(10))]
+    assert told(2, (1, 4, 450, 11)) == [(1, day(4), 500, 450, day(11)), (1, day(9), None, None, None)]
+
+
 def plain_dependencies(names, rows, most_columns, most_broken, least_compared):
     """Every set of columns and every other column, one by one."""
     found = {}
