@@ -55,8 +55,8 @@ PAGE_JOBS = [
 def test_pages_are_read_and_parsed_once(spark, job):
     text = plan(job(spark, sf_dir("sf0.01")))
     assert len(re.findall(r"ReadSchema: .*html", text)) == 1
-    assert text.count("ArrowEvalPython (") == 1
-    assert "BatchEvalPython" not in text and "Join" not in text
+    assert text.count("BatchEvalPython (") == 1
+    assert "ArrowEvalPython" not in text and "Join" not in text
     # Only parsed columns are shuffled.
     assert all("html" not in line for line in re.findall(r"Exchange\n(?:.*\n)?Input.*", text))
 
